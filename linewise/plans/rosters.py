@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions import fields as FX
 from linewise.functions.text import java_float_text
+from linewise.operators import classify as CL
 from linewise.operators import delimited as DL
 from linewise.operators import typed as TY
 from linewise.operators.lines import drop_first_lines
@@ -97,6 +98,17 @@ def roster_rows(spark: SparkSession, folder: str) -> DataFrame:
     return TY.roster_table(roster_lines(spark, folder))
 
 
+def grade_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every typed roster line's letter grade from its scores.
+
+    ``path, seq, grade, predicted, held_out``; the model is trained on the
+    rows not held out.
+    """
+    parsed = TY.parse_roster(drop_first_lines(roster_lines(spark, folder)))
+    rows = parsed.where(F.col("reason").isNull())
+    return CL.predict_grades(rows, ["path", "seq"])
+
+
 def test_means_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Per grade: typed rows and the mean of each test score and the Final."""
     rows = roster_rows(spark, folder)

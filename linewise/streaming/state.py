@@ -1,0 +1,76 @@
+"""Exactly-once state for ``foreachBatch`` sinks: one snapshot per micro-batch.
+
+A stream's state (running totals, kept reports, written rows) is a table
+stored as one snapshot per batch id: ``<state>/<table>/v=<batch>/a=<attempt>/``.
+A batch's snapshot is computed from the previous batch's snapshot and the
+batch's rows, and it counts as written once an attempt folder holds Spark's
+``_SUCCESS`` marker. When a restarted query replays a batch whose snapshot is
+already written, the batch is skipped, so nothing is applied twice; a failed
+attempt leaves no marker and is ignored. Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_attempt(spark: SparkSession, state: str, table: str, version: int) -> str | None:
+    """The folder of the first committed attempt of a snapshot, if any."""
+    fs, pattern = _fs(spark, f"{state}/{table}/v={version}/a=*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    names = sorted(str(st.getPath().getParent().toString()) for st in found)
+    return names[0]
+
+
+def is_committed(spark: SparkSession, state: str, table: str, version: int) -> bool:
+    return committed_attempt(spark, state, table, version) is not None
+
+
+def write_snapshot(df: DataFrame, state: str, table: str, version: int) -> None:
+    """Write a snapshot unless one is already committed for this version."""
+    spark = df.sparkSession
+    if is_committed(spark, state, table, version):
+        return
+    df.write.mode("errorifexists").parquet(f"{state}/{table}/v={version}/a={uuid.uuid4().hex}")
+
+
+def read_snapshot(spark: SparkSession, state: str, table: str, version: int) -> DataFrame:
+    folder = committed_attempt(spark, state, table, version)
+    if folder is None:
+        raise FileNotFoundError(f"no committed snapshot {table} v={version} under {state}")
+    return spark.read.parquet(folder)
+
+
+def versions(spark: SparkSession, state: str, table: str) -> list[int]:
+    """Committed versions of a table, ascending."""
+    fs, pattern = _fs(spark, f"{state}/{table}/v=*/a=*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    out = set()
+    for st in found:
+        name = st.getPath().getParent().getParent().getName()
+        out.add(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def latest_snapshot(
+    spark: SparkSession, state: str, table: str, before: int | None = None
+) -> DataFrame | None:
+    """The newest committed snapshot (older than ``before`` when given), or None."""
+    vs = [v for v in versions(spark, state, table) if before is None or v < before]
+    return read_snapshot(spark, state, table, vs[-1]) if vs else None
+
+
+def all_snapshots(spark: SparkSession, state: str, table: str) -> DataFrame | None:
+    """The union of every committed snapshot, for append-only tables."""
+    folders = [committed_attempt(spark, state, table, v) for v in versions(spark, state, table)]
+    return spark.read.parquet(*folders) if folders else None
