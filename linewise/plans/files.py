@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.fields import base_name, strip_final_cr
 from linewise.functions.text import initial_bucket
+from linewise.plans import sql as SQL
 from linewise.operators import delimited as DL
 from linewise.operators import tokens as TK
 from linewise.operators import typed as TY
@@ -143,3 +144,21 @@ def parse_locator(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "reverse_lines")
     reverse_lines_job(spark, text_lines(spark, folder), out)
     return parse_reversed_output(spark, out)
+
+
+# DuckDB reference SQL over the tables as views, used by the tests.
+
+WRITTEN_KEY_VALUE_LINES_SQL = f"""WITH {SQL.keyed('place_lines')}, c AS (
+  SELECT key, count(*) AS n FROM keyed WHERE key <> '' GROUP BY key)
+SELECT (row_number() OVER (ORDER BY key) - 1)::BIGINT AS ordinal, key || chr(9) || n AS line FROM c"""
+
+WRITTEN_BUCKET_LINES_SQL = f"""WITH {SQL.positioned('text_lines')}, b AS (
+  SELECT path, {SQL.base('path')} AS file, byte_offset,
+    CASE WHEN unicode(upper(left({SQL.base('path')}, 1))) <= 77 THEN 0 ELSE 1 END AS bucket,
+    regexp_replace(line, '\\r$', '') AS line FROM pos)
+SELECT bucket, (row_number() OVER (PARTITION BY bucket ORDER BY file, path, byte_offset) - 1)::BIGINT AS ordinal,
+  file || '/' || byte_offset || chr(9) || line AS text FROM b"""
+
+PARSED_LOCATORS_SQL = f"""WITH {SQL.positioned('text_lines')}
+SELECT {SQL.base('path')} AS file, byte_offset,
+  coalesce(array_to_string(list_reverse({SQL.WORDS}), ' '), '') AS reversed FROM pos"""

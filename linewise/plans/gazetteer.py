@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions import fields as FX
+from linewise.plans import sql as SQL
 from linewise.operators import aggregate as AG
 from linewise.operators import delimited as DL
 from linewise.operators import typed as TY
@@ -174,3 +175,52 @@ def drop_header(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "roster_lines").select("path", "seq", "line")
     )
     return drop_first_lines(both)
+
+
+# DuckDB reference SQL over the tables as views, used by the tests.
+
+KEY_COUNTS_SQL = f"""WITH {SQL.keyed('place_lines')}
+SELECT key, count(*)::BIGINT AS n FROM keyed WHERE key <> '' GROUP BY key"""
+
+FREQUENT_KEYS_SQL = f"""WITH {SQL.keyed('place_lines')}
+SELECT key, count(*)::BIGINT AS n FROM keyed WHERE key <> '' GROUP BY key HAVING count(*) > 5"""
+
+FREQUENT_KEY_COUNT_SQL = f"""WITH {SQL.keyed('place_lines')}, c AS (
+  SELECT key FROM keyed WHERE key <> '' GROUP BY key HAVING count(*) > 5)
+SELECT count(*)::BIGINT AS n_keys FROM c"""
+
+KEY_COUNTS_BY_FILE_SQL = f"""WITH {SQL.keyed('place_lines')}
+SELECT path, key, count(*)::BIGINT AS n FROM keyed WHERE key <> '' GROUP BY path, key"""
+
+FREQUENT_KEYS_BY_FILE_SQL = f"""WITH {SQL.keyed('place_lines')}
+SELECT path, key, count(*)::BIGINT AS n FROM keyed WHERE key <> ''
+GROUP BY path, key HAVING count(*) > 5"""
+
+FIRST_CITY_PER_KEY_SQL = f"""WITH {SQL.keyed('place_lines')}
+SELECT key, arg_min(path, (path, seq)) AS path, arg_min(seq, (path, seq)) AS seq,
+       arg_min({SQL.clean('f[-2]')}, (path, seq)) AS city
+FROM keyed WHERE key <> '' GROUP BY key"""
+
+KEYS_PER_FILE_SQL = f"""WITH {SQL.keyed('place_lines')}
+SELECT p.path, coalesce(k.n_keys, 0)::BIGINT AS n_keys, coalesce(k.n, 0)::BIGINT AS n
+FROM (SELECT DISTINCT path FROM place_lines) p
+LEFT JOIN (SELECT path, count(DISTINCT key) AS n_keys, count(*) AS n FROM keyed
+           WHERE key <> '' GROUP BY path) k USING (path)"""
+
+FIELDS_FROM_END_SQL = f"""WITH {SQL.keyed('place_lines')}
+SELECT path, seq, f[-1] AS last, CASE WHEN len(f) > 1 THEN f[-2] END AS second
+FROM keyed WHERE len(f) > 0"""
+
+SPLIT_FIELDS_SQL = r"""WITH s AS (
+  SELECT path, seq,
+         CASE WHEN k = '' AND b <> '' THEN []::VARCHAR[] ELSE string_split(k, ',') END AS f
+  FROM (SELECT path, seq, regexp_replace(line, '\r$', '') AS b,
+               regexp_replace(regexp_replace(line, '\r$', ''), ',+$', '') AS k FROM place_lines))
+SELECT path, seq, (generate_subscripts(f, 1) - 1)::INT AS idx, unnest(f) AS field FROM s"""
+
+KEYS_LAST_LINE_FIRST_SQL = f"""WITH {SQL.keyed('place_lines')}
+SELECT path, string_agg(key, ' ' ORDER BY seq DESC) AS text FROM keyed WHERE key <> '' GROUP BY path"""
+
+DATA_LINES_SQL = """SELECT path, seq, line FROM (
+  SELECT * FROM place_lines UNION ALL SELECT * FROM roster_lines)
+QUALIFY seq > min(seq) OVER (PARTITION BY path)"""

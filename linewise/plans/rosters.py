@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions import fields as FX
+from linewise.plans import sql as SQL
 from linewise.functions.text import java_float_text
 from linewise.operators import classify as CL
 from linewise.operators import delimited as DL
@@ -143,3 +144,29 @@ def approx_score_quantiles(
     return measured.groupBy("key").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q")
     ).select("key", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
+
+
+# DuckDB reference SQL over the tables as views, used by the tests.
+
+GRADE_MEANS_SQL = f"""WITH {SQL.keyed('roster_lines')}
+SELECT key, {SQL.exact_mean('measure')} AS mean, count(measure)::BIGINT AS n
+FROM keyed WHERE key <> '' AND measure IS NOT NULL GROUP BY key"""
+
+GRADE_MEAN_ONLY_SQL = f"""WITH {SQL.keyed('roster_lines')}
+SELECT key, {SQL.exact_mean('measure')} AS mean
+FROM keyed WHERE key <> '' AND measure IS NOT NULL GROUP BY key"""
+
+GRADE_MEANS_BY_FILE_SQL = f"""WITH {SQL.keyed('roster_lines')}
+SELECT path, key, {SQL.exact_mean('measure')} AS mean, count(measure)::BIGINT AS n
+FROM keyed WHERE key <> '' AND measure IS NOT NULL GROUP BY path, key"""
+
+GRADE_COUNTS_SQL = f"""WITH {SQL.keyed('roster_lines')}
+SELECT key, count(*)::BIGINT AS n FROM keyed WHERE key <> '' GROUP BY key"""
+
+GRADE_AND_SCORE_SQL = f"""WITH {SQL.keyed('roster_lines')}
+SELECT path, seq, key, TRY_CAST(measure AS DOUBLE) AS value FROM keyed WHERE len(f) > 0"""
+
+UNUSABLE_ROSTER_LINES_SQL = f"""WITH {SQL.keyed('roster_lines')}
+SELECT path, seq, line,
+       CASE WHEN key IS NULL OR key = '' THEN 'no_key' ELSE 'bad_measure' END AS reason
+FROM keyed WHERE key IS NULL OR key = '' OR measure IS NULL"""

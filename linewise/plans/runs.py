@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import aggregate as AG
+from linewise.plans import sql as SQL
 from linewise.operators import delimited as DL
 from linewise.plans.gazetteer import place_lines
 from linewise.plans.rosters import roster_lines
@@ -103,3 +104,28 @@ def score_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert per-grade weighted means (runs plus batch) into a table keyed by grade."""
     target = fresh_dir(spark, "score_totals")
     return upsert_keyed(spark, target, score_totals(spark, folder), "grade")
+
+
+# DuckDB reference SQL over the tables as views, used by the tests.
+
+MERGED_COUNTS_SQL = f"""WITH {SQL.latest('tally_runs', 'key', 'n')}
+SELECT key, sum(n)::BIGINT AS n FROM kept GROUP BY key"""
+
+MERGED_MEANS_SQL = f"""WITH {SQL.latest('score_runs', 'grade', 'mean')}
+SELECT grade, sum(mean * n) / sum(n) AS mean, sum(n)::BIGINT AS n
+FROM kept GROUP BY grade HAVING sum(n) > 0"""
+
+TALLY_TOTALS_SQL = f"""WITH {SQL.latest('tally_runs', 'key', 'n')}, {SQL.keyed('place_lines')},
+merged AS (SELECT key, sum(n) AS n FROM kept GROUP BY key),
+batch AS (SELECT key, count(*) AS n FROM keyed WHERE key <> '' GROUP BY key)
+SELECT key, (coalesce(merged.n, 0) + coalesce(batch.n, 0))::BIGINT AS n
+FROM merged FULL OUTER JOIN batch USING (key)"""
+
+SCORE_TOTALS_SQL = f"""WITH {SQL.latest('score_runs', 'grade', 'mean')}, {SQL.keyed('roster_lines')},
+parts AS (
+  SELECT grade, mean * n AS s, n FROM kept
+  UNION ALL
+  SELECT key AS grade,
+         sum(TRY_CAST(TRY_CAST(measure AS DOUBLE) AS DECIMAL(26,10)))::DOUBLE AS s, count(measure) AS n
+  FROM keyed WHERE key <> '' AND measure IS NOT NULL GROUP BY key)
+SELECT grade, sum(s) / sum(n) AS mean, sum(n)::BIGINT AS n FROM parts GROUP BY grade HAVING sum(n) > 0"""

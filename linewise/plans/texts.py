@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions import text as TX
+from linewise.plans import sql as SQL
 from linewise.functions.fields import base_name, strip_final_cr
 from linewise.operators import tokens as TK
 from linewise.operators.aggregate import ordered_join
@@ -191,3 +192,77 @@ def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.005)
     """Distinct words of the corpus, estimated with HyperLogLog++."""
     words = text_lines(spark, folder).select(F.explode(TX.words("line")).alias("w"))
     return words.agg(F.approx_count_distinct("w", rsd).cast("double").alias("n_words"))
+
+
+# DuckDB reference SQL over the tables as views, used by the tests.
+
+LINE_WORDS_SQL = f"SELECT path, seq, {SQL.WORDS} AS words FROM text_lines"
+
+REVERSED_WORDS_SQL = f"""SELECT path, seq,
+  coalesce(array_to_string(list_reverse({SQL.WORDS}), ' '), '') AS reversed FROM text_lines"""
+
+LINE_SIZES_SQL = r"""SELECT path, seq, strlen(regexp_replace(line, '\r$', ''))::BIGINT AS n_bytes,
+  length(regexp_replace(line, '\r$', ''))::BIGINT AS n_chars FROM text_lines"""
+
+LOCATORS_SQL = f"""WITH {SQL.positioned('text_lines')}
+SELECT path, seq, {SQL.base('path')} || '/' || byte_offset AS locator FROM pos"""
+
+LINES_BY_FILE_LAST_FIRST_SQL = f"""WITH {SQL.positioned('text_lines')}
+SELECT (row_number() OVER (ORDER BY {SQL.base('path')}, path, byte_offset DESC) - 1)::BIGINT AS ordinal,
+       path, byte_offset FROM pos"""
+
+FILE_BUCKETS_SQL = f"""SELECT path, {SQL.base('path')} AS file,
+  CASE WHEN unicode(upper(left({SQL.base('path')}, 1))) <= 77 THEN 0 ELSE 1 END AS bucket
+FROM (SELECT DISTINCT path FROM text_lines)"""
+
+WORD_TABLE_SQL = f"""WITH {SQL.positioned('text_lines')}
+SELECT path, line_no, byte_offset, (generate_subscripts(w, 1) - 1)::INT AS pos, unnest(w) AS token
+FROM (SELECT *, {SQL.WORDS} AS w FROM pos)"""
+
+WORD_TABLE_WITH_BREAKS_SQL = f"""WITH {SQL.positioned('text_lines')}
+SELECT path, line_no, byte_offset, (generate_subscripts(w, 1) - 1)::INT AS pos, unnest(w) AS token
+FROM (SELECT *, list_append({SQL.WORDS}, chr(10)) AS w FROM pos)"""
+
+TOKEN_SORT_KEYS_SQL = f"""WITH {SQL.positioned('text_lines')}, t AS (
+  SELECT path, line_no, byte_offset, (generate_subscripts(w, 1) - 1)::INT AS pos, unnest(w) AS token
+  FROM (SELECT *, {SQL.WORDS} AS w FROM pos))
+SELECT path, line_no, pos, token,
+  (byte_offset + coalesce(sum(strlen(token)) OVER (PARTITION BY path, line_no ORDER BY pos
+     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT AS token_offset FROM t"""
+
+WORD_COUNTS_SQL = f"""SELECT word, count(*)::BIGINT AS n
+FROM (SELECT unnest({SQL.WORDS}) AS word FROM text_lines) GROUP BY word"""
+
+TOP_WORDS_PER_FILE_SQL = f"""WITH c AS (
+  SELECT path, word, count(*)::BIGINT AS n
+  FROM (SELECT path, unnest({SQL.WORDS}) AS word FROM text_lines) GROUP BY path, word)
+SELECT path, rank::INT AS rank, word, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY n DESC, word) AS rank FROM c)
+WHERE rank <= 10"""
+
+WORD_FILE_COUNTS_SQL = f"""SELECT word, count(DISTINCT path)::BIGINT AS files, count(*)::BIGINT AS n
+FROM (SELECT path, unnest({SQL.WORDS}) AS word FROM text_lines) GROUP BY word"""
+
+FILE_STATS_SQL = f"""SELECT path, count(*)::BIGINT AS lines, sum(len({SQL.WORDS}))::BIGINT AS words,
+  sum(strlen(line) + 1)::BIGINT AS bytes, sum(length(line) + 1)::BIGINT AS chars,
+  count(*) FILTER (WHERE len({SQL.WORDS}) = 0)::BIGINT AS empty_lines
+FROM text_lines GROUP BY path"""
+
+DOCUMENTS_REVERSED_SQL = f"""SELECT path, {SQL.base('path')} AS file,
+  string_agg(coalesce(array_to_string(list_reverse({SQL.WORDS}), ' '), ''), chr(10) ORDER BY seq DESC) AS text
+FROM text_lines GROUP BY path"""
+
+CORPUS_REVERSED_SQL = f"""SELECT string_agg(w, ' ' ORDER BY path DESC, seq DESC, i DESC) AS text
+FROM (SELECT path, seq, unnest({SQL.WORDS}) AS w, generate_subscripts({SQL.WORDS}, 1) AS i
+      FROM text_lines)
+HAVING count(*) > 0"""
+
+REVERSED_LINES_SQL = f"""WITH {SQL.positioned('text_lines')}
+SELECT path, {SQL.base('path')} AS file, line_no, byte_offset,
+  CASE WHEN unicode(upper(left({SQL.base('path')}, 1))) <= 77 THEN 0 ELSE 1 END AS bucket,
+  coalesce(array_to_string(list_reverse({SQL.WORDS}), ' '), '') AS reversed FROM pos"""
+
+TOP_WORDS_SQL = f"""WITH c AS (SELECT word, count(*) AS n
+  FROM (SELECT unnest({SQL.WORDS}) AS word FROM text_lines) GROUP BY word)
+SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS rank, word, n::DOUBLE AS n
+FROM c ORDER BY n DESC, word LIMIT 100"""
