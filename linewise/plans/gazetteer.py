@@ -198,7 +198,7 @@ GROUP BY path, key HAVING count(*) > 5"""
 
 FIRST_CITY_PER_KEY_SQL = f"""WITH {SQL.keyed('place_lines')}
 SELECT key, arg_min(path, (path, seq)) AS path, arg_min(seq, (path, seq)) AS seq,
-       arg_min({SQL.clean('f[-2]')}, (path, seq)) AS city
+       arg_min_null({SQL.clean("f[-2]")}, (path, seq)) AS city
 FROM keyed WHERE key <> '' GROUP BY key"""
 
 KEYS_PER_FILE_SQL = f"""WITH {SQL.keyed('place_lines')}
