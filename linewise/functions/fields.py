@@ -24,8 +24,6 @@ DECIMAL_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 # within Spark's 38-digit limit; larger values fall back to doubles.
 EXACT_DECIMAL = "decimal(26,10)"
 
-# Exact decimal type of a partial mean that is multiplied by a count.
-EXACT_MEAN_DECIMAL = "decimal(19,10)"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +32,20 @@ def _col(c: Column | str) -> Column:
 
 def strip_final_cr(c: Column | str) -> Column:
     """Drop one carriage return at the very end of a line (CRLF files)."""
-    return F.regexp_replace(_col(c), r"\r\z", "")
+    c = _col(c)
+    return F.when(F.endswith(c, F.lit("\r")), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
+def strip_line_end(c: Column | str) -> Column:
+    """A line without one final CR and then without its trailing commas."""
+    return F.rtrim(strip_final_cr(c), F.lit(","))
+
+
+def has_no_field(c: Column | str) -> Column:
+    """True for a line of only commas (after its CR): it has no field at all.
+    An empty line has one empty field."""
+    body = strip_final_cr(c)
+    return (body != "") & (F.rtrim(body, F.lit(",")) == "")
 
 
 def split_fields(c: Column | str) -> Column:
@@ -43,23 +54,40 @@ def split_fields(c: Column | str) -> Column:
     Trailing commas are removed first. An empty line yields one empty field;
     a line of only commas yields an empty array.
     """
-    body = strip_final_cr(c)
-    kept = F.regexp_replace(body, r",+\z", "")
-    return (
-        F.when((kept == "") & (body != ""), F.array().cast("array<string>"))
-        .otherwise(F.split(kept, ",", -1))
+    return F.when(has_no_field(c), F.array().cast("array<string>")).otherwise(
+        F.split(strip_line_end(c), ",", -1)
+    )
+
+
+def last_field(c: Column | str) -> Column:
+    """The last comma field of a line (rules of :func:`split_fields`), or null
+    when the line has no field. Computed without building the field array."""
+    return F.when(~has_no_field(c), F.substring_index(strip_line_end(c), ",", -1))
+
+
+def second_last_field(c: Column | str) -> Column:
+    """The field before the last one, or null when the line has fewer than two."""
+    kept = strip_line_end(c)
+    return F.when(
+        F.contains(kept, F.lit(",")), F.substring_index(F.substring_index(kept, ",", -2), ",", 1)
     )
 
 
+# Every character up to U+0020, the set a Java-style trim removes.
+_CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def trim_control(c: Column | str) -> Column:
     """Remove characters up to U+0020 (spaces, tabs, control codes) at both ends."""
-    return F.regexp_replace(
-        _col(c), rf"\A{CONTROL_AND_SPACE}+|{CONTROL_AND_SPACE}+\z", ""
-    )
+    return F.trim(_col(c), F.lit(_CONTROL_CHARS))
 
 
 def unquote(c: Column | str) -> Column:
-    """Strip one pair of enclosing double quotes, if the value has both."""
+    """Strip one pair of enclosing double quotes, if the value has both.
+
+    One reference to the input keeps the expression tree small where Spark
+    evaluates it without common-subexpression elimination (a pushed filter).
+    """
     return F.regexp_replace(_col(c), r'(?s)\A"(.*)"\z', "$1")
 
 
@@ -68,14 +96,15 @@ def clean_field(c: Column | str) -> Column:
     return unquote(trim_control(c))
 
 
-def field_from_end(fields: Column | str, k: int = 1) -> Column:
-    """The k-th field from the right (1 = last), or null when the row is narrower."""
-    return F.try_element_at(_col(fields), F.lit(-k))
+def line_key(c: Column | str) -> Column:
+    """The grouping key of a delimited line: its last field, trimmed and
+    unquoted; null when the line has no field."""
+    return clean_field(last_field(c))
 
 
-def last_field_key(fields: Column | str) -> Column:
-    """The grouping key of a delimited row: its last field, trimmed and unquoted."""
-    return clean_field(field_from_end(fields, 1))
+def field_from_end(fields: Column | str, k: int = 1) -> Column:
+    """The k-th field from the right (1 = last) of a field array, or null."""
+    return F.try_element_at(_col(fields), F.lit(-k))
 
 
 def is_decimal_number(c: Column | str) -> Column:

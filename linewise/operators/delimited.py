@@ -10,8 +10,10 @@ into the aggregation:
 2. the file's first line is the first row of exactly one of its groups, the
    one whose first ``seq`` is the file's lowest; subtract that row there.
 
-Both steps are partial aggregations, and step 2 joins two small tables on
-``(path, seq)``. Raw lines cross no shuffle at all.
+Both steps are partial aggregations: the groups, and each file's lowest
+``seq`` (a scan of two columns). Step 2 joins these two small tables on
+``(path, seq)``, a key that spreads a large file's groups over all tasks.
+Raw lines cross no shuffle at all.
 """
 
 from __future__ import annotations
@@ -21,25 +23,33 @@ from pyspark.sql import functions as F
 
 from linewise.functions import fields as FX
 from linewise.operators.aggregate import exact_mean
+from linewise.operators.lines import first_line_ids
 
 
 def keyed_lines(lines: DataFrame, measure: bool = False) -> DataFrame:
     """Add ``key`` (last field, trimmed, unquoted; null when the line has no field)
     and, with ``measure``, the field before it as ``value`` (double) and
     ``exact`` (decimal), both null unless it is a decimal number."""
-    fields = FX.split_fields(F.col("line"))
-    out = lines.withColumn("_fields", fields).withColumn("key", FX.last_field_key("_fields"))
+    out = lines.where(F.col("path").isNotNull()).withColumn("key", FX.line_key("line"))
     if measure:
-        second = FX.field_from_end("_fields", 2)
+        second = FX.second_last_field("line")
         out = out.withColumn("value", FX.parse_measure(second)).withColumn(
             "exact", FX.parse_exact_measure(second)
         )
-    return out.drop("_fields")
+    return out
 
 
 def _file_groups(keyed: DataFrame, measure: bool) -> DataFrame:
     """Per ``(path, key)``: data-line count and measure sums, first line removed."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first")]
+    # Whether the group's key is usable, as an aggregate: a filter on it stays
+    # above the aggregation instead of being pushed into the scan, where the
+    # key expression would be evaluated again for every line.
+    usable = F.coalesce(F.length("key") > 0, F.lit(False)).cast("int")
+    aggs: list[Column] = [
+        F.count(F.lit(1)).alias("_n"),
+        F.min("seq").alias("_first"),
+        F.max(usable).alias("_ok"),
+    ]
     if measure:
         aggs += [
             F.count("value").alias("_m"),
@@ -49,12 +59,13 @@ def _file_groups(keyed: DataFrame, measure: bool) -> DataFrame:
             F.min(F.struct("seq", "value", "exact")).alias("_row"),
         ]
     groups = keyed.groupBy("path", "key").agg(*aggs)
-    heads = groups.groupBy("path").agg(F.min("_first").alias("_first")).withColumn(
-        "_head", F.lit(True)
+    # Each file's first line, from a scan of (path, seq) alone.
+    heads = first_line_ids(keyed.select("path", "seq")).select(
+        "path", F.col("seq").alias("_first"), F.lit(True).alias("_head")
     )
     g = groups.join(heads, ["path", "_first"], "left")
     head = F.coalesce(F.col("_head"), F.lit(False))
-    cols = [F.col("path"), F.col("key"), (F.col("_n") - head.cast("long")).alias("n")]
+    cols = [F.col("path"), F.col("key"), F.col("_ok"), (F.col("_n") - head.cast("long")).alias("n")]
     if measure:
         row = F.col("_row")
         has_value = head & row["value"].isNotNull()
@@ -65,7 +76,7 @@ def _file_groups(keyed: DataFrame, measure: bool) -> DataFrame:
             (F.col("_mdec") - has_exact.cast("long")).alias("_mdec"),
             (F.col("_sdbl") - F.when(has_value, row["value"]).otherwise(F.lit(0.0))).alias("_sdbl"),
         ]
-    return g.select(*cols).where(F.col("key").isNotNull() & (F.col("key") != ""))
+    return g.select(*cols).where(F.col("_ok") == 1).drop("_ok")
 
 
 def key_counts(lines: DataFrame, per_file: bool = False) -> DataFrame:

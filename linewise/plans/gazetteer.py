@@ -68,15 +68,13 @@ def frequent_keys_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their key and the field before it, empty keys skipped."""
-    f = FX.split_fields(F.col("line"))
     return (
         drop_first_lines(lines)
-        .withColumn("_f", f)
         .select(
             "path",
             "seq",
-            FX.last_field_key("_f").alias("key"),
-            FX.clean_field(FX.field_from_end("_f", 2)).alias("city"),
+            FX.line_key("line").alias("key"),
+            FX.clean_field(FX.second_last_field("line")).alias("city"),
         )
         .where(F.col("key").isNotNull() & (F.col("key") != ""))
     )

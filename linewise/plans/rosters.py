@@ -75,16 +75,9 @@ def grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def key_and_measure(spark: SparkSession, folder: str) -> DataFrame:
     """Each data line's grade key and numeric Final score (null if not a number)."""
     lines = drop_first_lines(roster_lines(spark, folder))
-    f = FX.split_fields(F.col("line"))
-    return (
-        lines.withColumn("_f", f)
-        .where(F.size("_f") > 0)
-        .select(
-            "path",
-            "seq",
-            FX.last_field_key("_f").alias("key"),
-            FX.parse_measure(FX.field_from_end("_f", 2)).alias("value"),
-        )
+    key = FX.line_key("line")
+    return lines.where(key.isNotNull()).select(
+        "path", "seq", key.alias("key"), FX.parse_measure(FX.second_last_field("line")).alias("value")
     )
 
 
