@@ -1,14 +1,14 @@
 """Word-level operators over lines frames (``path``, ``seq``, ``line``).
 
 Words are maximal runs of characters other than ASCII space, tab, LF,
-vertical tab, form feed and CR; other Unicode spaces belong to words. All
-operators reverse or count inside a row before any shuffle, so what crosses
-the network is already reduced.
+vertical tab, form feed and CR; other Unicode spaces belong to words. Operators
+reverse or count inside a row before any shuffle, so what crosses the
+network is already reduced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions import text as TX
@@ -55,24 +55,20 @@ def token_offsets(positioned: DataFrame) -> DataFrame:
     """One row per word with a sort key: the line's byte offset plus the UTF-8
     bytes of the line's earlier words (separators not counted).
 
-    The prefix sums are computed inside each row, so tokens need no shuffle.
+    The running byte count is a window per line: its groups are single lines,
+    so they are small and spread evenly over tasks whatever the file sizes.
     """
-    with_words = positioned.withColumn("_w", TX.words("line"))
-    w = F.col("_w")
-    before = F.transform(
-        w, lambda _, i: F.octet_length(F.array_join(F.slice(w, 1, i), "")).cast("bigint")
+    tokens = explode_tokens(positioned)
+    earlier = Window.partitionBy("path", "line_no").orderBy("pos").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    return with_words.select(
+    before = F.coalesce(F.sum(F.octet_length("token")).over(earlier), F.lit(0))
+    return tokens.select(
         "path",
         "line_no",
-        "byte_offset",
-        F.posexplode(F.arrays_zip(w.alias("token"), before.alias("before"))).alias("pos", "t"),
-    ).select(
-        "path",
-        "line_no",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("t.token").alias("token"),
-        (F.col("byte_offset") + F.col("t.before")).alias("token_offset"),
+        "pos",
+        "token",
+        (F.col("byte_offset") + before).cast("bigint").alias("token_offset"),
     )
 
 

@@ -12,7 +12,7 @@ from linewise.operators import classify as CL
 from linewise.operators import delimited as DL
 from linewise.operators import typed as TY
 from linewise.operators.lines import drop_first_lines
-from linewise.plans.gazetteer import read_key_value_output
+from linewise.plans.gazetteer import place_lines, read_key_value_output
 from linewise.session import fresh_dir, table
 from linewise.sources import sinks
 
@@ -103,6 +103,32 @@ def grade_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return CL.predict_grades(rows, ["path", "seq"])
 
 
+def grade_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the grade classifier per grade, on held-out and training rows.
+
+    ``grade, held_out, rows, accuracy``: comparing held-out with training
+    accuracy shows how well the model generalises, grade by grade.
+    """
+    predictions = grade_classifier(spark, folder)
+    hit = (F.upper(F.col("grade")) == F.col("predicted")).cast("double")
+    return predictions.groupBy(F.upper("grade").alias("grade"), "held_out").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(hit).alias("accuracy")
+    )
+
+
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined data lines per file and reason, gazetteers and rosters together.
+
+    ``path, reason, lines``: the typed-schema rejects of gazetteer files and the
+    lines the mean job cannot use in roster files, counted to show which files
+    need cleaning.
+    """
+    places = TY.quarantined(TY.parse_gazetteer(drop_first_lines(place_lines(spark, folder))))
+    rosters = measure_quarantine(roster_lines(spark, folder))
+    both = places.unionByName(rosters)
+    return both.groupBy("path", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+
+
 def test_means_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Per grade: typed rows and the mean of each test score and the Final."""
     rows = roster_rows(spark, folder)
