@@ -32,13 +32,38 @@ def first_line_ids(lines: DataFrame, path: str = "path", seq: str = "seq") -> Da
     return lines.groupBy(path).agg(F.min(seq).alias(seq))
 
 
+def broadcast_if_small(small: DataFrame, text_column: str, limit_bytes: int | None = None) -> DataFrame:
+    """Mark ``small`` for broadcast when its measured size fits the bound.
+
+    The size is measured, not estimated: one aggregation counts the rows and
+    the bytes of ``text_column``. The bound is the session's
+    ``spark.sql.autoBroadcastJoinThreshold`` unless given. Beyond it the
+    table is returned as is and the join shuffles.
+    """
+    spark = small.sparkSession
+    if limit_bytes is None:
+        configured = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        limit_bytes = int(str(configured).lower().rstrip("b")) if configured else -1
+    if limit_bytes <= 0:
+        return small
+    rows, text_bytes = small.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))
+    ).first()
+    # A row costs its text plus a few fixed-width fields and row overhead.
+    size = text_bytes + rows * 32
+    return F.broadcast(small) if size <= limit_bytes else small
+
+
 def drop_first_lines(lines: DataFrame, path: str = "path", seq: str = "seq") -> DataFrame:
     """All lines but the first of each file, whatever that first line holds.
 
-    The anti-join is keyed by ``(path, seq)``, which is unique per line, so a
-    large file spreads over all tasks instead of landing in one.
+    The per-file table of first lines is broadcast when its measured size is
+    small (one row per file); otherwise the anti-join shuffles on
+    ``(path, seq)``, which is unique per line, so a large file spreads over
+    all tasks instead of landing in one.
     """
-    return lines.join(first_line_ids(lines, path, seq), [path, seq], "left_anti")
+    heads = broadcast_if_small(first_line_ids(lines, path, seq), path)
+    return lines.join(heads, [path, seq], "left_anti")
 
 
 def with_line_positions(
