@@ -65,6 +65,20 @@ def java_float_text(c: Column | str) -> Column:
     """Render a number as a 32-bit float the way the JVM prints one.
 
     Shortest digits that read back as the float, at least one decimal
-    (``42.0``, ``71.333336``), and scientific form outside [1e-3, 1e7).
+    (``42.0``, ``71.333336``), and scientific form outside [1e-3, 1e7)
+    (``1.0E7``, ``5.0E-4``). Spark's float-to-string cast gives exactly this
+    below 1e7; above it some JVMs print a digit too many, so there the
+    shortest mantissa that reads back as the same float is searched among
+    1 to 9 significant digits.
     """
-    return _col(c).cast("float").cast("string")
+    f = _col(c).cast("float")
+    direct = f.cast("string")
+    candidates = [F.format_string(f"%.{k}e", f.cast("double")) for k in range(9)]
+    shortest = F.coalesce(*[F.when(x.try_cast("float") == f, x) for x in candidates])
+    mantissa = F.substring_index(shortest, "e", 1)
+    mantissa = F.when(F.contains(mantissa, F.lit(".")), mantissa).otherwise(
+        F.concat(mantissa, F.lit(".0"))
+    )
+    exponent = F.substring_index(shortest, "e", -1).cast("int").cast("string")
+    large = F.isnotnull(shortest) & ~F.isnan(f) & (F.abs(f) >= F.lit(1e7)) & (F.abs(f) < F.lit(float("inf")))
+    return F.when(large, F.concat(mantissa, F.lit("E"), exponent)).otherwise(direct)

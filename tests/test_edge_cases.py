@@ -161,9 +161,12 @@ def test_positions_survive_huge_seq_gaps(spark):
 
 
 def test_java_float_text(spark):
-    df = spark.createDataFrame([(42.0,), (71.33333333333333,), (1e7,), (5e-4,), (-3.25,)], "x double")
+    df = spark.createDataFrame(
+        [(42.0,), (71.33333333333333,), (1e7,), (5e-4,), (-3.25,), (108898045.23868173,), (-6.5e12,)],
+        "x double",
+    )
     assert [r[0] for r in df.select(TX.java_float_text("x")).collect()] == [
-        "42.0", "71.333336", "1.0E7", "5.0E-4", "-3.25"
+        "42.0", "71.333336", "1.0E7", "5.0E-4", "-3.25", "1.0889805E8", "-6.5E12"
     ]
 
 
