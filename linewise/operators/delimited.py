@@ -26,11 +26,16 @@ from linewise.operators.aggregate import exact_mean
 from linewise.operators.lines import first_line_ids
 
 
-def keyed_lines(lines: DataFrame, measure: bool = False) -> DataFrame:
+def keyed_lines(lines: DataFrame, measure: bool = False, raw: bool = False) -> DataFrame:
     """Add ``key`` (last field, trimmed, unquoted; null when the line has no field)
     and, with ``measure``, the field before it as ``value`` (double) and
-    ``exact`` (decimal), both null unless it is a decimal number."""
-    out = lines.where(F.col("path").isNotNull()).withColumn("key", FX.line_key("line"))
+    ``exact`` (decimal), both null unless it is a decimal number.
+
+    With ``raw`` the key keeps its bytes (no trimming or unquoting), as a plain
+    JVM split-and-group job would see it: differently padded keys stay apart.
+    """
+    key = FX.last_field("line") if raw else FX.line_key("line")
+    out = lines.where(F.col("path").isNotNull()).withColumn("key", key)
     if measure:
         second = FX.second_last_field("line")
         out = out.withColumn("value", FX.parse_measure(second)).withColumn(
@@ -79,12 +84,13 @@ def _file_groups(keyed: DataFrame, measure: bool) -> DataFrame:
     return g.select(*cols).where(F.col("_ok") == 1).drop("_ok")
 
 
-def key_counts(lines: DataFrame, per_file: bool = False) -> DataFrame:
+def key_counts(lines: DataFrame, per_file: bool = False, raw: bool = False) -> DataFrame:
     """Data lines per key (``key, n``), or per file and key (``path, key, n``).
 
-    Lines with an empty key are skipped; keys compare as exact bytes.
+    Lines with an empty key are skipped; keys compare as exact bytes. With
+    ``raw``, keys are not trimmed or unquoted (see :func:`keyed_lines`).
     """
-    g = _file_groups(keyed_lines(lines), measure=False).where(F.col("n") > 0)
+    g = _file_groups(keyed_lines(lines, raw=raw), measure=False).where(F.col("n") > 0)
     if per_file:
         return g.select("path", "key", F.col("n").cast("bigint").alias("n"))
     return g.groupBy("key").agg(F.sum("n").cast("bigint").alias("n"))

@@ -54,12 +54,15 @@ _WS = CONTROL_AND_SPACE
 # next comma, with the surrounding spaces and control characters left out.
 _FIELD = rf'(?:\A|,){_WS}*("(?:[^"]|"")*"|[^,]*?){_WS}*(?=,|\z)'
 _INTEGER = r"\A[+-]?\d+\z"
+# Characters dropped from the end of a line: spaces, control codes and the
+# commas of trailing empty fields.
+_TRAILING = "".join(chr(i) for i in range(0x21)) + ","
 
 
 def csv_fields(line: Column | str) -> Column:
     """CSV fields of a line, trimmed and unquoted; empty array for a blank line."""
     c = F.col(line) if isinstance(line, str) else line
-    body = F.regexp_replace(strip_final_cr(c), rf"[\x00-\x20,]*\z", "")
+    body = F.rtrim(strip_final_cr(c), F.lit(_TRAILING))
     raw = F.regexp_extract_all(body, F.lit(_FIELD), 1)
     unquoted = F.transform(
         raw,
@@ -71,54 +74,76 @@ def csv_fields(line: Column | str) -> Column:
     return F.when(body == "", F.array().cast("array<string>")).otherwise(unquoted)
 
 
-def _is_int(c: Column) -> Column:
-    return c.rlike(_INTEGER) & c.try_cast("int").isNotNull()
+_NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.DoubleType, T.FloatType, T.DecimalType)
 
 
-def _is_num_or_empty(c: Column) -> Column:
-    return (c == "") | c.rlike(DECIMAL_NUMBER)
+def _fits(field: Column, data_type: T.DataType, empty_is_null: bool) -> Column:
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType)):
+        ok = field.rlike(_INTEGER) & field.try_cast(data_type).isNotNull()
+    else:
+        ok = field.rlike(DECIMAL_NUMBER)
+    return (field == "") | ok if empty_is_null else ok
 
 
-def parse_gazetteer(data_lines: DataFrame) -> DataFrame:
-    """Parse data lines into gazetteer fields plus a ``reason`` (null when the
-    line fits). Blank lines are dropped. Keeps ``path`` and ``seq``."""
+def _value(field: Column, data_type: T.DataType, empty_is_null: bool) -> Column:
+    cast = field.try_cast(data_type)
+    return F.when(field != "", cast) if empty_is_null else cast
+
+
+def parse_delimited(
+    data_lines: DataFrame, schema: T.StructType, empty_numbers_are_null: bool = False
+) -> DataFrame:
+    """Parse data lines into ``schema``'s fields plus a ``reason`` (null when
+    the line fits). Blank lines are dropped; ``path``, ``seq`` and ``line`` stay.
+
+    A line fits when it has exactly one field per column and every numeric
+    field is a number: an integer for integer columns, a decimal number
+    (optional sign, fraction, exponent) for the others. With
+    ``empty_numbers_are_null`` an empty numeric field is a null instead.
+    Otherwise the reason is ``field_count``, then ``not_integer`` or
+    ``not_number`` for the first column type that fails.
+    """
     f = F.col("_f")
-    ints = [0, 1, 2, 4, 5, 6]
-    fits_count = F.size(f) == 10
-    all_ints = F.lit(True)
-    for i in ints:
-        all_ints = all_ints & _is_int(f[i])
-    reason = F.when(~fits_count, F.lit("field_count")).when(~all_ints, F.lit("not_integer"))
+    int_ok, num_ok = F.lit(True), F.lit(True)
     cols = []
-    for i, field in enumerate(GAZETTEER_SCHEMA.fields):
-        value = f[i].try_cast("int") if i in ints else f[i]
-        cols.append(F.when(reason.isNull(), value).alias(field.name))
+    for i, field in enumerate(schema.fields):
+        dt = field.dataType
+        if isinstance(dt, _NUMERIC):
+            ok = _fits(f[i], dt, empty_numbers_are_null)
+            if isinstance(dt, (T.IntegerType, T.LongType, T.ShortType)):
+                int_ok = int_ok & ok
+            else:
+                num_ok = num_ok & ok
+            value = _value(f[i], dt, empty_numbers_are_null)
+        else:
+            value = f[i]
+        cols.append((field.name, value))
+    reason = (
+        F.when(F.size(f) != len(schema.fields), F.lit("field_count"))
+        .when(~int_ok, F.lit("not_integer"))
+        .when(~num_ok, F.lit("not_number"))
+    )
     return (
         data_lines.withColumn("_f", csv_fields("line"))
         .where(F.size("_f") > 0)
-        .select("path", "seq", "line", *cols, reason.alias("reason"))
+        .select(
+            "path",
+            "seq",
+            "line",
+            *[F.when(reason.isNull(), v).alias(n) for n, v in cols],
+            reason.alias("reason"),
+        )
     )
 
 
+def parse_gazetteer(data_lines: DataFrame) -> DataFrame:
+    """Gazetteer layout: ten fields, the six degree/minute/second fields integers."""
+    return parse_delimited(data_lines, GAZETTEER_SCHEMA)
+
+
 def parse_roster(data_lines: DataFrame) -> DataFrame:
-    """Parse data lines into roster fields plus a ``reason`` (null when the line
-    fits). Blank lines are dropped. Keeps ``path`` and ``seq``."""
-    f = F.col("_f")
-    nums = [3, 4, 5, 6, 7]
-    fits_count = F.size(f) == 9
-    all_nums = F.lit(True)
-    for i in nums:
-        all_nums = all_nums & _is_num_or_empty(f[i])
-    reason = F.when(~fits_count, F.lit("field_count")).when(~all_nums, F.lit("not_number"))
-    cols = []
-    for i, field in enumerate(ROSTER_SCHEMA.fields):
-        value = F.when(f[i] != "", f[i].try_cast("double")) if i in nums else f[i]
-        cols.append(F.when(reason.isNull(), value).alias(field.name))
-    return (
-        data_lines.withColumn("_f", csv_fields("line"))
-        .where(F.size("_f") > 0)
-        .select("path", "seq", "line", *cols, reason.alias("reason"))
-    )
+    """Roster layout: nine fields, the five scores numbers or empty (null)."""
+    return parse_delimited(data_lines, ROSTER_SCHEMA, empty_numbers_are_null=True)
 
 
 def typed_rows(parsed: DataFrame, schema: T.StructType) -> DataFrame:

@@ -52,6 +52,25 @@ def typed_files(
     return TY.typed_rows(parsed, schema)
 
 
+def read_delimited(
+    spark: SparkSession,
+    input_dir: str,
+    schema,
+    quarantine_dir: str | None = None,
+    empty_numbers_are_null: bool = False,
+) -> DataFrame:
+    """Comma-delimited files with a header line as a typed table of ``schema``.
+
+    The schema is given, never inferred; lines that do not fit it go to
+    ``quarantine_dir`` (see :func:`typed_files`).
+    """
+
+    def parse(data):
+        return TY.parse_delimited(data, schema, empty_numbers_are_null)
+
+    return typed_files(spark, input_dir, parse, schema, quarantine_dir)
+
+
 def read_gazetteer(spark: SparkSession, input_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Gazetteer files as a typed table (explicit schema, nothing inferred)."""
     return typed_files(spark, input_dir, TY.parse_gazetteer, TY.GAZETTEER_SCHEMA, quarantine_dir)

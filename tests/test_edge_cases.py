@@ -203,3 +203,21 @@ def test_existing_output_folder_fails(spark, scratch):
     df = spark.createDataFrame([("a", 1)], "key string, n bigint")
     with pytest.raises(Exception):
         sinks.write_key_value(df, scratch, "key", "n")
+
+
+def test_raw_keys_keep_their_bytes(spark):
+    lines = lines_frame(spark, {"a.csv": ["h", "x, K", "y,K", 'z,"K"']})
+    assert _counts(DL.key_counts(lines, raw=True)) == {" K": 1, "K": 1, '"K"': 1}
+
+
+def test_parse_delimited_with_any_schema(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("qty", T.LongType()),
+                           T.StructField("price", T.DoubleType())])
+    lines = lines_frame(spark, {"p.csv": ["name,qty,price", '"a, b", 3, 1.5', "c,x,2", "d,4", "e,5,oops"]})
+    parsed = TY.parse_delimited(drop_first_lines(lines), schema)
+    reasons = [r.reason for r in parsed.orderBy("seq").collect()]
+    assert reasons == [None, "not_integer", "field_count", "not_number"]
+    row = TY.typed_rows(parsed, schema).first()
+    assert (row.name, row.qty, row.price) == ("a, b", 3, 1.5)
