@@ -27,7 +27,7 @@ def train_grade_model(train: DataFrame, label: str = "label", seed: int = 7):
     imputed = [f"_{c}" for c in FEATURES]
     indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="keep")
     forest = RandomForestClassifier(
-        featuresCol="_features", labelCol="_label", numTrees=40, maxDepth=8, seed=seed
+        featuresCol="_features", labelCol="_label", numTrees=20, maxDepth=8, seed=seed
     )
     pipeline = Pipeline(
         stages=[
