@@ -159,11 +159,16 @@ def locator_text(file: str = "file", offset: str = "byte_offset", value: str = "
 
 def write_reversed_lines(rows: DataFrame, out: str) -> None:
     """Write reversed lines into one folder per bucket, ordered by file bytes
-    ascending, then byte offset descending (path keeps equal names apart)."""
-    sinks.write_bucketed(
+    ascending, then byte offset descending (path keeps equal names apart).
+
+    Each path's lines land in one file; a bucket is spread over many files,
+    which read in name order give the bucket's order.
+    """
+    sinks.write_bucket_ranges(
         rows,
         out,
         "bucket",
+        ["file", "path"],
         [F.col("file").asc(), F.col("path").asc(), F.col("byte_offset").desc()],
         locator_text(),
     )

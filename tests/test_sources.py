@@ -85,7 +85,31 @@ def test_reversed_output_round_trip(spark, scratch):
     rows = FJ.reverse_lines_job(spark, lines, out)
     parsed = sorted(tuple(r) for r in FJ.parse_reversed_output(spark, out).collect())
     assert parsed == sorted((r.file, r.byte_offset, r.reversed) for r in rows.collect())
-    bucket0 = [f for f in os.listdir(os.path.join(out, "bucket=0")) if f.startswith("part-")]
-    assert len(bucket0) == 1
-    text = open(os.path.join(out, "bucket=0", bucket0[0]), encoding="utf-8").read()
+    bucket0 = sorted(f for f in os.listdir(os.path.join(out, "bucket=0")) if f.startswith("part-"))
+    text = "".join(open(os.path.join(out, "bucket=0", f), encoding="utf-8").read() for f in bucket0)
     assert text == "Alpha.txt/4\td c\nAlpha.txt/0\tb a\n"
+
+
+def test_reversed_buckets_keep_paths_whole_and_ordered(spark, scratch):
+    names = ["b.txt", "a.txt", "Z.txt", "c.txt"]
+    rows = [(f"d{i % 3}/{name}", s, f"{i % 3}/{name} w{s}") for i, name in enumerate(names * 3) for s in range(5)]
+    lines = spark.createDataFrame(rows, "path string, seq bigint, line string")
+    out = os.path.join(scratch, "rev")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        FJ.reverse_lines_job(spark, lines, out)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for bucket in ("bucket=0", "bucket=1"):
+        folder = os.path.join(out, bucket)
+        parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+        files_of_path: dict[str, set] = {}
+        keys = []
+        for part in parts:
+            for line in open(os.path.join(folder, part), encoding="utf-8").read().splitlines():
+                locator, reversed_text = line.split("\t", 1)
+                name, offset = locator.rsplit("/", 1)
+                keys.append((name.encode(), reversed_text.split(" ")[1], -int(offset)))
+                files_of_path.setdefault(reversed_text.split(" ")[1], set()).add(part)
+        assert keys == sorted(keys)
+        assert all(len(parts_) == 1 for parts_ in files_of_path.values())
