@@ -81,12 +81,12 @@ def merge_means(
     """Weighted mean of partial means: sum(mean * n) / sum(n), per key.
 
     Every partial mean is weighted by its count, so (10, 3) and (20, 1) give
-    (12.5, 4). Groups whose counts total 0 give no row.
+    (12.5, 4). Groups whose counts do not total more than 0 give no row.
     """
     g = df.groupBy(*_cols(keys)).agg(
         F.sum(n).alias("_n"), F.sum(F.col(mean) * F.col(n)).alias("_s")
     )
-    return g.where(F.col("_n") != 0).select(
+    return g.where(F.col("_n") > 0).select(
         *_cols(keys),
         (F.col("_s") / F.col("_n")).alias(mean),
         F.col("_n").cast("bigint").alias(n),

@@ -222,3 +222,11 @@ SELECT path, string_agg(key, ' ' ORDER BY seq DESC) AS text FROM keyed WHERE key
 DATA_LINES_SQL = """SELECT path, seq, line FROM (
   SELECT * FROM place_lines UNION ALL SELECT * FROM roster_lines)
 QUALIFY seq > min(seq) OVER (PARTITION BY path)"""
+
+HEADER_MISMATCHES_SQL = f"""WITH heads AS (
+  SELECT 'place' AS kind, path, arg_min(line, seq) AS header FROM place_lines GROUP BY path
+  UNION ALL
+  SELECT 'roster' AS kind, path, arg_min(line, seq) AS header FROM roster_lines GROUP BY path)
+SELECT path, header FROM heads
+WHERE list_transform(string_split(regexp_replace(header, '\\r$', ''), ','), lambda x: {SQL.clean('x')})
+   <> CASE kind WHEN 'place' THEN {TY.GAZETTEER_HEADER!r} ELSE {TY.ROSTER_HEADER!r} END"""

@@ -21,6 +21,7 @@ CASES = {
     "split_fields": (gazetteer.split_fields, gazetteer.SPLIT_FIELDS_SQL),
     "concat_reversed": (gazetteer.concat_reversed, gazetteer.KEYS_LAST_LINE_FIRST_SQL),
     "drop_header": (gazetteer.drop_header, gazetteer.DATA_LINES_SQL),
+    "header_check": (gazetteer.header_check, gazetteer.HEADER_MISMATCHES_SQL),
     "key_means": (rosters.key_means, rosters.GRADE_MEAN_ONLY_SQL),
     "mean_by": (rosters.mean_by, rosters.GRADE_MEANS_SQL),
     "key_means_by_file": (rosters.key_means_by_file, rosters.GRADE_MEANS_BY_FILE_SQL),
@@ -54,7 +55,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_dir, name, scale):
     folder = os.path.join(data_dir, scale)
