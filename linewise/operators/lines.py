@@ -76,20 +76,25 @@ def with_line_positions(
 
     ``byte_offset`` is the sum, over the earlier lines of the file, of their
     UTF-8 byte length (a final CR included) plus one for the LF. ``size`` may
-    replace that per-line byte count.
+    replace that per-line byte count. Lines without ``path`` or ``seq`` have
+    no position and are left out.
 
     The running sums are hierarchical: lines are grouped in chunks of ``seq``
     (``seq >> 16``), each chunk's local sums come from a window bounded to
     65,536 rows, and the chunk totals are summed again one level up, four
-    levels in all. Only the chunk tables, which are far smaller than the
-    lines, go through the upper levels; the lines are shuffled once, by
-    ``(path, chunk)``, and joined back on the same key.
+    levels in all. The lines are shuffled once, by ``(path, chunk)``, for
+    the window. The chunk totals come from a second, column-pruned scan with
+    map-side aggregation, so their shuffle carries one row per chunk and
+    task; each upper level's window and totals share one exchange of the
+    (much smaller) level table.
     """
     nbytes = (size if size is not None else byte_length(F.col("line")) + 1).cast("bigint")
     names = [f"_c{lvl}" for lvl in range(LEVELS)]
 
-    base = lines.withColumn("_nb", nbytes).withColumn(
-        names[0], F.shiftright(F.col(seq), CHUNK_BITS)
+    base = (
+        lines.where(F.col(path).isNotNull() & F.col(seq).isNotNull())
+        .withColumn("_nb", nbytes)
+        .withColumn(names[0], F.shiftright(F.col(seq), CHUNK_BITS))
     )
     w0 = Window.partitionBy(path, names[0]).orderBy(seq)
     before = w0.rowsBetween(Window.unboundedPreceding, -1)
@@ -105,9 +110,11 @@ def with_line_positions(
     starts: list[DataFrame] = []
     for lvl in range(1, LEVELS):
         up = names[lvl]
-        level = totals.withColumn(up, F.shiftright(F.col(names[lvl - 1]), CHUNK_BITS))
         # The top level runs over the whole file: its chunks number at most 2**16.
         partition = [path, up] if lvl < LEVELS - 1 else [path]
+        level = totals.withColumn(up, F.shiftright(F.col(names[lvl - 1]), CHUNK_BITS)).repartition(
+            *partition
+        )
         w = Window.partitionBy(*partition).orderBy(names[lvl - 1]).rowsBetween(
             Window.unboundedPreceding, -1
         )
