@@ -40,6 +40,59 @@ def with_ordinal(df: DataFrame, *order: Column, out: str = "ordinal") -> DataFra
     )
 
 
+def with_running_total(
+    df: DataFrame, weight: str, *order: Column, out: str = "start"
+) -> DataFrame:
+    """Add the sum of ``weight`` over all rows before each row in a global order.
+
+    Like :func:`with_ordinal`, the rows are range-sorted, numbered and
+    checkpointed; each partition's rows get a running sum inside the
+    partition (a window per partition, which holds one task's rows), and
+    partition totals are summed over partitions, a table of one row per
+    partition that is broadcast.
+    """
+    numbered = checkpointed(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("_part", F.shiftright(F.col("_id"), _ROW_BITS))
+    inside = Window.partitionBy("_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    totals = numbered.groupBy("_part").agg(F.sum(weight).alias("_w"))
+    starts = totals.select(
+        "_part",
+        F.coalesce(
+            F.sum("_w").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_part_start"),
+    )
+    return (
+        numbered.withColumn("_in", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+        .join(F.broadcast(starts), "_part")
+        .withColumn(out, (F.col("_part_start") + F.col("_in")).cast("bigint"))
+        .drop("_id", "_part", "_part_start", "_in")
+    )
+
+
+def ordinal_by_file(
+    positioned: DataFrame, *file_order: Column, lines_descending: bool = False
+) -> DataFrame:
+    """Rank every line globally: files in ``file_order``, then lines by number
+    (last line first with ``lines_descending``). Adds ``ordinal``.
+
+    Only the per-file table (one row per file) is sorted; a line's ordinal is
+    its file's start plus its place in the file, so the lines themselves are
+    never sorted or shuffled for the ranking.
+    """
+    from linewise.operators.lines import broadcast_if_small
+
+    files = positioned.groupBy("path").agg(F.count(F.lit(1)).alias("_lines"))
+    starts = with_running_total(files, "_lines", *file_order, out="_start")
+    starts = broadcast_if_small(starts, "path")
+    place = (
+        F.col("_lines") - 1 - F.col("line_no") if lines_descending else F.col("line_no")
+    )
+    return positioned.join(starts, "path").withColumn(
+        "ordinal", (F.col("_start") + place).cast("bigint")
+    ).drop("_lines", "_start")
+
+
 def secondary_sort_key(file: str, position: str) -> list[Column]:
     """Group ascending, then position descending (later lines first)."""
     return [F.col(file).asc(), F.col(position).desc()]

@@ -17,7 +17,7 @@ from linewise.operators import delimited as DL
 from linewise.operators import tokens as TK
 from linewise.operators import typed as TY
 from linewise.operators.lines import with_line_positions
-from linewise.operators.ordering import with_ordinal
+from linewise.operators.ordering import ordinal_by_file
 from linewise.plans.gazetteer import place_lines, read_key_value_output
 from linewise.plans.texts import locator_text, text_lines, write_reversed_lines
 from linewise.session import checkpointed, fresh_dir
@@ -88,7 +88,7 @@ def numbered_output(spark: SparkSession, folder: str) -> DataFrame:
     order; ``ordinal`` is the global position in that reading.
     """
     positioned = TXT.read_positioned_lines(spark, folder)
-    ranked = with_ordinal(positioned, F.col("path").asc(), F.col("byte_offset").asc())
+    ranked = ordinal_by_file(positioned, F.col("path").asc())
     return ranked.select("path", "ordinal", F.col("line").alias("text"))
 
 

@@ -11,7 +11,7 @@ from linewise.functions.fields import base_name, strip_final_cr
 from linewise.operators import tokens as TK
 from linewise.operators.aggregate import ordered_join
 from linewise.operators.lines import with_line_positions
-from linewise.operators.ordering import with_ordinal
+from linewise.operators.ordering import ordinal_by_file
 from linewise.session import checkpointed, fresh_dir, table
 from linewise.sources import sinks
 
@@ -50,10 +50,10 @@ def make_locator(spark: SparkSession, folder: str) -> DataFrame:
 def secondary_sort(spark: SparkSession, folder: str) -> DataFrame:
     """All lines ranked by base name, path, then byte offset descending."""
     positioned = with_line_positions(text_lines(spark, folder)).select(
-        base_name("path").alias("_file"), "path", "byte_offset"
+        "path", "line_no", "byte_offset"
     )
-    ranked = with_ordinal(
-        positioned, F.col("_file").asc(), F.col("path").asc(), F.col("byte_offset").desc()
+    ranked = ordinal_by_file(
+        positioned, base_name("path").asc(), F.col("path").asc(), lines_descending=True
     )
     return ranked.select("ordinal", "path", "byte_offset")
 

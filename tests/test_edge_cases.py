@@ -221,3 +221,19 @@ def test_parse_delimited_with_any_schema(spark):
     assert reasons == [None, "not_integer", "field_count", "not_number"]
     row = TY.typed_rows(parsed, schema).first()
     assert (row.name, row.qty, row.price) == ("a, b", 3, 1.5)
+
+
+def test_global_ranks_and_running_totals(spark):
+    from linewise.operators.ordering import with_ordinal, with_running_total
+
+    rows = [(f"k{i % 7}", i, (i * 37) % 11) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, i int, w int").repartition(5)
+    ranked = sorted((r.ordinal, r.k, r.i) for r in with_ordinal(df, F.col("k"), F.col("i").desc()).collect())
+    assert [o for o, _, _ in ranked] == list(range(200))
+    assert [(k, i) for _, k, i in ranked] == sorted(((k, i) for k, i, _ in rows), key=lambda t: (t[0], -t[1]))
+    totals = {r.i: r.start for r in with_running_total(df, "w", F.col("i")).collect()}
+    running, want = 0, {}
+    for k, i, w in sorted(rows, key=lambda t: t[1]):
+        want[i] = running
+        running += w
+    assert totals == want
