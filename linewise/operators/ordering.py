@@ -91,8 +91,3 @@ def ordinal_by_file(
     return positioned.join(starts, "path").withColumn(
         "ordinal", (F.col("_start") + place).cast("bigint")
     ).drop("_lines", "_start")
-
-
-def secondary_sort_key(file: str, position: str) -> list[Column]:
-    """Group ascending, then position descending (later lines first)."""
-    return [F.col(file).asc(), F.col(position).desc()]

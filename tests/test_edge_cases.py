@@ -237,3 +237,11 @@ def test_global_ranks_and_running_totals(spark):
         want[i] = running
         running += w
     assert totals == want
+
+
+def test_count_by_and_merge_counts_agree(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 3)], "k string, part int")
+    direct = {r.k: r.n for r in AG.count_by(df, "k").collect()}
+    partial = AG.count_by(df, ["k", "part"])
+    merged = {r.k: r.n for r in AG.merge_counts(partial, "k").collect()}
+    assert direct == merged == {"a": 2, "b": 1, None: 1}

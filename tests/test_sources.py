@@ -113,3 +113,21 @@ def test_reversed_buckets_keep_paths_whole_and_ordered(spark, scratch):
                 files_of_path.setdefault(reversed_text.split(" ")[1], set()).add(part)
         assert keys == sorted(keys)
         assert all(len(parts_) == 1 for parts_ in files_of_path.values())
+
+
+def test_read_delimited_with_a_schema(spark, scratch):
+    from pyspark.sql import types as T
+
+    # Made-up price list for the test.
+    folder = os.path.join(scratch, "prices")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "p.csv"), "w", encoding="utf-8") as out:
+        out.write('name, qty, price\n"tea, green", 3, 1.5\nmilk, x, 2\nbread, , 2\njam, 1, \n')
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("qty", T.IntegerType()),
+                           T.StructField("price", T.DoubleType())])
+    quarantine = os.path.join(scratch, "q")
+    rows = FJ.read_delimited(spark, folder, schema, quarantine, empty_numbers_are_null=True)
+    assert sorted(tuple(r) for r in rows.collect()) == [("bread", None, 2.0), ("tea, green", 3, 1.5)]
+    bad = sorted((r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect())
+    # A trailing empty field is dropped, so the last line has two fields.
+    assert bad == [(2, "not_integer"), (4, "field_count")]
