@@ -61,6 +61,21 @@ def initial_bucket(name: Column | str, pivot: str = "M", buckets: int = 2) -> Co
     return (side % F.lit(buckets)).cast("int")
 
 
+def locator(file: Column | str, offset: Column | str) -> Column:
+    """The ``file/byte_offset`` key of a line in written output."""
+    return F.concat_ws("/", _col(file), _col(offset).cast("string"))
+
+
+def locator_file(loc: Column | str) -> Column:
+    """The file part of a locator: everything before its last slash."""
+    return F.regexp_extract(_col(loc), r"(?s)\A(.*)/[^/]*\z", 1)
+
+
+def locator_offset(loc: Column | str) -> Column:
+    """The numeric offset of a locator: the digits after its last slash."""
+    return F.regexp_extract(_col(loc), r"/(\d+)\z", 1).cast("bigint")
+
+
 def java_float_text(c: Column | str) -> Column:
     """Render a number as a 32-bit float the way the JVM prints one.
 

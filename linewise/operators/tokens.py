@@ -185,7 +185,7 @@ def raw_reverse_lines(lines: DataFrame) -> DataFrame:
     value = F.concat(F.array_join(F.reverse(TX.raw_words(body)), " "), F.lit("\n"))
     return positioned.select(
         "path",
-        F.concat_ws("/", base_name("path"), F.col("byte_offset").cast("string")).alias("locator"),
+        TX.locator(base_name("path"), "byte_offset").alias("locator"),
         value.alias("value"),
         base_name("path").alias("_file"),
         "byte_offset",

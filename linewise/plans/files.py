@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.fields import base_name, strip_final_cr
-from linewise.functions.text import initial_bucket
+from linewise.functions.text import initial_bucket, locator_file, locator_offset
 from linewise.plans import sql as SQL
 from linewise.operators import delimited as DL
 from linewise.operators import tokens as TK
@@ -152,8 +152,8 @@ def parse_reversed_output(spark: SparkSession, output_dir: str) -> DataFrame:
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(output_dir)
     locator = F.substring_index("value", "\t", 1)
     return raw.select(
-        F.regexp_extract(locator, r"(?s)\A(.*)/[^/]*\z", 1).alias("file"),
-        F.regexp_extract(locator, r"/(\d+)\z", 1).cast("bigint").alias("byte_offset"),
+        locator_file(locator).alias("file"),
+        locator_offset(locator).alias("byte_offset"),
         F.regexp_extract("value", r"(?s)\A[^\t]*\t(.*)\z", 1).alias("reversed"),
     )
 

@@ -43,7 +43,7 @@ def make_locator(spark: SparkSession, folder: str) -> DataFrame:
     return positioned.select(
         "path",
         "seq",
-        F.concat_ws("/", base_name("path"), F.col("byte_offset").cast("string")).alias("locator"),
+        TX.locator(base_name("path"), "byte_offset").alias("locator"),
     )
 
 
