@@ -32,6 +32,17 @@ def first_line_ids(lines: DataFrame, path: str = "path", seq: str = "seq") -> Da
     return lines.groupBy(path).agg(F.min(seq).alias(seq))
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def size_in_bytes(text: str) -> int:
+    """A Spark size setting (``10485760b``, ``64m``, ``1g``, ``-1``) in bytes."""
+    value = text.strip().lower()
+    digits = value.rstrip("bkmgt")
+    return int(float(digits) * _UNITS[value[len(digits):]])
+
+
 def broadcast_if_small(small: DataFrame, text_column: str, limit_bytes: int | None = None) -> DataFrame:
     """Mark ``small`` for broadcast when its measured size fits the bound.
 
@@ -43,7 +54,7 @@ def broadcast_if_small(small: DataFrame, text_column: str, limit_bytes: int | No
     spark = small.sparkSession
     if limit_bytes is None:
         configured = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-        limit_bytes = int(str(configured).lower().rstrip("b")) if configured else -1
+        limit_bytes = size_in_bytes(configured) if configured else -1
     if limit_bytes <= 0:
         return small
     rows, text_bytes = small.agg(

@@ -245,3 +245,20 @@ def test_count_by_and_merge_counts_agree(spark):
     partial = AG.count_by(df, ["k", "part"])
     merged = {r.k: r.n for r in AG.merge_counts(partial, "k").collect()}
     assert direct == merged == {"a": 2, "b": 1, None: 1}
+
+
+@pytest.mark.parametrize("text, value", [("10485760b", 10485760), ("64m", 64 << 20), ("1g", 1 << 30), ("-1", -1), ("2048", 2048)])
+def test_size_settings(text, value):
+    from linewise.operators.lines import size_in_bytes
+
+    assert size_in_bytes(text) == value
+
+
+def test_first_lines_without_broadcast(spark):
+    lines = lines_frame(spark, {"a.csv": ["h", "x"], "b.csv": ["h", "y", "z"]})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = sorted(r.line for r in drop_first_lines(lines).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert kept == ["x", "y", "z"]
