@@ -262,3 +262,15 @@ def test_first_lines_without_broadcast(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert kept == ["x", "y", "z"]
+
+
+def test_upsert_is_idempotent_and_keeps_other_keys(spark, scratch):
+    from linewise.plans.runs import upsert_keyed
+
+    target = f"{scratch}/totals"
+    first = spark.createDataFrame([("TX", 5), ("CA", 2)], "key string, n bigint")
+    upsert_keyed(spark, target, first, "key")
+    batch = spark.createDataFrame([("TX", 9), ("ny", 1)], "key string, n bigint")
+    once = sorted(tuple(r) for r in upsert_keyed(spark, target, batch, "key").collect())
+    twice = sorted(tuple(r) for r in upsert_keyed(spark, target, batch, "key").collect())
+    assert once == twice == [("CA", 2), ("TX", 9), ("ny", 1)]
