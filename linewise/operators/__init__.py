@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators that the jobs are made of."""

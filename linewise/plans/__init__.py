@@ -1,0 +1 @@
+"""One job per query, each taking the session and the folder of tables."""

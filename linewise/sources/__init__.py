@@ -1,0 +1 @@
+"""Readers of text files and writers of text output."""
