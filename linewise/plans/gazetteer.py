@@ -60,6 +60,17 @@ def key_frequencies_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return DL.key_counts(place_lines(spark, folder), per_file=True)
 
 
+def key_frequencies_by_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines per folder (the path up to its last slash) and state code.
+
+    Per-file counts are summed per folder, so regions kept in separate
+    folders can be compared without per-file detail.
+    """
+    per_file = DL.key_counts(place_lines(spark, folder), per_file=True)
+    parent = F.regexp_extract("path", r"(?s)\A(.*)/[^/]*\z", 1)
+    return per_file.groupBy(parent.alias("folder"), "key").agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def frequent_keys_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """File and state-code pairs with more than five data lines in that file."""
     counts = DL.key_counts(place_lines(spark, folder), per_file=True)
@@ -230,3 +241,7 @@ HEADER_MISMATCHES_SQL = f"""WITH heads AS (
 SELECT path, header FROM heads
 WHERE list_transform(string_split(regexp_replace(header, '\\r$', ''), ','), lambda x: {SQL.clean('x')})
    <> CASE kind WHEN 'place' THEN {TY.GAZETTEER_HEADER!r} ELSE {TY.ROSTER_HEADER!r} END"""
+
+KEY_COUNTS_BY_FOLDER_SQL = f"""WITH {SQL.keyed('place_lines')}
+SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, key, count(*)::BIGINT AS n
+FROM keyed WHERE key <> '' GROUP BY 1, 2"""

@@ -15,6 +15,7 @@ CASES = {
     "frequent_key_count": (gazetteer.count_frequent_keys, gazetteer.FREQUENT_KEY_COUNT_SQL),
     "key_counts_by_file": (gazetteer.key_frequencies_by_file, gazetteer.KEY_COUNTS_BY_FILE_SQL),
     "frequent_keys_by_file": (gazetteer.frequent_keys_by_file, gazetteer.FREQUENT_KEYS_BY_FILE_SQL),
+    "key_counts_by_folder": (gazetteer.key_frequencies_by_folder, gazetteer.KEY_COUNTS_BY_FOLDER_SQL),
     "first_per_key": (gazetteer.first_per_key, gazetteer.FIRST_CITY_PER_KEY_SQL),
     "keys_per_file": (gazetteer.keys_per_file, gazetteer.KEYS_PER_FILE_SQL),
     "field_from_end": (gazetteer.field_from_end, gazetteer.FIELDS_FROM_END_SQL),
