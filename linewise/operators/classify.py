@@ -2,8 +2,10 @@
 
 A random forest learns the grade from the four test scores and the Final
 score. Missing scores are imputed with the column median learned on the
-training rows. Rows are split into training and held-out sets by a hash of
-their identity, so the split is stable across runs and task layouts.
+training rows. Predictions are out of fold: rows are dealt into ``k`` folds (two
+by default) by a hash of their identity, stable across runs and task layouts; each fold
+is predicted by a model trained on the other folds, so every row is used for
+training and every prediction comes from a model that did not see the row.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 FEATURES = ["test1", "test2", "test3", "test4", "final"]
 
 
-def holdout_flag(*identity: str, percent: int = 20) -> F.Column:
-    """True for the held-out share of rows, chosen by a hash of their identity."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in identity]), F.lit(100)) < F.lit(percent)
+def fold_of(*identity: str, folds: int = 2) -> F.Column:
+    """The fold of a row, from a hash of its identity columns."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in identity]), F.lit(folds)).cast("int")
 
 
 def train_grade_model(train: DataFrame, label: str = "label", seed: int = 7):
@@ -43,25 +45,31 @@ def train_grade_model(train: DataFrame, label: str = "label", seed: int = 7):
     return model, decode
 
 
-def predict_grades(rows: DataFrame, identity: list[str]) -> DataFrame:
-    """Train on most rows and predict every row's grade.
+def predict_grades(rows: DataFrame, identity: list[str], folds: int = 2) -> DataFrame:
+    """Predict every row's grade out of fold.
 
-    Returns ``*identity, grade, predicted, held_out``: held-out rows were not
-    seen in training, so their accuracy estimates the model's.
+    Returns ``*identity, grade, predicted, fold``. The label is the grade
+    upper-cased, so ``b+`` and ``B+`` are one class.
     """
     labeled = rows.withColumn("label", F.upper(F.col("grade"))).withColumn(
-        "held_out", holdout_flag(*identity)
+        "fold", fold_of(*identity, folds=folds)
     )
     for c in FEATURES:
         labeled = labeled.withColumn(c, F.col(c).cast("double"))
-    model, decode = train_grade_model(labeled.where(~F.col("held_out")))
-    scored = decode.transform(model.transform(labeled))
-    return scored.select(*identity, "grade", "predicted", "held_out")
+    parts = []
+    for f in range(folds):
+        model, decode = train_grade_model(labeled.where(F.col("fold") != f))
+        scored = decode.transform(model.transform(labeled.where(F.col("fold") == f)))
+        parts.append(scored.select(*identity, "grade", "predicted", "fold"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
-    """Held-out and training accuracy of :func:`predict_grades` output."""
+    """Out-of-fold accuracy of :func:`predict_grades` output, per fold."""
     hit = (F.upper(F.col("grade")) == F.col("predicted")).cast("double")
-    return predictions.groupBy("held_out").agg(
+    return predictions.groupBy("fold").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(hit).alias("accuracy")
     )

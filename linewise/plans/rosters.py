@@ -95,8 +95,8 @@ def roster_rows(spark: SparkSession, folder: str) -> DataFrame:
 def grade_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every typed roster line's letter grade from its scores.
 
-    ``path, seq, grade, predicted, held_out``; the model is trained on the
-    rows not held out.
+    ``path, seq, grade, predicted, fold``: each prediction comes from a model
+    trained on the other folds (out-of-fold), so its accuracy is honest.
     """
     parsed = TY.parse_roster(drop_first_lines(roster_lines(spark, folder)))
     rows = parsed.where(F.col("reason").isNull())
@@ -104,14 +104,14 @@ def grade_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grade_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy of the grade classifier per grade, on held-out and training rows.
+    """Out-of-fold accuracy of the grade classifier per letter grade.
 
-    ``grade, held_out, rows, accuracy``: comparing held-out with training
-    accuracy shows how well the model generalises, grade by grade.
+    ``grade, rows, accuracy``: every roster line is predicted by a model that
+    did not see it, so the accuracy shows how well the model generalises.
     """
     predictions = grade_classifier(spark, folder)
     hit = (F.upper(F.col("grade")) == F.col("predicted")).cast("double")
-    return predictions.groupBy(F.upper("grade").alias("grade"), "held_out").agg(
+    return predictions.groupBy(F.upper("grade").alias("grade")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(hit).alias("accuracy")
     )
 

@@ -80,7 +80,8 @@ def test_approximations_within_bounds(spark, data_dir):
 def test_grade_model_beats_majority_class(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     predictions = rosters.grade_classifier(spark, folder).cache()
-    held = predictions.where("held_out")
-    hits = held.where(F.upper("grade") == F.col("predicted")).count()
-    majority = held.groupBy(F.upper("grade")).count().agg(F.max("count")).first()[0]
+    rows = rosters.roster_rows(spark, folder).count()
+    assert predictions.count() == rows
+    hits = predictions.where(F.upper("grade") == F.col("predicted")).count()
+    majority = predictions.groupBy(F.upper("grade")).count().agg(F.max("count")).first()[0]
     assert hits > 2 * majority
