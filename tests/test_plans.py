@@ -15,12 +15,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# Every table job except the classifier (Spark ML) and the two top-k
+# reports, whose only global window ranks the k rows left after a per-task
+# top-k.
+SKIP = {"grade_classifier", "grade_model_accuracy", "approx_top_keys", "approx_top_words"}
 JOBS = [
-    gazetteer.count_frequent_keys, gazetteer.key_frequencies_by_file, gazetteer.first_per_key,
-    gazetteer.keys_per_file, gazetteer.concat_reversed, gazetteer.quarantine_gazetteer,
-    rosters.mean_by, rosters.key_means_by_file, rosters.test_means_by_grade,
-    runs.merge_counts, runs.merge_means, texts.reverse_lines, texts.token_offsets,
-    texts.top_words_per_file, texts.reverse_document, texts.make_locator, texts.file_stats,
+    getattr(module, name)
+    for module in (gazetteer, rosters, runs, texts)
+    for name in sorted(dir(module))
+    if not name.startswith("_")
+    and name not in SKIP
+    and callable(getattr(module, name))
+    and getattr(getattr(module, name), "__module__", "") == module.__name__
+    and list(getattr(getattr(module, name), "__code__").co_varnames[:2]) == ["spark", "folder"]
 ]
 
 
