@@ -44,12 +44,17 @@ def keyed_lines(lines: DataFrame, measure: bool = False, raw: bool = False) -> D
     return out
 
 
-def _file_groups(keyed: DataFrame, measure: bool) -> DataFrame:
-    """Per ``(path, key)``: data-line count and measure sums, first line removed."""
+def _file_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFrame:
+    """Per ``(path, key)``: data-line count and measure sums, first line removed.
+
+    With ``raw``, empty keys are kept and a data line without any field (only
+    commas) fails the job, as splitting it and taking its last field would.
+    """
     # Whether the group's key is usable, as an aggregate: a filter on it stays
     # above the aggregation instead of being pushed into the scan, where the
     # key expression would be evaluated again for every line.
-    usable = F.coalesce(F.length("key") > 0, F.lit(False)).cast("int")
+    present = F.col("key").isNotNull()
+    usable = (present if raw else F.coalesce(F.length("key") > 0, F.lit(False))).cast("int")
     aggs: list[Column] = [
         F.count(F.lit(1)).alias("_n"),
         F.min("seq").alias("_first"),
@@ -81,16 +86,29 @@ def _file_groups(keyed: DataFrame, measure: bool) -> DataFrame:
             (F.col("_mdec") - has_exact.cast("long")).alias("_mdec"),
             (F.col("_sdbl") - F.when(has_value, row["value"]).otherwise(F.lit(0.0))).alias("_sdbl"),
         ]
-    return g.select(*cols).where(F.col("_ok") == 1).drop("_ok")
+    out = g.select(*cols)
+    if raw:
+        # Lines without a field form the null-key group; any left after the
+        # header is removed is a data line that cannot be split.
+        failing = F.col("key").isNull() & (F.col("n") > 0)
+        out = out.withColumn(
+            "_ok",
+            F.when(failing, F.raise_error(F.lit("a data line has no comma field"))).otherwise(
+                F.col("_ok")
+            ),
+        )
+    return out.where(F.col("_ok") == 1).drop("_ok")
 
 
 def key_counts(lines: DataFrame, per_file: bool = False, raw: bool = False) -> DataFrame:
     """Data lines per key (``key, n``), or per file and key (``path, key, n``).
 
     Lines with an empty key are skipped; keys compare as exact bytes. With
-    ``raw``, keys are not trimmed or unquoted (see :func:`keyed_lines`).
+    ``raw``, keys are not trimmed or unquoted (see :func:`keyed_lines`), an
+    empty line counts under the empty key, and a data line of only commas
+    fails the job.
     """
-    g = _file_groups(keyed_lines(lines, raw=raw), measure=False).where(F.col("n") > 0)
+    g = _file_groups(keyed_lines(lines, raw=raw), measure=False, raw=raw).where(F.col("n") > 0)
     if per_file:
         return g.select("path", "key", F.col("n").cast("bigint").alias("n"))
     return g.groupBy("key").agg(F.sum("n").cast("bigint").alias("n"))

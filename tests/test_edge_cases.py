@@ -206,8 +206,16 @@ def test_existing_output_folder_fails(spark, scratch):
 
 
 def test_raw_keys_keep_their_bytes(spark):
-    lines = lines_frame(spark, {"a.csv": ["h", "x, K", "y,K", 'z,"K"']})
-    assert _counts(DL.key_counts(lines, raw=True)) == {" K": 1, "K": 1, '"K"': 1}
+    lines = lines_frame(spark, {"a.csv": ["h", "x, K", "y,K", 'z,"K"', ""]})
+    assert _counts(DL.key_counts(lines, raw=True)) == {" K": 1, "K": 1, '"K"': 1, "": 1}
+
+
+def test_raw_keys_fail_on_a_comma_only_data_line(spark):
+    ok = lines_frame(spark, {"a.csv": [",,", "x,K"]})
+    assert _counts(DL.key_counts(ok, raw=True)) == {"K": 1}
+    bad = lines_frame(spark, {"a.csv": ["h", ",,", "x,K"]})
+    with pytest.raises(Exception, match="no comma field"):
+        DL.key_counts(bad, raw=True).collect()
 
 
 def test_parse_delimited_with_any_schema(spark):
