@@ -67,6 +67,7 @@ def _file_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFram
             F.count("exact").alias("_mdec"),
             F.sum("value").alias("_sdbl"),
             F.min(F.struct("seq", "value", "exact")).alias("_row"),
+            F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("_bad"),
         ]
     groups = keyed.groupBy("path", "key").agg(*aggs)
     # Each file's first line, from a scan of (path, seq) alone.
@@ -85,6 +86,7 @@ def _file_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFram
             (F.col("_sdec") - F.when(has_exact, row["exact"]).otherwise(F.lit(0))).alias("_sdec"),
             (F.col("_mdec") - has_exact.cast("long")).alias("_mdec"),
             (F.col("_sdbl") - F.when(has_value, row["value"]).otherwise(F.lit(0.0))).alias("_sdbl"),
+            (F.col("_bad") - (head & row["value"].isNull()).cast("long")).alias("_bad"),
         ]
     out = g.select(*cols)
     if raw:
@@ -114,13 +116,23 @@ def key_counts(lines: DataFrame, per_file: bool = False, raw: bool = False) -> D
     return g.groupBy("key").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def key_measure_sums(lines: DataFrame, per_file: bool = False) -> DataFrame:
+def key_measure_sums(lines: DataFrame, per_file: bool = False, on_error: str = "skip") -> DataFrame:
     """Mergeable measure sums per key: ``[path,] key, _m, _sdec, _mdec, _sdbl``.
 
     ``_m`` counts measures, ``_sdec`` sums them exactly (over ``_mdec`` of
-    them), ``_sdbl`` sums them as doubles; see :func:`exact_mean`.
+    them), ``_sdbl`` sums them as doubles; see :func:`exact_mean`. Data lines
+    whose measure is missing or not a number are skipped, or with
+    ``on_error="raise"`` fail the job.
     """
+    if on_error not in ("skip", "raise"):
+        raise ValueError("on_error must be 'skip' or 'raise'")
     g = _file_groups(keyed_lines(lines, measure=True), measure=True)
+    if on_error == "raise":
+        failing = F.col("_bad") > 0
+        g = g.withColumn(
+            "_bad", F.when(failing, F.raise_error(F.lit("a data line has no numeric measure")))
+        )
+    g = g.drop("_bad")
     if per_file:
         return g.drop("n")
     return g.groupBy("key").agg(
@@ -137,13 +149,14 @@ def measure_total(sums: DataFrame) -> Column:
     return F.when(exact_ok, F.col("_sdec").cast("double")).otherwise(F.col("_sdbl"))
 
 
-def key_mean_stats(lines: DataFrame, per_file: bool = False) -> DataFrame:
+def key_mean_stats(lines: DataFrame, per_file: bool = False, on_error: str = "skip") -> DataFrame:
     """Mean and count of the measure (the field before the key) per key.
 
-    Lines whose measure is not a decimal number are left out; keys without
-    any measure give no row. Columns ``[path,] key, mean, n``.
+    Lines whose measure is not a decimal number are left out (or fail the job
+    with ``on_error="raise"``); keys without any measure give no row.
+    Columns ``[path,] key, mean, n``.
     """
-    g = key_measure_sums(lines, per_file)
+    g = key_measure_sums(lines, per_file, on_error)
     group = ["path", "key"] if per_file else ["key"]
     return g.where(F.col("_m") > 0).select(
         *group,

@@ -282,3 +282,11 @@ def test_upsert_is_idempotent_and_keeps_other_keys(spark, scratch):
     once = sorted(tuple(r) for r in upsert_keyed(spark, target, batch, "key").collect())
     twice = sorted(tuple(r) for r in upsert_keyed(spark, target, batch, "key").collect())
     assert once == twice == [("CA", 2), ("TX", 9), ("ny", 1)]
+
+
+def test_means_can_fail_on_bad_measures(spark):
+    good = lines_frame(spark, {"a.csv": ["Final,Grade", "x,10,A", "x,20,A"]})
+    assert [(r.key, r.mean) for r in DL.key_mean_stats(good, on_error="raise").collect()] == [("A", 15.0)]
+    bad = lines_frame(spark, {"a.csv": ["Final,Grade", "x,10,A", "x,n/a,A"]})
+    with pytest.raises(Exception, match="no numeric measure"):
+        DL.key_mean_stats(bad, on_error="raise").collect()
