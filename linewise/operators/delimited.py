@@ -128,9 +128,14 @@ def key_measure_sums(lines: DataFrame, per_file: bool = False, on_error: str = "
         raise ValueError("on_error must be 'skip' or 'raise'")
     g = _file_groups(keyed_lines(lines, measure=True), measure=True)
     if on_error == "raise":
+        # Folded into the measure count, which every result uses, so the
+        # check cannot be pruned away.
         failing = F.col("_bad") > 0
         g = g.withColumn(
-            "_bad", F.when(failing, F.raise_error(F.lit("a data line has no numeric measure")))
+            "_m",
+            F.when(failing, F.raise_error(F.lit("a data line has no numeric measure"))).otherwise(
+                F.col("_m")
+            ),
         )
     g = g.drop("_bad")
     if per_file:
