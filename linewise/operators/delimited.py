@@ -148,8 +148,8 @@ def key_measure_sums(lines: DataFrame, per_file: bool = False, on_error: str = "
     )
 
 
-def measure_total(sums: DataFrame) -> Column:
-    """The exact sum of the measures as a double, from :func:`key_measure_sums`."""
+def measure_total() -> Column:
+    """The exact sum of the measures as a double, over :func:`key_measure_sums` columns."""
     exact_ok = F.col("_sdec").isNotNull() & (F.col("_mdec") == F.col("_m"))
     return F.when(exact_ok, F.col("_sdec").cast("double")).otherwise(F.col("_sdbl"))
 

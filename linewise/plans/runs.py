@@ -84,7 +84,7 @@ def score_totals(spark: SparkSession, folder: str) -> DataFrame:
     runs = latest.select("grade", (F.col("mean") * F.col("n")).alias("_s"), F.col("n").alias("_n"))
     sums = DL.key_measure_sums(roster_lines(spark, folder))
     batch = sums.select(
-        F.col("key").alias("grade"), DL.measure_total(sums).alias("_s"), F.col("_m").alias("_n")
+        F.col("key").alias("grade"), DL.measure_total().alias("_s"), F.col("_m").alias("_n")
     )
     g = runs.unionByName(batch).groupBy("grade").agg(
         F.sum("_s").alias("_s"), F.sum("_n").alias("_n")

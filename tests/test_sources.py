@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from linewise.plans import files as FJ
 from linewise.sources import text as TXT
