@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -81,3 +82,34 @@ def test_every_line_of_the_tables(spark, data_dir, scale, table):
     got = sorted((r[0], tuple(r[1])) for r in df.select("line", TY.csv_fields("line")).collect())
     want = sorted((x, tuple(scan_fields(x))) for x in lines)
     assert got == want
+
+
+def _is_int(text: str) -> bool:
+    return re.fullmatch(r"[+-]?[0-9]+", text) is not None and -(2**31) <= int(text) < 2**31
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_gazetteer_quarantine_and_rows(spark, data_dir, scale):
+    from linewise.plans import gazetteer
+
+    rows = pq.read_table(os.path.join(data_dir, scale, "place_lines.parquet")).to_pylist()
+    first: dict[str, int] = {}
+    for r in rows:
+        first[r["path"]] = min(first.get(r["path"], r["seq"]), r["seq"])
+    expected_bad, expected_rows = [], 0
+    for r in rows:
+        if r["seq"] == first[r["path"]]:
+            continue
+        fields = scan_fields(r["line"])
+        if not fields:
+            continue
+        if len(fields) != 10:
+            expected_bad.append((r["path"], r["seq"], r["line"], "field_count"))
+        elif not all(_is_int(fields[i]) for i in (0, 1, 2, 4, 5, 6)):
+            expected_bad.append((r["path"], r["seq"], r["line"], "not_integer"))
+        else:
+            expected_rows += 1
+    folder = os.path.join(data_dir, scale)
+    got = sorted(tuple(r) for r in gazetteer.quarantine_gazetteer(spark, folder).collect())
+    assert got == sorted(expected_bad)
+    assert TY.gazetteer_table(gazetteer.place_lines(spark, folder)).count() == expected_rows
