@@ -113,3 +113,36 @@ def test_gazetteer_quarantine_and_rows(spark, data_dir, scale):
     got = sorted(tuple(r) for r in gazetteer.quarantine_gazetteer(spark, folder).collect())
     assert got == sorted(expected_bad)
     assert TY.gazetteer_table(gazetteer.place_lines(spark, folder)).count() == expected_rows
+
+
+NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_roster_means_by_grade(spark, data_dir, scale):
+    from decimal import Decimal
+
+    from linewise.plans import rosters
+
+    rows = pq.read_table(os.path.join(data_dir, scale, "roster_lines.parquet")).to_pylist()
+    first: dict[str, int] = {}
+    for r in rows:
+        first[r["path"]] = min(first.get(r["path"], r["seq"]), r["seq"])
+    groups: dict[str, list] = {}
+    for r in rows:
+        if r["seq"] == first[r["path"]]:
+            continue
+        f = scan_fields(r["line"])
+        if len(f) != 9 or not all(x == "" or NUMBER.fullmatch(x) for x in f[3:8]):
+            continue
+        groups.setdefault(f[8], []).append([Decimal(x) if x else None for x in f[3:8]])
+    got = {r.grade: r for r in rosters.test_means_by_grade(spark, os.path.join(data_dir, scale)).collect()}
+    assert got.keys() == groups.keys()
+    for grade, items in groups.items():
+        row = got[grade]
+        assert row.rows == len(items)
+        for i, name in enumerate(["test1", "test2", "test3", "test4", "final"]):
+            values = [v[i] for v in items if v[i] is not None]
+            want = float(sum(values)) / len(values) if values else None
+            have = getattr(row, name)
+            assert (have is None and want is None) or abs(have - want) <= 1e-12 * max(1.0, abs(want))
