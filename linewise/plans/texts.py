@@ -114,13 +114,20 @@ def reverse_document(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reverse_document_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole input as one record in the two-space layout of a JVM job that
-    prepends every token, line breaks included, followed by two spaces.
+    """The whole corpus as one record in the two-space layout; see
+    :func:`reverse_document_raw_of`."""
+    return reverse_document_raw_of(text_lines(spark, folder))
 
-    Tokens are ordered by file, line and position; the record lists them last
-    first, each followed by a space, then the record's own separator space.
+
+def reverse_document_raw_of(lines: DataFrame) -> DataFrame:
+    """All lines as one record ``(0, text)`` in the layout of a job that
+    prepends every token, line breaks included, each followed by two spaces.
+
+    Tokens are the words of a JVM whitespace split of each line (an indented
+    line starts with an empty word) plus a final line-break token, ordered by
+    file, line and position; the record lists them last first.
     """
-    positioned = with_line_positions(text_lines(spark, folder))
+    positioned = with_line_positions(lines)
     body = strip_final_cr("line")
     tokens = F.array_append(TX.raw_words(body), F.lit("\n"))
     per_line = positioned.select(

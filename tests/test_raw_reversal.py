@@ -56,3 +56,38 @@ def test_rows_and_written_file(spark, data_dir, scale, scratch):
     written = open(os.path.join(out, parts[0]), encoding="utf-8", newline="").read()
     ordered = sorted(expected, key=lambda e: ((e[1] + "/").encode(), -e[2], e[0].encode()))
     assert written == "".join(f"{loc}\t{v}\n" for _, _, _, loc, v in ordered)
+
+
+def test_document_raw_layout(spark):
+    from tests.conftest import lines_frame
+
+    # Made-up files for the test: an indented line, an empty line and a blank one.
+    files = {"b.txt": ["a b", " c", ""], "a.txt": ["x\r", "   "]}
+    got = texts.reverse_document_raw_of(lines_frame(spark, files)).collect()
+    tokens = []
+    for path in sorted(files):
+        for line in files[path]:
+            body = line[:-1] if line.endswith("\r") else line
+            tokens += jvm_split(body) + ["\n"]
+    assert [(r.key, r.text) for r in got] == [(0, "".join(t + "  " for t in reversed(tokens)))]
+
+
+def test_float_text_of_grade_means(spark, data_dir):
+    import numpy as np
+
+    from linewise.plans import rosters
+
+    def shortest(v: float) -> str:
+        f = np.float32(v)
+        a = abs(float(f))
+        if a != 0 and (a >= 1e7 or a < 1e-3):
+            m, e = np.format_float_scientific(f, unique=True, exp_digits=1).split("e")
+            m = m.rstrip(".") + (".0" if "." not in m.rstrip(".") else "")
+            return f"{m}E{int(e)}"
+        s = np.format_float_positional(f, unique=True)
+        return s + "0" if s.endswith(".") else s
+
+    folder = os.path.join(data_dir, "sf0.01")
+    means = {r.key: r.mean for r in rosters.mean_by(spark, folder).collect()}
+    got = {r.key: r.text for r in rosters.format_measure(spark, folder).collect()}
+    assert got == {k: shortest(v) for k, v in means.items()}
