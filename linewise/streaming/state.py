@@ -1,35 +1,53 @@
 """Exactly-once state for ``foreachBatch`` sinks: one snapshot per micro-batch.
 
 A stream's state (running totals, kept reports, written rows) is a table
-stored as one snapshot per batch id: ``<state>/<table>/v=<batch>/a=<attempt>/``.
+stored as one snapshot per batch id, each in its own attempt folder
+``<state>/<table>/v=<batch>/<attempt>/``. A snapshot counts as written once
+a row naming its folder is in the commit log ``<state>/commits``, appended
+after the snapshot's own write has committed. A snapshot folder without a log
+row (a crash in between) is never read.
+
 A batch's snapshot is computed from the previous batch's snapshot and the
-batch's rows, and it counts as written once an attempt folder holds Spark's
-``_SUCCESS`` marker. When a restarted query replays a batch whose snapshot is
-already written, the batch is skipped, so nothing is applied twice; a failed
-attempt leaves no marker and is ignored. Nothing is ever deleted.
+batch's rows. When a restarted query replays a batch whose snapshot is
+already logged, the batch is skipped, so nothing is applied twice. Nothing is
+ever deleted; the log and the state are read and written with Spark only.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "table string, version bigint, folder string"
+
+
+def _log(spark: SparkSession, state: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{state}/commits")
+    except AnalysisException:
+        return None
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def _committed(spark: SparkSession, state: str, table: str) -> dict[int, str]:
+    """Version to snapshot folder, the first logged attempt of each version."""
+    log = _log(spark, state)
+    if log is None:
+        return {}
+    rows = (
+        log.where(F.col("table") == table)
+        .groupBy("version")
+        .agg(F.min("folder").alias("folder"))
+        .collect()
+    )
+    return {r.version: r.folder for r in rows}
 
 
 def committed_attempt(spark: SparkSession, state: str, table: str, version: int) -> str | None:
-    """The folder of the first committed attempt of a snapshot, if any."""
-    fs, pattern = _fs(spark, f"{state}/{table}/v={version}/a=*/_SUCCESS")
-    found = fs.globStatus(pattern)
-    if not found:
-        return None
-    names = sorted(str(st.getPath().getParent().toString()) for st in found)
-    return names[0]
+    """The folder of the committed snapshot of a version, if any."""
+    return _committed(spark, state, table).get(version)
 
 
 def is_committed(spark: SparkSession, state: str, table: str, version: int) -> bool:
@@ -37,11 +55,15 @@ def is_committed(spark: SparkSession, state: str, table: str, version: int) -> b
 
 
 def write_snapshot(df: DataFrame, state: str, table: str, version: int) -> None:
-    """Write a snapshot unless one is already committed for this version."""
+    """Write a snapshot and log it, unless one is already logged for this version."""
     spark = df.sparkSession
     if is_committed(spark, state, table, version):
         return
-    df.write.mode("errorifexists").parquet(f"{state}/{table}/v={version}/a={uuid.uuid4().hex}")
+    folder = f"{state}/{table}/v={version}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([(table, version, folder)], LOG_SCHEMA).write.mode("append").parquet(
+        f"{state}/commits"
+    )
 
 
 def read_snapshot(spark: SparkSession, state: str, table: str, version: int) -> DataFrame:
@@ -53,24 +75,20 @@ def read_snapshot(spark: SparkSession, state: str, table: str, version: int) ->
 
 def versions(spark: SparkSession, state: str, table: str) -> list[int]:
     """Committed versions of a table, ascending."""
-    fs, pattern = _fs(spark, f"{state}/{table}/v=*/a=*/_SUCCESS")
-    found = fs.globStatus(pattern) or []
-    out = set()
-    for st in found:
-        name = st.getPath().getParent().getParent().getName()
-        out.add(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted(_committed(spark, state, table))
 
 
 def latest_snapshot(
     spark: SparkSession, state: str, table: str, before: int | None = None
 ) -> DataFrame | None:
     """The newest committed snapshot (older than ``before`` when given), or None."""
-    vs = [v for v in versions(spark, state, table) if before is None or v < before]
-    return read_snapshot(spark, state, table, vs[-1]) if vs else None
+    committed = _committed(spark, state, table)
+    vs = sorted(v for v in committed if before is None or v < before)
+    return spark.read.parquet(committed[vs[-1]]) if vs else None
 
 
 def all_snapshots(spark: SparkSession, state: str, table: str) -> DataFrame | None:
     """The union of every committed snapshot, for append-only tables."""
-    folders = [committed_attempt(spark, state, table, v) for v in versions(spark, state, table)]
+    committed = _committed(spark, state, table)
+    folders = [committed[v] for v in sorted(committed)]
     return spark.read.parquet(*folders) if folders else None
