@@ -54,10 +54,13 @@ def is_committed(spark: SparkSession, state: str, table: str, version: int) -> b
     return committed_attempt(spark, state, table, version) is not None
 
 
-def write_snapshot(df: DataFrame, state: str, table: str, version: int) -> None:
-    """Write a snapshot and log it, unless one is already logged for this version."""
+def write_snapshot(
+    df: DataFrame, state: str, table: str, version: int, check: bool = True
+) -> None:
+    """Write a snapshot and log it, unless one is already logged for this
+    version (``check=False`` when the caller has just looked)."""
     spark = df.sparkSession
-    if is_committed(spark, state, table, version):
+    if check and is_committed(spark, state, table, version):
         return
     folder = f"{state}/{table}/v={version}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
