@@ -14,6 +14,10 @@ Both steps are partial aggregations: the groups, and each file's lowest
 ``seq`` (a scan of two columns). Step 2 joins these two small tables on
 ``(path, seq)``, a key that spreads a large file's groups over all tasks.
 Raw lines cross no shuffle at all.
+
+Results over all files need no per-file groups: lines are aggregated by key
+alone, and each file's first line, found by a per-file ``min`` over
+``(seq, key, measure)``, is subtracted from its key (:func:`_key_groups`).
 """
 
 from __future__ import annotations
@@ -102,6 +106,65 @@ def _file_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFram
     return out.where(F.col("_ok") == 1).drop("_ok")
 
 
+def _key_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFrame:
+    """Per ``key`` over all files: data-line count and measure sums.
+
+    Lines are aggregated by key alone, and each file's first line is
+    subtracted from its key's group: the first lines come from a per-file
+    ``min`` over ``(seq, key, measure)``, one row per file. Compared with
+    :func:`_file_groups` the shuffle carries one row per key and task plus
+    one row per file, instead of one row per file and key.
+    """
+    present = F.col("key").isNotNull()
+    usable = (present if raw else F.coalesce(F.length("key") > 0, F.lit(False))).cast("int")
+    aggs: list[Column] = [F.count(F.lit(1)).alias("_n"), F.max(usable).alias("_ok")]
+    head_fields = ["seq", "key"]
+    if measure:
+        aggs += [
+            F.count("value").alias("_m"),
+            F.try_sum("exact").alias("_sdec"),
+            F.count("exact").alias("_mdec"),
+            F.sum("value").alias("_sdbl"),
+            F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("_bad"),
+        ]
+        head_fields += ["value", "exact"]
+    groups = keyed.groupBy("key").agg(*aggs)
+    heads = keyed.groupBy("path").agg(F.min(F.struct(*head_fields)).alias("_h"))
+    head_aggs: list[Column] = [F.count(F.lit(1)).alias("_hn")]
+    if measure:
+        h = F.col("_h")
+        head_aggs += [
+            F.count(h["value"]).alias("_hm"),
+            F.try_sum(h["exact"]).alias("_hsdec"),
+            F.count(h["exact"]).alias("_hmdec"),
+            F.sum(h["value"]).alias("_hsdbl"),
+            F.count(F.when(h["value"].isNull(), F.lit(1))).alias("_hbad"),
+        ]
+    # Null keys (lines without a field) join as a group of their own.
+    head_groups = heads.groupBy(F.col("_h.key").alias("_hkey")).agg(*head_aggs)
+    g = groups.join(head_groups, groups["key"].eqNullSafe(head_groups["_hkey"]), "left")
+    less = lambda c, h: F.col(c) - F.coalesce(F.col(h), F.lit(0))
+    cols = [F.col("key"), F.col("_ok"), less("_n", "_hn").alias("n")]
+    if measure:
+        cols += [
+            less("_m", "_hm").alias("_m"),
+            (F.col("_sdec") - F.coalesce(F.col("_hsdec"), F.lit(0))).alias("_sdec"),
+            less("_mdec", "_hmdec").alias("_mdec"),
+            (F.col("_sdbl") - F.coalesce(F.col("_hsdbl"), F.lit(0.0))).alias("_sdbl"),
+            less("_bad", "_hbad").alias("_bad"),
+        ]
+    out = g.select(*cols)
+    if raw:
+        failing = F.col("key").isNull() & (F.col("n") > 0)
+        out = out.withColumn(
+            "_ok",
+            F.when(failing, F.raise_error(F.lit("a data line has no comma field"))).otherwise(
+                F.col("_ok")
+            ),
+        )
+    return out.where(F.col("_ok") == 1).drop("_ok")
+
+
 def key_counts(lines: DataFrame, per_file: bool = False, raw: bool = False) -> DataFrame:
     """Data lines per key (``key, n``), or per file and key (``path, key, n``).
 
@@ -110,10 +173,12 @@ def key_counts(lines: DataFrame, per_file: bool = False, raw: bool = False) -> D
     empty line counts under the empty key, and a data line of only commas
     fails the job.
     """
-    g = _file_groups(keyed_lines(lines, raw=raw), measure=False, raw=raw).where(F.col("n") > 0)
+    keyed = keyed_lines(lines, raw=raw)
     if per_file:
+        g = _file_groups(keyed, measure=False, raw=raw).where(F.col("n") > 0)
         return g.select("path", "key", F.col("n").cast("bigint").alias("n"))
-    return g.groupBy("key").agg(F.sum("n").cast("bigint").alias("n"))
+    g = _key_groups(keyed, measure=False, raw=raw).where(F.col("n") > 0)
+    return g.select("key", F.col("n").cast("bigint").alias("n"))
 
 
 def key_measure_sums(lines: DataFrame, per_file: bool = False, on_error: str = "skip") -> DataFrame:
@@ -126,7 +191,8 @@ def key_measure_sums(lines: DataFrame, per_file: bool = False, on_error: str = "
     """
     if on_error not in ("skip", "raise"):
         raise ValueError("on_error must be 'skip' or 'raise'")
-    g = _file_groups(keyed_lines(lines, measure=True), measure=True)
+    keyed = keyed_lines(lines, measure=True)
+    g = _file_groups(keyed, measure=True) if per_file else _key_groups(keyed, measure=True)
     if on_error == "raise":
         # Folded into the measure count, which every result uses, so the
         # check cannot be pruned away.
@@ -137,15 +203,7 @@ def key_measure_sums(lines: DataFrame, per_file: bool = False, on_error: str = "
                 F.col("_m")
             ),
         )
-    g = g.drop("_bad")
-    if per_file:
-        return g.drop("n")
-    return g.groupBy("key").agg(
-        F.sum("_m").alias("_m"),
-        F.try_sum("_sdec").alias("_sdec"),
-        F.sum("_mdec").alias("_mdec"),
-        F.sum("_sdbl").alias("_sdbl"),
-    )
+    return g.drop("_bad", "n")
 
 
 def measure_total() -> Column:
