@@ -51,18 +51,39 @@ def broadcast_if_small(small: DataFrame, text_column: str, limit_bytes: int | No
     ``spark.sql.autoBroadcastJoinThreshold`` unless given. Beyond it the
     table is returned as is and the join shuffles.
     """
+    return F.broadcast(small) if is_broadcast_size(small, text_column, limit_bytes) else small
+
+
+def is_broadcast_size(small: DataFrame, text_column: str, limit_bytes: int | None = None) -> bool:
+    """Whether ``small``'s measured size fits the broadcast bound (see
+    :func:`broadcast_if_small`)."""
     spark = small.sparkSession
     if limit_bytes is None:
         configured = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
         limit_bytes = size_in_bytes(configured) if configured else -1
     if limit_bytes <= 0:
-        return small
+        return False
     rows, text_bytes = small.agg(
         F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))
     ).first()
-    # A row costs its text plus a few fixed-width fields and row overhead.
-    size = text_bytes + rows * 32
-    return F.broadcast(small) if size <= limit_bytes else small
+    return text_bytes + rows * 32 <= limit_bytes
+
+
+def join_per_file(
+    lines: DataFrame, per_file: DataFrame, spread: str, path: str = "path", salts: int = 64
+) -> DataFrame:
+    """Join lines with a table of one row per file, whatever the file sizes.
+
+    A small per-file table is broadcast. Otherwise the join is salted: each
+    line gets a salt from ``spread`` (a column that varies within a file,
+    such as the line number) and each file's row is repeated once per salt,
+    so one large file's lines spread over ``salts`` tasks instead of one.
+    """
+    if is_broadcast_size(per_file, path):
+        return lines.join(F.broadcast(per_file), path)
+    salted = per_file.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    keyed = lines.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(salts)).cast("int"))
+    return keyed.join(salted, [path, "_salt"]).drop("_salt")
 
 
 def drop_first_lines(lines: DataFrame, path: str = "path", seq: str = "seq") -> DataFrame:

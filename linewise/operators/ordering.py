@@ -80,14 +80,13 @@ def ordinal_by_file(
     its file's start plus its place in the file, so the lines themselves are
     never sorted or shuffled for the ranking.
     """
-    from linewise.operators.lines import broadcast_if_small
+    from linewise.operators.lines import join_per_file
 
     files = positioned.groupBy("path").agg(F.count(F.lit(1)).alias("_lines"))
     starts = with_running_total(files, "_lines", *file_order, out="_start")
-    starts = broadcast_if_small(starts, "path")
     place = (
         F.col("_lines") - 1 - F.col("line_no") if lines_descending else F.col("line_no")
     )
-    return positioned.join(starts, "path").withColumn(
+    return join_per_file(positioned, starts, "line_no").withColumn(
         "ordinal", (F.col("_start") + place).cast("bigint")
     ).drop("_lines", "_start")

@@ -290,3 +290,18 @@ def test_means_can_fail_on_bad_measures(spark):
     bad = lines_frame(spark, {"a.csv": ["Final,Grade", "x,10,A", "x,n/a,A"]})
     with pytest.raises(Exception, match="no numeric measure"):
         DL.key_mean_stats(bad, on_error="raise").collect()
+
+
+def test_ranking_without_broadcast_uses_salted_join(spark):
+    from linewise.operators.ordering import ordinal_by_file
+
+    rows = [("big.txt", i, i) for i in range(300)] + [("a.txt", i, i) for i in range(3)]
+    positioned = spark.createDataFrame(rows, "path string, line_no bigint, byte_offset bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = ordinal_by_file(positioned, F.col("path").asc(), lines_descending=True)
+        got = sorted((r.ordinal, r.path, r.line_no) for r in ranked.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    want = [("a.txt", n) for n in (2, 1, 0)] + [("big.txt", n) for n in range(299, -1, -1)]
+    assert got == [(i, p, n) for i, (p, n) in enumerate(want)]
