@@ -50,9 +50,11 @@ GAZETTEER_HEADER = ["LatD", "LatM", "LatS", "NS", "LonD", "LonM", "LonS", "EW",
 ROSTER_HEADER = ["Last name", "First name", "SSN", "Test1", "Test2", "Test3", "Test4", "Final", "Grade"]
 
 _WS = CONTROL_AND_SPACE
-# One CSV field: a quoted value (with "" for a quote) or any text up to the
-# next comma, with the surrounding spaces and control characters left out.
-_FIELD = rf'(?:\A|,){_WS}*("(?:[^"]|"")*"|[^,]*?){_WS}*(?=,|\z)'
+# One CSV field after its comma: a quoted value (with "" for a quote) or any
+# text up to the next comma, with the surrounding spaces and control
+# characters left out. Lines get a leading comma, so every match consumes
+# one character at least and an empty first field cannot hide the next.
+_FIELD = rf',{_WS}*("(?:[^"]|"")*"|[^,]*?){_WS}*(?=,|\z)'
 _INTEGER = r"\A[+-]?\d+\z"
 # Characters dropped from the end of a line: spaces, control codes and the
 # commas of trailing empty fields.
@@ -63,7 +65,7 @@ def csv_fields(line: Column | str) -> Column:
     """CSV fields of a line, trimmed and unquoted; empty array for a blank line."""
     c = F.col(line) if isinstance(line, str) else line
     body = F.rtrim(strip_final_cr(c), F.lit(_TRAILING))
-    raw = F.regexp_extract_all(body, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(_FIELD), 1)
     unquoted = F.transform(
         raw,
         lambda f: F.when(

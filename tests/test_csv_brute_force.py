@@ -63,7 +63,7 @@ def scan_fields(line: str) -> list[str]:
 # Made-up lines for the test: quoting, padding and dirt in many shapes.
 AWKWARD = [
     '', ',,', '  ,  , ', 'a', ' a ', '"a"', ' "a, b" , c ', '"a""b",c', '"a" x, y', '"open, 1, 2',
-    'x,"",y', '1,2,,', '"q"\r', 'a,\tb\t,\x0bc', '"a"""', '"",""', '  "  spaced  "  ,z', 'ż,"ó,ł"',
+    'x,"",y', '1,2,,', ',1', ', "a",b', '"q"\r', 'a,\tb\t,\x0bc', '"a"""', '"",""', '  "  spaced  "  ,z', 'ż,"ó,ł"',
 ]
 
 
