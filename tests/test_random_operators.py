@@ -95,3 +95,52 @@ def test_latest_reports_merge(spark, reports):
     for (run, key), (_, n) in latest.items():
         want[key] = want.get(key, 0) + n
     assert got == want
+
+
+TEMPLATES = [
+    "LatD,State", "x, TX", 'y,"TX"', "z,tx", "", ",,", "a,b,,", " \r", "q, 12.5 ,B", "q,n/a,B",
+    "q,1e1,B", "q,-3,B\r", "w,  7.25,  \"B\"", "only", "k, 9 ,", "\"a,b\", 4, C",
+]
+DATA = st.dictionaries(
+    st.sampled_from(["g/a.csv", "g/b.csv", "h/a.csv"]),
+    st.dictionaries(st.integers(0, 10**6), st.sampled_from(TEMPLATES), min_size=1, max_size=30),
+    min_size=1,
+)
+
+
+def _model(files):
+    from decimal import Decimal
+
+    from tests.test_random_lines import clean_model, fields_model, measure_model
+
+    counts, per_file, sums = {}, {}, {}
+    for path, lines in files.items():
+        for seq in sorted(lines)[1:]:
+            f = fields_model(lines[seq])
+            key = clean_model(f[-1]) if f else None
+            if not key:
+                continue
+            counts[key] = counts.get(key, 0) + 1
+            per_file[(path, key)] = per_file.get((path, key), 0) + 1
+            m = measure_model(f)
+            if m is not None:
+                raw = f[-2].strip("".join(chr(i) for i in range(0x21)))
+                total, n = sums.get(key, (Decimal(0), 0))
+                sums[key] = (total + Decimal(raw), n + 1)
+    means = {k: (float(t) / n, n) for k, (t, n) in sums.items()}
+    return counts, per_file, means
+
+
+@SETTINGS
+@given(DATA)
+def test_key_counts_and_means(spark, files):
+    from linewise.operators import delimited as DL
+
+    counts, per_file, means = _model(files)
+    lines = _frame(spark, files)
+    assert {r.key: r.n for r in DL.key_counts(lines).collect()} == counts
+    assert {(r.path, r.key): r.n for r in DL.key_counts(lines, per_file=True).collect()} == per_file
+    got = {r.key: (r.mean, r.n) for r in DL.key_mean_stats(lines).collect()}
+    assert got.keys() == means.keys()
+    for k, (m, n) in means.items():
+        assert got[k][1] == n and abs(got[k][0] - m) <= 1e-12 * max(1.0, abs(m))
