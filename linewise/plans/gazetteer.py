@@ -78,23 +78,32 @@ def frequent_keys_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their key and the field before it, empty keys skipped."""
-    return (
-        drop_first_lines(lines)
-        .select(
-            "path",
-            "seq",
-            FX.line_key("line").alias("key"),
-            FX.clean_field(FX.second_last_field("line")).alias("city"),
-        )
-        .where(F.col("key").isNotNull() & (F.col("key") != ""))
+    """Data lines with their key, the field before it (``city``), and ``_ok``,
+    1 when the key is usable (not empty).
+
+    Callers that aggregate keep ``max(_ok)`` and filter after the aggregation;
+    a filter on the key itself would be pushed into the scan and evaluate the
+    key expression again for every line.
+    """
+    key = FX.line_key("line")
+    return drop_first_lines(lines).select(
+        "path",
+        "seq",
+        key.alias("key"),
+        FX.clean_field(FX.second_last_field("line")).alias("city"),
+        F.coalesce(F.length(key) > 0, F.lit(False)).cast("int").alias("_ok"),
     )
 
 
 def first_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """For each state code: path, seq and city of its first data line."""
     keyed = keyed_data_lines(place_lines(spark, folder))
-    return AG.first_per_key(keyed, "key", ["path", "seq"], ["city"])
+    first = keyed.groupBy("key").agg(
+        F.min(F.struct("path", "seq", "city")).alias("_f"), F.max("_ok").alias("_ok")
+    )
+    return first.where(F.col("_ok") == 1).select(
+        "key", F.col("_f.path").alias("path"), F.col("_f.seq").alias("seq"), F.col("_f.city").alias("city")
+    )
 
 
 def keys_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +137,7 @@ def split_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def concat_reversed(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's state codes, last data line first, joined by spaces."""
-    keyed = keyed_data_lines(place_lines(spark, folder))
+    keyed = keyed_data_lines(place_lines(spark, folder)).where(F.col("_ok") == 1)
     return AG.ordered_join(keyed, "path", "seq", "key", sep=" ", descending=True)
 
 
@@ -157,9 +166,11 @@ def approx_distinct_cities(spark: SparkSession, folder: str, rsd: float = 0.01)
     Every key of the line counts is listed; a key without cities gets 0.
     """
     keyed = keyed_data_lines(place_lines(spark, folder))
-    return keyed.groupBy("key").agg(
-        F.approx_count_distinct("city", rsd).cast("double").alias("n_cities")
+    cities = keyed.groupBy("key").agg(
+        F.approx_count_distinct("city", rsd).cast("double").alias("n_cities"),
+        F.max("_ok").alias("_ok"),
     )
+    return cities.where(F.col("_ok") == 1).select("key", "n_cities")
 
 
 def approx_key_frequencies(spark: SparkSession, folder: str) -> DataFrame:

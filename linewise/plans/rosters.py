@@ -156,13 +156,16 @@ def approx_score_quantiles(
     error of at most ``n / accuracy``; its sketches merge across tasks.
     """
     keyed = DL.keyed_lines(drop_first_lines(roster_lines(spark, folder)), measure=True)
-    measured = keyed.where(
-        F.col("key").isNotNull() & (F.col("key") != "") & F.col("value").isNotNull()
-    )
+    # Nulls are ignored by the count and the sketch; the usable-key flag is
+    # an aggregate, so the filter on it stays above the aggregation.
+    usable = F.coalesce(F.length("key") > 0, F.lit(False)).cast("int")
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return measured.groupBy("key").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q")
-    ).select("key", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
+    g = keyed.groupBy("key").agg(
+        F.count("value").cast("bigint").alias("n"), q.alias("_q"), F.max(usable).alias("_ok")
+    )
+    return g.where((F.col("_ok") == 1) & (F.col("n") > 0)).select(
+        "key", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
+    )
 
 
 # DuckDB reference SQL over the tables as views, used by the tests.
