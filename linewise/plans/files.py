@@ -40,11 +40,12 @@ def typed_files(
     """Typed rows of every file under ``input_dir`` (first lines skipped).
 
     Lines that do not fit go to ``quarantine_dir`` as ``path, line_no, line,
-    reason`` when it is given.
+    reason`` when it is given. The parsed lines are checkpointed once, so the
+    quarantine and the typed rows do not each repeat the positioning shuffle.
     """
     positioned = TXT.read_positioned_lines(spark, input_dir)
     data = TXT.as_lines_frame(positioned).where(F.col("seq") > 0)
-    parsed = parse(data)
+    parsed = checkpointed(parse(data)) if quarantine_dir is not None else parse(data)
     if quarantine_dir is not None:
         TY.quarantined(parsed).withColumnRenamed("seq", "line_no").write.mode(
             "errorifexists"
