@@ -184,7 +184,7 @@ def write_reversed_lines(rows: DataFrame, out: str) -> None:
 def reverse_lines_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The literal per-line output: ``locator TAB value`` with a trailing LF in
     each value, written as one file ordered by ``name/``, offset descending."""
-    rows = TK.raw_reverse_lines(text_lines(spark, folder))
+    rows = checkpointed(TK.raw_reverse_lines(text_lines(spark, folder)))
     write_raw_reversal(rows, fresh_dir(spark, "reverse_lines_raw"))
     return rows.select("path", "locator", "value")
 
