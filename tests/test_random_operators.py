@@ -144,3 +144,44 @@ def test_key_counts_and_means(spark, files):
     assert got.keys() == means.keys()
     for k, (m, n) in means.items():
         assert got[k][1] == n and abs(got[k][0] - m) <= 1e-12 * max(1.0, abs(m))
+
+
+FILE_TEXT = st.lists(
+    st.text(alphabet=["a", "ż", " ", "\r", "—", "b"], max_size=12), min_size=1, max_size=25
+).map(lambda ls: "\n".join(ls))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.dictionaries(st.sampled_from(["a.txt", "d/b c.txt", "d/e/f+g.txt"]), FILE_TEXT, min_size=1),
+       st.integers(8, 120))
+def test_positioned_reading_at_random_split_sizes(spark, files, split):
+    import os
+    import tempfile
+
+    from linewise.sources import text as TXT
+
+    root = tempfile.mkdtemp(prefix="linewise-random-files-")
+    want = []
+    for rel, content in files.items():
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        raw = content.encode("utf-8")
+        with open(path, "wb") as out:
+            out.write(raw)
+        # An empty file has no line; otherwise the last line may lack its LF.
+        parts = raw.split(b"\n") if raw else []
+        if raw.endswith(b"\n"):
+            parts = parts[:-1]
+        offset = 0
+        for i, p in enumerate(parts):
+            line = p.decode("utf-8")
+            want.append((rel, i, offset, line[:-1] if line.endswith("\r") else line))
+            offset += len(p) + 1
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got = [(r.path, r.line_no, r.byte_offset, r.line) for r in TXT.read_positioned_lines(spark, root).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got) == sorted(want)
