@@ -15,9 +15,10 @@ Both steps are partial aggregations: the groups, and each file's lowest
 ``(path, seq)``, a key that spreads a large file's groups over all tasks.
 Raw lines cross no shuffle at all.
 
-Results over all files need no per-file groups: lines are aggregated by key
-alone, and each file's first line, found by a per-file ``min`` over
-``(seq, key, measure)``, is subtracted from its key (:func:`_key_groups`).
+Results over all files need no per-file groups: one pass aggregates lines by
+key and, as a second grouping set, finds each file's first line by a per-file
+``min`` over ``(seq, key, measure)``; the first lines are then subtracted from
+their keys (:func:`_key_groups`).
 """
 
 from __future__ import annotations
@@ -109,16 +110,22 @@ def _file_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFram
 def _key_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFrame:
     """Per ``key`` over all files: data-line count and measure sums.
 
-    Lines are aggregated by key alone, and each file's first line is
-    subtracted from its key's group: the first lines come from a per-file
-    ``min`` over ``(seq, key, measure)``, one row per file. Compared with
-    :func:`_file_groups` the shuffle carries one row per key and task plus
-    one row per file, instead of one row per file and key.
+    One aggregation with two grouping sets reads the lines once: by ``key``
+    (counts and sums of all lines) and by ``path`` (each file's first line, a
+    ``min`` over ``(seq, key, measure)``). A second aggregation by key then
+    adds the key groups and subtracts each file's first line from its key.
+    The shuffles carry one row per key and task plus one row per file,
+    instead of one row per file and key as in :func:`_file_groups`.
     """
     present = F.col("key").isNotNull()
     usable = (present if raw else F.coalesce(F.length("key") > 0, F.lit(False))).cast("int")
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_n"), F.max(usable).alias("_ok")]
-    head_fields = ["seq", "key"]
+    head_fields = ["seq", "key"] + (["value", "exact"] if measure else [])
+    aggs: list[Column] = [
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max(usable).alias("_ok"),
+        F.min(F.struct(*head_fields)).alias("_h"),
+    ]
     if measure:
         aggs += [
             F.count("value").alias("_m"),
@@ -127,33 +134,34 @@ def _key_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFrame
             F.sum("value").alias("_sdbl"),
             F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("_bad"),
         ]
-        head_fields += ["value", "exact"]
-    groups = keyed.groupBy("key").agg(*aggs)
-    heads = keyed.groupBy("path").agg(F.min(F.struct(*head_fields)).alias("_h"))
-    head_aggs: list[Column] = [F.count(F.lit(1)).alias("_hn")]
+    both = keyed.groupingSets([["key"], ["path"]], "key", "path").agg(*aggs)
+    # grouping_id 1: grouped by key (path aggregated); 2: grouped by path.
+    by_key = F.col("_gid") == 1
+    h = F.col("_h")
+    signed = [
+        F.when(by_key, F.col("key")).otherwise(h["key"]).alias("key"),
+        F.when(by_key, F.col("_n")).otherwise(F.lit(-1)).alias("_n"),
+        F.when(by_key, F.col("_ok")).otherwise(F.lit(0)).alias("_ok"),
+    ]
     if measure:
-        h = F.col("_h")
-        head_aggs += [
-            F.count(h["value"]).alias("_hm"),
-            F.try_sum(h["exact"]).alias("_hsdec"),
-            F.count(h["exact"]).alias("_hmdec"),
-            F.sum(h["value"]).alias("_hsdbl"),
-            F.count(F.when(h["value"].isNull(), F.lit(1))).alias("_hbad"),
+        value, exact = h["value"], h["exact"]
+        signed += [
+            F.when(by_key, F.col("_m")).otherwise(-value.isNotNull().cast("long")).alias("_m"),
+            F.when(by_key, F.col("_sdec")).otherwise(-exact).alias("_sdec"),
+            F.when(by_key, F.col("_mdec")).otherwise(-exact.isNotNull().cast("long")).alias("_mdec"),
+            F.when(by_key, F.col("_sdbl")).otherwise(-value).alias("_sdbl"),
+            F.when(by_key, F.col("_bad")).otherwise(-value.isNull().cast("long")).alias("_bad"),
         ]
-    # Null keys (lines without a field) join as a group of their own.
-    head_groups = heads.groupBy(F.col("_h.key").alias("_hkey")).agg(*head_aggs)
-    g = groups.join(head_groups, groups["key"].eqNullSafe(head_groups["_hkey"]), "left")
-    less = lambda c, h: F.col(c) - F.coalesce(F.col(h), F.lit(0))
-    cols = [F.col("key"), F.col("_ok"), less("_n", "_hn").alias("n")]
+    totals = [F.sum("_n").alias("n"), F.max("_ok").alias("_ok")]
     if measure:
-        cols += [
-            less("_m", "_hm").alias("_m"),
-            (F.col("_sdec") - F.coalesce(F.col("_hsdec"), F.lit(0))).alias("_sdec"),
-            less("_mdec", "_hmdec").alias("_mdec"),
-            (F.col("_sdbl") - F.coalesce(F.col("_hsdbl"), F.lit(0.0))).alias("_sdbl"),
-            less("_bad", "_hbad").alias("_bad"),
+        totals += [
+            F.sum("_m").alias("_m"),
+            F.try_sum("_sdec").alias("_sdec"),
+            F.sum("_mdec").alias("_mdec"),
+            F.sum("_sdbl").alias("_sdbl"),
+            F.sum("_bad").alias("_bad"),
         ]
-    out = g.select(*cols)
+    out = both.select(*signed).groupBy("key").agg(*totals)
     if raw:
         failing = F.col("key").isNull() & (F.col("n") > 0)
         out = out.withColumn(
