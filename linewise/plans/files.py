@@ -176,7 +176,8 @@ WRITTEN_BUCKET_LINES_SQL = f"""WITH {SQL.positioned('text_lines')}, b AS (
   SELECT path, {SQL.base('path')} AS file, byte_offset,
     CASE WHEN unicode(upper(left({SQL.base('path')}, 1))) <= 77 THEN 0 ELSE 1 END AS bucket,
     regexp_replace(line, '\\r$', '') AS line FROM pos)
-SELECT bucket, (row_number() OVER (PARTITION BY bucket ORDER BY file, path, byte_offset) - 1)::BIGINT AS ordinal,
+SELECT bucket,
+  (row_number() OVER (PARTITION BY bucket ORDER BY file, path, byte_offset) - 1)::BIGINT AS ordinal,
   file || '/' || byte_offset || chr(9) || line AS text FROM b"""
 
 PARSED_LOCATORS_SQL = f"""WITH {SQL.positioned('text_lines')}
