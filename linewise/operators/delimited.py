@@ -3,22 +3,16 @@
 A delimited file's first line is a header whatever it holds, so a job must
 know each file's first line before it counts. Finding it by shuffling the raw
 lines would send a whole large file to one task. Instead the header is folded
-into the aggregation:
-
-1. aggregate the lines per ``(path, key)``, keeping each group's count, its
-   measures, and its first row (lowest ``seq``);
-2. the file's first line is the first row of exactly one of its groups, the
-   one whose first ``seq`` is the file's lowest; subtract that row there.
-
-Both steps are partial aggregations: the groups, and each file's lowest
-``seq`` (a scan of two columns). Step 2 joins these two small tables on
-``(path, seq)``, a key that spreads a large file's groups over all tasks.
-Raw lines cross no shuffle at all.
-
-Results over all files need no per-file groups: one pass aggregates lines by
-key and, as a second grouping set, finds each file's first line by a per-file
-``min`` over ``(seq, key, measure)``; the first lines are then subtracted from
-their keys (:func:`_key_groups`).
+into the aggregation (:func:`_key_groups`):
+
+1. one aggregation with two grouping sets reads the lines once: it counts and
+   sums them per key (or per file and key), and finds each file's first line
+   as a per-file ``min`` over ``(seq, key, measure)``;
+2. a second, signed aggregation adds the groups and subtracts each file's
+   first line from the group it belongs to.
+
+Both are partial aggregations, so raw lines cross no shuffle at all: the
+shuffles carry one row per group and task plus one row per file.
 """
 
 from __future__ import annotations
@@ -28,7 +22,6 @@ from pyspark.sql import functions as F
 
 from linewise.functions import fields as FX
 from linewise.operators.aggregate import exact_mean
-from linewise.operators.lines import first_line_ids
 
 
 def keyed_lines(lines: DataFrame, measure: bool = False, raw: bool = False) -> DataFrame:
@@ -49,74 +42,21 @@ def keyed_lines(lines: DataFrame, measure: bool = False, raw: bool = False) -> D
     return out
 
 
-def _file_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFrame:
-    """Per ``(path, key)``: data-line count and measure sums, first line removed.
+def _key_groups(
+    keyed: DataFrame, measure: bool, raw: bool = False, per_file: bool = False
+) -> DataFrame:
+    """Per ``key`` (or per ``path`` and ``key``): data-line count and measure sums.
+
+    One aggregation with two grouping sets reads the lines once: by ``key``,
+    or ``(path, key)`` with ``per_file`` (counts and sums of all lines), and
+    by ``path`` (each file's first line, a ``min`` over ``(seq, key,
+    measure)``). A second aggregation by the same key then adds the groups and
+    subtracts each file's first line from its group. Without ``per_file`` the
+    shuffles carry one row per key and task plus one row per file.
 
     With ``raw``, empty keys are kept and a data line without any field (only
     commas) fails the job, as splitting it and taking its last field would.
     """
-    # Whether the group's key is usable, as an aggregate: a filter on it stays
-    # above the aggregation instead of being pushed into the scan, where the
-    # key expression would be evaluated again for every line.
-    present = F.col("key").isNotNull()
-    usable = (present if raw else F.coalesce(F.length("key") > 0, F.lit(False))).cast("int")
-    aggs: list[Column] = [
-        F.count(F.lit(1)).alias("_n"),
-        F.min("seq").alias("_first"),
-        F.max(usable).alias("_ok"),
-    ]
-    if measure:
-        aggs += [
-            F.count("value").alias("_m"),
-            F.try_sum("exact").alias("_sdec"),
-            F.count("exact").alias("_mdec"),
-            F.sum("value").alias("_sdbl"),
-            F.min(F.struct("seq", "value", "exact")).alias("_row"),
-            F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("_bad"),
-        ]
-    groups = keyed.groupBy("path", "key").agg(*aggs)
-    # Each file's first line, from a scan of (path, seq) alone.
-    heads = first_line_ids(keyed.select("path", "seq")).select(
-        "path", F.col("seq").alias("_first"), F.lit(True).alias("_head")
-    )
-    g = groups.join(heads, ["path", "_first"], "left")
-    head = F.coalesce(F.col("_head"), F.lit(False))
-    cols = [F.col("path"), F.col("key"), F.col("_ok"), (F.col("_n") - head.cast("long")).alias("n")]
-    if measure:
-        row = F.col("_row")
-        has_value = head & row["value"].isNotNull()
-        has_exact = head & row["exact"].isNotNull()
-        cols += [
-            (F.col("_m") - has_value.cast("long")).alias("_m"),
-            (F.col("_sdec") - F.when(has_exact, row["exact"]).otherwise(F.lit(0))).alias("_sdec"),
-            (F.col("_mdec") - has_exact.cast("long")).alias("_mdec"),
-            (F.col("_sdbl") - F.when(has_value, row["value"]).otherwise(F.lit(0.0))).alias("_sdbl"),
-            (F.col("_bad") - (head & row["value"].isNull()).cast("long")).alias("_bad"),
-        ]
-    out = g.select(*cols)
-    if raw:
-        # Lines without a field form the null-key group; any left after the
-        # header is removed is a data line that cannot be split.
-        failing = F.col("key").isNull() & (F.col("n") > 0)
-        out = out.withColumn(
-            "_ok",
-            F.when(failing, F.raise_error(F.lit("a data line has no comma field"))).otherwise(
-                F.col("_ok")
-            ),
-        )
-    return out.where(F.col("_ok") == 1).drop("_ok")
-
-
-def _key_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFrame:
-    """Per ``key`` over all files: data-line count and measure sums.
-
-    One aggregation with two grouping sets reads the lines once: by ``key``
-    (counts and sums of all lines) and by ``path`` (each file's first line, a
-    ``min`` over ``(seq, key, measure)``). A second aggregation by key then
-    adds the key groups and subtracts each file's first line from its key.
-    The shuffles carry one row per key and task plus one row per file,
-    instead of one row per file and key as in :func:`_file_groups`.
-    """
     present = F.col("key").isNotNull()
     usable = (present if raw else F.coalesce(F.length("key") > 0, F.lit(False))).cast("int")
     head_fields = ["seq", "key"] + (["value", "exact"] if measure else [])
@@ -134,11 +74,19 @@ def _key_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFrame
             F.sum("value").alias("_sdbl"),
             F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("_bad"),
         ]
-    both = keyed.groupingSets([["key"], ["path"]], "key", "path").agg(*aggs)
-    # grouping_id 1: grouped by key (path aggregated); 2: grouped by path.
-    by_key = F.col("_gid") == 1
+    if per_file:
+        # grouping_id 0: grouped by (path, key); 1: by path alone.
+        both = keyed.groupingSets([["path", "key"], ["path"]], "path", "key").agg(*aggs)
+        by_key = F.col("_gid") == 0
+        group = ["path", "key"]
+    else:
+        # grouping_id 1: grouped by key (path aggregated); 2: by path alone.
+        both = keyed.groupingSets([["key"], ["path"]], "key", "path").agg(*aggs)
+        by_key = F.col("_gid") == 1
+        group = ["key"]
     h = F.col("_h")
     signed = [
+        *([F.col("path")] if per_file else []),
         F.when(by_key, F.col("key")).otherwise(h["key"]).alias("key"),
         F.when(by_key, F.col("_n")).otherwise(F.lit(-1)).alias("_n"),
         F.when(by_key, F.col("_ok")).otherwise(F.lit(0)).alias("_ok"),
@@ -161,7 +109,7 @@ def _key_groups(keyed: DataFrame, measure: bool, raw: bool = False) -> DataFrame
             F.sum("_sdbl").alias("_sdbl"),
             F.sum("_bad").alias("_bad"),
         ]
-    out = both.select(*signed).groupBy("key").agg(*totals)
+    out = both.select(*signed).groupBy(*group).agg(*totals)
     if raw:
         failing = F.col("key").isNull() & (F.col("n") > 0)
         out = out.withColumn(
@@ -182,11 +130,9 @@ def key_counts(lines: DataFrame, per_file: bool = False, raw: bool = False) -> D
     fails the job.
     """
     keyed = keyed_lines(lines, raw=raw)
-    if per_file:
-        g = _file_groups(keyed, measure=False, raw=raw).where(F.col("n") > 0)
-        return g.select("path", "key", F.col("n").cast("bigint").alias("n"))
-    g = _key_groups(keyed, measure=False, raw=raw).where(F.col("n") > 0)
-    return g.select("key", F.col("n").cast("bigint").alias("n"))
+    g = _key_groups(keyed, measure=False, raw=raw, per_file=per_file).where(F.col("n") > 0)
+    group = ["path", "key"] if per_file else ["key"]
+    return g.select(*group, F.col("n").cast("bigint").alias("n"))
 
 
 def key_measure_sums(lines: DataFrame, per_file: bool = False, on_error: str = "skip") -> DataFrame:
@@ -200,7 +146,7 @@ def key_measure_sums(lines: DataFrame, per_file: bool = False, on_error: str = "
     if on_error not in ("skip", "raise"):
         raise ValueError("on_error must be 'skip' or 'raise'")
     keyed = keyed_lines(lines, measure=True)
-    g = _file_groups(keyed, measure=True) if per_file else _key_groups(keyed, measure=True)
+    g = _key_groups(keyed, measure=True, per_file=per_file)
     if on_error == "raise":
         # Folded into the measure count, which every result uses, so the
         # check cannot be pruned away.
@@ -241,7 +187,7 @@ def distinct_keys_per_file(lines: DataFrame) -> DataFrame:
 
     Files without any such line get zeros.
     """
-    g = _file_groups(keyed_lines(lines), measure=False).where(F.col("n") > 0)
+    g = _key_groups(keyed_lines(lines), measure=False, per_file=True).where(F.col("n") > 0)
     per_file = g.groupBy("path").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_keys"), F.sum("n").cast("bigint").alias("n")
     )
