@@ -45,8 +45,12 @@ def test_counts_shuffle_only_aggregates(spark, data_dir):
     df = DL.key_counts(gazetteer.place_lines(spark, os.path.join(data_dir, "sf0.001")))
     physical = _plan(df)
     assert "ReadSchema: struct<path:string,seq:bigint,line:string>" in physical
-    # Header lines are subtracted from aggregated groups; raw lines are never joined.
+    # Header lines are subtracted from aggregated groups; raw lines are never joined,
+    # and one scan feeds both grouping sets.
     assert "LeftAnti" not in physical and "partial_count" in physical
+    assert "Expand" in physical and "Join" not in physical
+    initial = physical.split("== Initial Plan ==")[-1]
+    assert initial.count("FileScan parquet") == 1
 
 
 def test_first_lines_table_is_broadcast_when_small(spark, data_dir):
