@@ -185,3 +185,20 @@ def test_positioned_reading_at_random_split_sizes(spark, files, split):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sorted(got) == sorted(want)
+
+
+NAMES = st.lists(
+    st.text(alphabet=list("aMmNnz019_-.(ŁłŻżśßéÉ") + ["ŉ", "ǆ"], min_size=1, max_size=5),
+    min_size=1,
+    max_size=60,
+)
+
+
+@SETTINGS
+@given(NAMES)
+def test_initial_buckets(spark, names):
+    from linewise.functions import text as TX
+
+    df = spark.createDataFrame([(n,) for n in names], "f string")
+    got = [r[0] for r in df.select(TX.initial_bucket("f")).collect()]
+    assert got == [0 if ord(n[0].upper()[0]) <= ord("M") else 1 for n in names]
