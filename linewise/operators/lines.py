@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linewise.functions.text import byte_length
 
@@ -120,6 +121,12 @@ def with_line_positions(
     task; each upper level's window and totals share one exchange of the
     (much smaller) level table.
     """
+    seq_type = lines.schema[seq].dataType
+    if not isinstance(seq_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        raise ValueError(
+            f"{seq} must be an integer column to number lines; "
+            "read files with read_positioned_lines for their line numbers"
+        )
     nbytes = (size if size is not None else byte_length(F.col("line")) + 1).cast("bigint")
     names = [f"_c{lvl}" for lvl in range(LEVELS)]
 

@@ -305,3 +305,9 @@ def test_ranking_without_broadcast_uses_salted_join(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     want = [("a.txt", n) for n in (2, 1, 0)] + [("big.txt", n) for n in range(299, -1, -1)]
     assert got == [(i, p, n) for i, (p, n) in enumerate(want)]
+
+
+def test_positions_need_an_integer_seq(spark):
+    df = spark.createDataFrame([("f", "1", "x")], "path string, seq string, line string")
+    with pytest.raises(ValueError, match="integer"):
+        with_line_positions(df)
