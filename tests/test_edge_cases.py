@@ -311,3 +311,12 @@ def test_positions_need_an_integer_seq(spark):
     df = spark.createDataFrame([("f", "1", "x")], "path string, seq string, line string")
     with pytest.raises(ValueError, match="integer"):
         with_line_positions(df)
+
+
+def test_first_per_key_follows_the_order(spark):
+    df = spark.createDataFrame(
+        [("k", "b.csv", 1, "x"), ("k", "a.csv", 9, "y"), ("k", "a.csv", 3, None), ("j", "c.csv", 2, "z")],
+        "key string, path string, seq bigint, city string",
+    )
+    got = sorted(tuple(r) for r in AG.first_per_key(df, "key", ["path", "seq"], ["city"]).collect())
+    assert got == [("j", "c.csv", 2, "z"), ("k", "a.csv", 3, None)]
