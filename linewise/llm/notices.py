@@ -85,7 +85,8 @@ class NoticeFinder:
                 if match:
                     wrong = sum(match.fuzzy_counts)
                     key = label, match.start()
-                    notices[key] = min(notices.get(key, (wrong,)), (wrong, match.end(), len(notice)))
+                    new = wrong, match.end(), len(notice)
+                    notices[key] = min(notices.get(key, new), new)
         if not places and not notices:
             return len(words), [], [], [], 0.0
         spaces = np.flatnonzero(np.frombuffer(reduced.encode("utf-32-le"), "<u4") == 32)

@@ -32,7 +32,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 PIECE = re.compile(
     rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\W\d_])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000
 
 
 class PieceEncoder(dict):

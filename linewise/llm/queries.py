@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.decontaminate import find_items, n_marked
+from linewise.llm.katz import score_texts, train
+from linewise.llm.near_copies import similarity_classes
+from linewise.llm.nearest import nearest_neighbours
 from linewise.llm.notices import find_notices
 from linewise.llm.packing import pack
+from linewise.llm.pii import PATTERN_KINDS, find_personal_data
 from linewise.llm.quality import learn_rules, score_quality
 from linewise.llm.toxicity import learn_lexicon, score_toxicity
 from linewise.session import table
@@ -40,6 +44,11 @@ def scored(docs: DataFrame, good_from: float) -> DataFrame:
     return docs.select("doc_id", (fold() == 0).alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of similar texts that each document belongs to, and its number of links."""
+    return similarity_classes(table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which items."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -90,3 +99,32 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack(table(spark, folder, "documents"), tokenizer)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in every document, and how many checked patterns of each kind."""
+    found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    counted = lambda kind: F.size(F.filter("checked", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *map(counted, PATTERN_KINDS),
+        F.sha2(listed("checked").cast("binary"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, learned from four fifths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold() == 1
+    model = train(docs.where(~held_out))
+    scores = score_texts(docs, model)
+    train_tokens = F.lit(model.total).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
