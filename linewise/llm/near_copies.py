@@ -30,7 +30,8 @@ from linewise.session import checkpointed, fresh_dir
 POINTS = 64
 RING = (np.arange(POINTS, dtype=np.uint64) << np.uint64(58)) + np.uint64(1 << 57)
 
-BUCKET = 256  # texts that are compared by brute force at once
+BUCKET = 1024  # sketches that are compared by brute force at once
+TILE = 512  # the same for whole shingle sets
 SPLITS = 3  # times that a large bucket is split before its texts are dealt into pairs of tiles
 BRANCHES = 2  # points chosen at each split
 
@@ -85,16 +86,16 @@ def buckets(texts: DataFrame, runs: int) -> DataFrame:
         if level < SPLITS:
             paths = F.explode(F.array(*[down(F.col("path"), k) for k in range(BRANCHES)]))
             rows = rows.join(texts.select("key", "sketch"), "key").select("key", paths.alias("path")).distinct()
-    return out[0].unionByName(out[1]).unionByName(out[2]).unionByName(out[3]).unionByName(tiled(rows, "path").select("path", "key"))
+    return out[0].unionByName(out[1]).unionByName(out[2]).unionByName(out[3]).unionByName(tiled(rows, "path", BUCKET).select("path", "key"))
 
 
-def tiled(rows: DataFrame, group: str) -> DataFrame:
-    """Deal groups of ``n`` rows into tiles, and repeat each row for every tile that its own meets.
+def tiled(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """Deal groups of ``n`` rows into tiles of about ``size``, and repeat each row for every tile that its own meets.
 
     ``group`` then tells pairs of tiles apart, ``tile`` is the row's own and
     ``across`` whether two different tiles meet.
     """
-    tiles = F.ceil(F.col("n") / BUCKET).cast("int")
+    tiles = F.ceil(F.col("n") / size).cast("int")
     own = rows.withColumn("tile", F.pmod(F.xxhash64("key"), tiles).cast("int"))
     met = own.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     pair = F.xxhash64(group, F.least("tile", "other"), F.greatest("tile", "other"))
@@ -156,7 +157,7 @@ def exact_links(sets: DataFrame, similarity: float) -> DataFrame:
 
     sizes = sets.groupBy("component").agg(F.count("*").alias("n"))
     lists = [F.collect_list(c).alias(c) for c in ("key", "tile", "shingles")]
-    groups = tiled(sets.join(sizes, "component"), "component").groupBy("component", "across").agg(*lists)
+    groups = tiled(sets.join(sizes, "component"), "component", TILE).groupBy("component", "across").agg(*lists)
     return groups.select(F.explode(compared("key", "tile", "across", "shingles")).alias("l")).select("l.*")
 
 
