@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.llm.samples import labelled_sample
 from linewise.session import checkpointed
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÇÈÉÊËÍÎÏÑÓÔÖÚÛÜ"
@@ -77,17 +78,16 @@ def paths(tree: str, names: list[str]) -> set[frozenset[tuple[str, str, float]]]
 
 
 def learn_rules(labelled: DataFrame, max_rows: int = 8000, trees: int = 12, penalty: float = 0.001) -> RuleEnsemble:
-    """Learn from ``text`` and ``quality`` (0 or 1) of at most ``max_rows`` rows.
+    """Learn from ``text`` and ``quality`` (0 or 1) of about ``max_rows`` rows.
 
-    The rows are those with the smallest hashes of their texts. Without rows of
-    both labels the ensemble has no rules and takes every text for good.
+    Without rows of both labels the ensemble has no rules and takes every text
+    for good.
     """
-    rows = labelled.where("text IS NOT NULL AND quality IN (0, 1)")
-    rows = rows.orderBy(F.xxhash64("text"), "quality").limit(max_rows)
+    rows = labelled_sample(labelled, "quality", max_rows)
     values = statistics(F.col("text"))
     names = list(values)
     rows = rows.select(F.col("quality").cast("double").alias("quality"), *[c.alias(n) for n, c in values.items()])
-    rows = checkpointed(rows.coalesce(1))
+    rows = checkpointed(rows)
     if rows.select("quality").distinct().count() < 2:
         return RuleEnsemble((), 4.0)
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows)

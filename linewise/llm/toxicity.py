@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.llm.samples import labelled_sample
+
 # Insults known without any labelled document, and their weight (a log-odds) then.
 INSULTS = ["idiot", "moron", "stupid", "scum", "loser", "pathetic", "worthless", "disgusting", "bastard", "imbecile"]
 INSULT_WEIGHT = 4.0
@@ -129,15 +131,13 @@ class Lexicon:
 
 
 def learn_lexicon(labelled: DataFrame, max_rows: int = 8000) -> Lexicon:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``max_rows`` rows.
+    """Learn from ``text`` and ``toxic`` (0 or 1) of about ``max_rows`` rows.
 
-    The rows are those with the smallest hashes of their texts, so copies are
-    met together and count once. Rows without a text or label are left out.
-    Without rows of both labels the listed insults stand alone.
+    A text with both labels counts as toxic. Without rows of both labels the
+    listed insults stand alone.
     """
-    rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", "toxic")
-    rows = rows.orderBy(F.xxhash64("text"), "toxic").limit(max_rows).collect()
-    examples = {r.text: r.toxic for r in rows}
+    rows = labelled_sample(labelled, "toxic", max_rows).collect()
+    examples = {r.text: r.toxic for r in sorted(rows, key=lambda r: (r.toxic, r.text))}
     toxic = np.array(list(examples.values()))
     weights = {f"{word} ": INSULT_WEIGHT for word in INSULTS}
     if len(set(examples.values())) < 2:
