@@ -12,9 +12,11 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,30 +37,49 @@ PIECE = re.compile(
 CACHED_PIECES = 1_000_000
 
 
+# How the tokenizer cuts a text before it merges bytes.
+CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The tokenizer's vocabulary as bytes.
+
+    Its file writes visible Latin-1 characters as they are, and the other
+    bytes as the characters from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    return {bytes(map(byte.__getitem__, piece)): n for piece, n in vocabulary.items()}
+
+
 class PieceEncoder(dict):
-    """Token ids of texts, as bytes. Pieces seen before are looked up, not encoded again."""
+    """Token ids of texts, as bytes. Pieces seen before are looked up, not encoded again.
+
+    New pieces are encoded from the tokenizer's own vocabulary by tiktoken,
+    which gives the same ids in less time. Texts with special tokens go
+    through the tokenizer whole.
+    """
 
     def __init__(self, path: str, end_id: int):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = merge_ranks(self.tokenizer)
+        self.merges = tiktoken.Encoding("merges", pat_str=CUT, mergeable_ranks=ranks, special_tokens={})
         self.end = np.array([end_id], "<u4").tobytes()
 
-    def learn(self, pieces: list[str]) -> None:
-        """Encode ``pieces`` in one call and keep each one's ids."""
-        encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        cuts = 4 * np.searchsorted(np.array(encoding.word_ids), np.arange(len(pieces) + 1))
-        cuts = cuts.tolist()
-        self.update(zip(pieces, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.merges.encode_ordinary(piece)
+        self[piece] = encoded = pack_ids(f"<{len(ids)}I", *ids)
+        return encoded
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian 32-bit integers."""
         if len(self) > CACHED_PIECES:
             self.clear()
         cut = [PIECE.findall(text or "") for text in texts]
-        if new := list(set().union(*cut).difference(self)):
-            self.learn(new)
         out = [b"".join([*map(self.__getitem__, pieces), self.end]) for pieces in cut]
         for k, text in enumerate(texts):
             if text and any(s in text for s in self.special):
