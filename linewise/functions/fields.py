@@ -21,9 +21,8 @@ DECIMAL_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 # Exact decimal type of one measure, so sums do not depend on row order. Its
 # precision leaves room for sums (+10 digits) and one subtraction to stay exact
-# within Spark's 38-digit limit; larger values fall back to doubles.
-EXACT_DECIMAL = "decimal(26,10)"
-
+# within Spark's 38-digit limit; values that do not fit fall back to doubles.
+EXACT_DECIMAL = "decimal(26,16)"
 
 
 def _col(c: Column | str) -> Column:
@@ -118,10 +117,16 @@ def parse_measure(c: Column | str) -> Column:
     return F.when(is_decimal_number(text), text.try_cast("double"))
 
 
+def exact_decimal(c: Column) -> Column:
+    """A number or its text as an exact decimal; null if that would change its value."""
+    exact = c.try_cast(EXACT_DECIMAL)
+    return F.when(exact.cast("double") == c.try_cast("double"), exact)
+
+
 def parse_exact_measure(c: Column | str) -> Column:
-    """Like :func:`parse_measure` but as an exact decimal; null when it overflows."""
+    """Like :func:`parse_measure` but as an exact decimal; null when it does not fit."""
     text = trim_control(c)
-    return F.when(is_decimal_number(text), text.try_cast(EXACT_DECIMAL))
+    return F.when(is_decimal_number(text), exact_decimal(text))
 
 
 def base_name(c: Column | str) -> Column:

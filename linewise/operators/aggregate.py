@@ -66,7 +66,7 @@ def mean_by(
 
     The result (``mean``, ``n``) can be merged later with :func:`merge_means`.
     """
-    exact_col = exact if exact is not None else F.col(value).try_cast(FX.EXACT_DECIMAL)
+    exact_col = exact if exact is not None else FX.exact_decimal(F.col(value))
     g = df.groupBy(*_cols(keys)).agg(*exact_mean_parts(F.col(value), exact_col))
     return g.where(F.col("_m") > 0).select(
         *_cols(keys),

@@ -52,7 +52,7 @@ def predict_grades(rows: DataFrame, identity: list[str], folds: int = 2) -> Data
     upper-cased, so ``b+`` and ``B+`` are one class.
     """
     labeled = rows.withColumn("label", F.upper(F.col("grade"))).withColumn(
-        "fold", fold_of(*identity, folds=folds)
+        "fold", fold_of("label", *FEATURES, folds=folds)
     )
     for c in FEATURES:
         labeled = labeled.withColumn(c, F.col(c).cast("double"))

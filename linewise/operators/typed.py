@@ -54,7 +54,7 @@ _WS = CONTROL_AND_SPACE
 # text up to the next comma, with the surrounding spaces and control
 # characters left out. Lines get a leading comma, so every match consumes
 # one character at least and an empty first field cannot hide the next.
-_FIELD = rf',{_WS}*("(?:[^"]|"")*"|[^,]*?){_WS}*(?=,|\z)'
+_FIELD = rf',{_WS}*("[^"]*+(?:""[^"]*+)*+"|[^,]*?){_WS}*(?=,|\z)'
 _INTEGER = r"\A[+-]?\d+\z"
 # Characters dropped from the end of a line: spaces, control codes and the
 # commas of trailing empty fields.

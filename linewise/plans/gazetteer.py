@@ -29,7 +29,7 @@ def place_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_key_value_output(spark: SparkSession, path: str, value_type: str) -> DataFrame:
     """Read ``key TAB value`` output back, in written order."""
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n")  # a key may hold a carriage return
     return raw.select(
         F.regexp_extract("value", r"(?s)\A(.*)\t[^\t]*\z", 1).alias("key"),
         F.regexp_extract("value", r"\t([^\t]*)\z", 1).cast(value_type).alias("n"),

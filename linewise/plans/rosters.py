@@ -134,7 +134,7 @@ def test_means_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     rows = roster_rows(spark, folder)
     means = []
     for name in ["test1", "test2", "test3", "test4", "final"]:
-        exact = F.col(name).try_cast(FX.EXACT_DECIMAL)
+        exact = FX.exact_decimal(F.col(name))
         m = F.count(name)
         means.append(
             F.when(

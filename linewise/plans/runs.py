@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from linewise.operators import aggregate as AG
 from linewise.plans import sql as SQL
@@ -48,10 +49,13 @@ def upsert_keyed(spark: SparkSession, target: str, updates: DataFrame, key: str)
     version appears only when its write job commits, and values are absolute,
     so applying the same batch twice leaves the same rows.
     """
+    stored = StructType([*updates.schema, StructField("version", IntegerType())])
     try:
-        current = spark.read.parquet(target)
+        current = spark.read.schema(stored).parquet(target)
         latest = current.agg(F.max("version")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         current, latest = None, None
     version = 0 if latest is None else latest + 1
     rows = updates
@@ -61,7 +65,7 @@ def upsert_keyed(spark: SparkSession, target: str, updates: DataFrame, key: str)
     rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(
         target
     )
-    return spark.read.parquet(target).where(F.col("version") == version).drop("version")
+    return spark.read.schema(stored).parquet(target).where(F.col("version") == version).drop("version")
 
 
 def tally_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,15 +98,21 @@ def score_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tally_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert per-state totals (runs plus batch) into a table keyed by key."""
-    target = fresh_dir(spark, "tally_totals")
+def tally_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Upsert per-state totals (runs plus batch) into the table at ``target``, keyed by key.
+
+    Without a target a new table is started.
+    """
+    target = target or fresh_dir(spark, "tally_totals")
     return upsert_keyed(spark, target, tally_totals(spark, folder), "key")
 
 
-def score_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert per-grade weighted means (runs plus batch) into a table keyed by grade."""
-    target = fresh_dir(spark, "score_totals")
+def score_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Upsert per-grade weighted means (runs plus batch) into the table at ``target``, keyed by grade.
+
+    Without a target a new table is started.
+    """
+    target = target or fresh_dir(spark, "score_totals")
     return upsert_keyed(spark, target, score_totals(spark, folder), "grade")
 
 

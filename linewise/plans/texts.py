@@ -166,17 +166,17 @@ def locator_text(file: str = "file", offset: str = "byte_offset", value: str = "
 
 def write_reversed_lines(rows: DataFrame, out: str) -> None:
     """Write reversed lines into one folder per bucket, ordered by file bytes
-    ascending, then byte offset descending (path keeps equal names apart).
+    ascending, then byte offset descending, then path.
 
-    Each path's lines land in one file; a bucket is spread over many files,
+    Files of one name are written together; a bucket is spread over many files,
     which read in name order give the bucket's order.
     """
     sinks.write_bucket_ranges(
         rows,
         out,
         "bucket",
-        ["file", "path"],
-        [F.col("file").asc(), F.col("path").asc(), F.col("byte_offset").desc()],
+        ["file"],
+        [F.col("file").asc(), F.col("byte_offset").desc(), F.col("path").asc()],
         locator_text(),
     )
 
@@ -206,10 +206,11 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return TK.top_words(text_lines(spark, folder), 100)
 
 
-def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
-    """Distinct words of the corpus, estimated with HyperLogLog++."""
+def approx_distinct_words(spark: SparkSession, folder: str, log_registers: int = 16) -> DataFrame:
+    """Distinct words of the corpus, estimated with a HyperLogLog sketch."""
     words = text_lines(spark, folder).select(F.explode(TX.words("line")).alias("w"))
-    return words.agg(F.approx_count_distinct("w", rsd).cast("double").alias("n_words"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("w", log_registers))
+    return words.agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("n_words"))
 
 
 # DuckDB reference SQL over the tables as views, used by the tests.

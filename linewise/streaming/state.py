@@ -27,7 +27,9 @@ LOG_SCHEMA = "table string, version bigint, folder string"
 def _log(spark: SparkSession, state: str) -> DataFrame | None:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(f"{state}/commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -108,7 +108,7 @@ def test_reversed_buckets_keep_paths_whole_and_ordered(spark, scratch):
             for line in open(os.path.join(folder, part), encoding="utf-8").read().splitlines():
                 locator, reversed_text = line.split("\t", 1)
                 name, offset = locator.rsplit("/", 1)
-                keys.append((name.encode(), reversed_text.split(" ")[1], -int(offset)))
+                keys.append((name.encode(), -int(offset), reversed_text.split(" ")[1]))
                 files_of_path.setdefault(reversed_text.split(" ")[1], set()).add(part)
         assert keys == sorted(keys)
         assert all(len(parts_) == 1 for parts_ in files_of_path.values())
