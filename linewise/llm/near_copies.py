@@ -7,8 +7,9 @@ similarity of their sets.
 
 Every run splits the texts by their shingle at one point. Buckets that are
 still large are split again by shingles at further points that the bucket's
-path chooses, so texts that only share a common passage part. Small buckets
-are compared by brute force. Runs are repeated until the chance to miss a pair
+path chooses, so texts that only share a common passage part. A large bucket
+of near copies is not split but linked to one of them. Small buckets are
+compared by brute force. Runs are repeated until the chance to miss a pair
 is below ``1 - recall``. The texts linked so far are then compared exactly, on
 their whole shingle sets.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,7 @@ BUCKET = 1024  # sketches that are compared by brute force at once
 TILE = 512  # the same for whole shingle sets
 SPLITS = 3  # times that a large bucket is split before its texts are dealt into pairs of tiles
 BRANCHES = 2  # points chosen at each split
+ALIKE = 0.75  # share of a large bucket's texts that must be like its leader to take it for one group
 
 
 def text_key(text: str | None) -> int:
@@ -72,21 +75,57 @@ def shingle_at(point: Column) -> Column:
     return F.substring(F.col("sketch"), point * 4 + 1, F.lit(4))
 
 
-def buckets(texts: DataFrame, runs: int) -> DataFrame:
-    """``path`` and ``key``: which texts to compare. No bucket is much larger than :data:`BUCKET`."""
+def least_agreement(similarity: float, points: np.ndarray | int) -> np.ndarray | float:
+    """The share of ``points`` where similar texts agree at least: three standard deviations below the mean."""
+    return similarity - 3 * np.sqrt(similarity * (1 - similarity) / points)
+
+
+def with_leaders(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Add ``share`` to the rows of large buckets: how many of a bucket's texts are like its ``leader``."""
+
+    @F.pandas_udf("double")
+    def like(own: pd.Series, leading: pd.Series) -> pd.Series:
+        own, leading = (np.frombuffer(b"".join(c), "<u4").reshape(-1, POINTS) for c in (own, leading))
+        return pd.Series(((own == leading).mean(1) >= least_agreement(similarity, POINTS)).astype(float))
+
+    signed = rows.join(texts.select("key", "sketch"), "key")
+    leaders = signed.where("key = leader").select("path", F.col("sketch").alias("leading"))
+    alike = signed.join(leaders, "path").groupBy("path").agg(F.avg(like("sketch", "leading")).alias("share"))
+    return signed.join(alike, "path")
+
+
+def buckets(texts: DataFrame, runs: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """``path`` and ``key``: which texts to compare, in buckets not much larger than :data:`BUCKET`; and edges ``a``, ``b``.
+
+    Splitting cannot part a large group of near copies. So where most texts of
+    a large bucket are like one of them, edges hang the whole bucket on that
+    one, and no text of it is split or compared further. That can only add
+    candidates.
+    """
     step = lambda path, k: F.pmod(F.xxhash64(path, F.lit(k)), F.lit(POINTS)).cast("int")
     down = lambda path, k: F.xxhash64(path, F.lit(k), shingle_at(step(path, k)))
     rows = texts.select("key", F.explode(F.array(*[down(F.lit(-1 - r), r) for r in range(runs)])).alias("path"))
-    out = []
+    compared, edges = [], []
     for level in range(SPLITS + 1):
-        sizes = rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
+        # The smallest key after mixing with the path, so every bucket of a group gets another leader.
+        mix = F.xxhash64("path")
+        sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min(F.col("key").bitwiseXOR(mix)).alias("least"))
+        sizes = sizes.where("n > 1").select("path", "n", F.col("least").bitwiseXOR(mix).alias("leader"))
         rows = checkpointed(rows.join(sizes, "path"))
-        out.append(rows.where(F.col("n") <= BUCKET).select("path", "key"))
+        compared.append(rows.where(F.col("n") <= BUCKET).select("path", "key"))
         rows = rows.where(F.col("n") > BUCKET)
+        if rows.isEmpty():
+            break
+        rows = checkpointed(with_leaders(rows, texts, similarity))
+        edges.append(rows.where(F.col("share") >= ALIKE).select(F.col("key").alias("a"), F.col("leader").alias("b")))
+        rows = rows.where(F.col("share") < ALIKE)
         if level < SPLITS:
             paths = F.explode(F.array(*[down(F.col("path"), k) for k in range(BRANCHES)]))
-            rows = rows.join(texts.select("key", "sketch"), "key").select("key", paths.alias("path")).distinct()
-    return out[0].unionByName(out[1]).unionByName(out[2]).unionByName(out[3]).unionByName(tiled(rows, "path", BUCKET).select("path", "key"))
+            rows = rows.select("key", paths.alias("path")).distinct()
+        else:
+            compared.append(tiled(rows, "path", BUCKET).select("path", "key"))
+    none = texts.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
+    return reduce(DataFrame.unionByName, compared), reduce(DataFrame.unionByName, edges, none)
 
 
 def tiled(rows: DataFrame, group: str, size: int) -> DataFrame:
@@ -111,17 +150,17 @@ def candidate_links(texts: DataFrame, similarity: float, recall: float) -> DataF
         for key, size, own in zip(keys, sizes, sketches):
             signs = np.frombuffer(b"".join(own), "<u4").reshape(-1, POINTS)
             agree = np.array([(signs == row).mean(1) for row in signs])
-            # Three standard deviations below; a small set has few independent points.
-            points = np.minimum(np.minimum(size[:, None], size), POINTS)
-            similar = agree >= similarity - 3 * np.sqrt(similarity * (1 - similarity) / points)
+            # A small set has few independent points.
+            similar = agree >= least_agreement(similarity, np.minimum(np.minimum(size[:, None], size), POINTS))
             first = key[grouped(similar)]
             out.append([(a, b) for a, b in zip(key.tolist(), first.tolist()) if a != b])
         return pd.Series(out)
 
-    members = buckets(texts, n_runs(similarity, recall)).join(texts, "key")
+    compared, known = buckets(texts, n_runs(similarity, recall), similarity)
+    members = compared.join(texts, "key")
     lists = [F.collect_list(c).alias(c) for c in ("key", "size", "sketch")]
     edges = members.groupBy("path").agg(*lists).select(F.explode(linked("key", "size", "sketch")).alias("e"))
-    return edges.select("e.*").distinct()
+    return edges.select("e.*").unionByName(known).distinct()
 
 
 def exact_links(sets: DataFrame, similarity: float) -> DataFrame:

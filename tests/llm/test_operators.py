@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from linewise.llm import chat, pii
+from linewise.llm import chat, near_copies, pii
 from linewise.llm.decontaminate import find_items, remove_items
 from linewise.llm.katz import score_texts, train
 from linewise.llm.near_copies import similarity_classes
@@ -37,8 +37,12 @@ def documents(spark, texts):
 ODD = [None, "", " \n", "!!!", "é", "one", "a " * 50_000]
 
 
-def test_similarity_classes_match_brute_force(spark):
+@pytest.mark.parametrize("bucket", [near_copies.BUCKET, 6])
+def test_similarity_classes_match_brute_force(spark, monkeypatch, bucket):
+    monkeypatch.setattr(near_copies, "BUCKET", bucket)  # six: the groups below are large buckets
     texts = [prose(80) for _ in range(30)]
+    group = prose(150).split()
+    texts += [" ".join([*group[:-1], word]) for word in VOCABULARY[:20]]
     for text in texts[:10]:
         words = text.split()
         for changed in (1, 2, 5):
