@@ -110,4 +110,6 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text: str = "text") -
     # Columns of their own, so each statistic is computed once for all rules.
     values = {f"_{name}": value for name, value in statistics(F.col(text)).items()}
     score = ensemble.score({name[1:]: F.col(name) for name in values})
-    return docs.withColumns(values).withColumn("score", score).drop(*values)
+    # Exploded, so a filter on the score is not pushed below it; there, Spark
+    # would compute the statistics again for every rule.
+    return docs.withColumns(values).withColumn("score", F.explode(F.array(score))).drop(*values)
