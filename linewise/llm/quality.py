@@ -87,7 +87,7 @@ def learn_rules(labelled: DataFrame, max_rows: int = 8000, trees: int = 12, pena
     values = statistics(F.col("text"))
     names = list(values)
     rows = rows.select(F.col("quality").cast("double").alias("quality"), *[c.alias(n) for n, c in values.items()])
-    rows = checkpointed(rows)
+    rows = checkpointed(rows).coalesce(1)  # a bounded sample, read again by every step of the fits
     if rows.select("quality").distinct().count() < 2:
         return RuleEnsemble((), 4.0)
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
