@@ -18,7 +18,7 @@ from linewise.operators import tokens as TK
 from linewise.operators import typed as TY
 from linewise.operators.lines import with_line_positions
 from linewise.operators.ordering import ordinal_by_file
-from linewise.plans.gazetteer import place_lines, read_key_value_output
+from linewise.plans.gazetteer import THRESHOLD, frequent_keys_of, place_lines, read_key_value_output
 from linewise.plans.texts import locator_text, text_lines, write_reversed_lines
 from linewise.session import checkpointed, fresh_dir
 from linewise.sources import sinks
@@ -34,6 +34,13 @@ def key_frequencies_job(spark: SparkSession, input_dir: str, output_dir: str) ->
     return read_key_value_output(spark, output_dir, "bigint")
 
 
+def frequent_keys_job(spark: SparkSession, input_dir: str, output_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Like :func:`key_frequencies_job`, for the keys with more than ``threshold`` data lines."""
+    frequent = frequent_keys_of(TXT.read_ordered_lines(spark, input_dir), threshold)
+    sinks.write_key_value(frequent, output_dir, "key", "n")
+    return read_key_value_output(spark, output_dir, "bigint")
+
+
 def typed_files(
     spark: SparkSession, input_dir: str, parse, schema, quarantine_dir: str | None = None
 ) -> DataFrame:

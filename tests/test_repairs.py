@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from linewise.operators import aggregate as AG
 from linewise.operators import typed as TY
-from linewise.plans import runs
+from linewise.plans import files, runs
 from linewise.plans.gazetteer import read_key_value_output
 from linewise.sources import sinks
 
@@ -41,3 +42,13 @@ def test_upserting_twice_changes_nothing_and_an_empty_batch_is_fine(spark, scrat
     assert read(runs.upsert_keyed(spark, target, batch, "key")) == [("a", 1), ("b", 2)]
     assert read(runs.upsert_keyed(spark, target, batch, "key")) == [("a", 1), ("b", 2)]
     assert read(runs.upsert_keyed(spark, target, batch.where("key = 'a'").withColumn("n", F.lit(5).cast("bigint")), "key")) == [("a", 5), ("b", 2)]
+
+
+def test_frequent_keys_job_writes_to_the_given_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "places.csv").write_text("city,state\n" + "a,TX\n" * 3 + "b,OH\n" * 2)
+    out = str(tmp_path / "out")
+    found = files.frequent_keys_job(spark, str(tmp_path / "in"), out, threshold=2)
+    assert [tuple(r) for r in found.collect()] == [("TX", 3)]
+    with pytest.raises(AnalysisException):
+        files.frequent_keys_job(spark, str(tmp_path / "in"), out)
