@@ -135,18 +135,21 @@ def key_counts(lines: DataFrame, per_file: bool = False, raw: bool = False) -> D
     return g.select(*group, F.col("n").cast("bigint").alias("n"))
 
 
-def key_measure_sums(lines: DataFrame, per_file: bool = False, on_error: str = "skip") -> DataFrame:
+def key_measure_sums(
+    lines: DataFrame, per_file: bool = False, on_error: str = "skip", raw: bool = False
+) -> DataFrame:
     """Mergeable measure sums per key: ``[path,] key, _m, _sdec, _mdec, _sdbl``.
 
     ``_m`` counts measures, ``_sdec`` sums them exactly (over ``_mdec`` of
     them), ``_sdbl`` sums them as doubles; see :func:`exact_mean`. Data lines
     whose measure is missing or not a number are skipped, or with
-    ``on_error="raise"`` fail the job.
+    ``on_error="raise"`` fail the job. With ``raw``, keys are treated as in
+    :func:`key_counts`.
     """
     if on_error not in ("skip", "raise"):
         raise ValueError("on_error must be 'skip' or 'raise'")
-    keyed = keyed_lines(lines, measure=True)
-    g = _key_groups(keyed, measure=True, per_file=per_file)
+    keyed = keyed_lines(lines, measure=True, raw=raw)
+    g = _key_groups(keyed, measure=True, raw=raw, per_file=per_file)
     if on_error == "raise":
         # Folded into the measure count, which every result uses, so the
         # check cannot be pruned away.
@@ -166,14 +169,17 @@ def measure_total() -> Column:
     return F.when(exact_ok, F.col("_sdec").cast("double")).otherwise(F.col("_sdbl"))
 
 
-def key_mean_stats(lines: DataFrame, per_file: bool = False, on_error: str = "skip") -> DataFrame:
+def key_mean_stats(
+    lines: DataFrame, per_file: bool = False, on_error: str = "skip", raw: bool = False
+) -> DataFrame:
     """Mean and count of the measure (the field before the key) per key.
 
     Lines whose measure is not a decimal number are left out (or fail the job
     with ``on_error="raise"``); keys without any measure give no row.
+    With ``raw``, keys keep their padding and quotes, as in :func:`key_counts`.
     Columns ``[path,] key, mean, n``.
     """
-    g = key_measure_sums(lines, per_file, on_error)
+    g = key_measure_sums(lines, per_file, on_error, raw)
     group = ["path", "key"] if per_file else ["key"]
     return g.where(F.col("_m") > 0).select(
         *group,

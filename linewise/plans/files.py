@@ -19,6 +19,7 @@ from linewise.operators import typed as TY
 from linewise.operators.lines import with_line_positions
 from linewise.operators.ordering import ordinal_by_file
 from linewise.plans.gazetteer import THRESHOLD, frequent_keys_of, place_lines, read_key_value_output
+from linewise.plans.rosters import measure_quarantine, write_means
 from linewise.plans.texts import locator_text, text_lines, write_reversed_lines
 from linewise.session import checkpointed, fresh_dir
 from linewise.sources import sinks
@@ -41,6 +42,32 @@ def frequent_keys_job(spark: SparkSession, input_dir: str, output_dir: str, thre
     return read_key_value_output(spark, output_dir, "bigint")
 
 
+def key_means_job(
+    spark: SparkSession, input_dir: str, output_dir: str, quarantine_dir: str | None = None, raw: bool = False
+) -> DataFrame:
+    """Mean score per grade over every roster file under ``input_dir`` (first
+    lines skipped), written as ``key TAB mean`` lines in key order to
+    ``output_dir``, which must not exist. Returns the written rows.
+
+    Lines without a grade or a numeric score go to ``quarantine_dir`` as
+    ``path, line_no, line, reason`` when it is given. With ``raw``, grades keep
+    their padding and quotes.
+    """
+    means = write_means(TXT.read_ordered_lines(spark, input_dir), output_dir, raw)
+    if quarantine_dir is not None:
+        left_out = measure_quarantine(TXT.as_lines_frame(TXT.read_positioned_lines(spark, input_dir)))
+        left_out.withColumnRenamed("seq", "line_no").write.mode("errorifexists").parquet(quarantine_dir)
+    return means
+
+
+def reverse_document_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Reverse every text file under ``input_dir`` into one record ``path, file,
+    text``, written as Parquet to ``output_dir``, which must not exist."""
+    lines = TXT.as_lines_frame(TXT.read_positioned_lines(spark, input_dir))
+    TK.reverse_document(lines).write.mode("errorifexists").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def typed_files(
     spark: SparkSession, input_dir: str, parse, schema, quarantine_dir: str | None = None
 ) -> DataFrame:

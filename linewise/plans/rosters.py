@@ -60,10 +60,16 @@ def key_means(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = roster_lines(spark, folder)
     out = fresh_dir(spark, "key_means")
+    means = write_means(lines, f"{out}/means")
     measure_quarantine(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    means = DL.key_mean_stats(lines).select("key", "mean")
-    sinks.write_key_value(means, f"{out}/means", "key", "mean")
-    written = read_key_value_output(spark, f"{out}/means", "double")
+    return means
+
+
+def write_means(lines: DataFrame, output_dir: str, raw: bool = False) -> DataFrame:
+    """Write the mean per key as ``key TAB mean`` text in key order to
+    ``output_dir``, which must not exist; returns the written rows."""
+    sinks.write_key_value(DL.key_mean_stats(lines, raw=raw), output_dir, "key", "mean")
+    written = read_key_value_output(lines.sparkSession, output_dir, "double")
     return written.select("key", F.col("n").alias("mean"))
 
 

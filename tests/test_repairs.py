@@ -52,3 +52,25 @@ def test_frequent_keys_job_writes_to_the_given_folder(spark, tmp_path):
     assert [tuple(r) for r in found.collect()] == [("TX", 3)]
     with pytest.raises(AnalysisException):
         files.frequent_keys_job(spark, str(tmp_path / "in"), out)
+
+
+def test_key_means_job_writes_means_and_what_it_left_out(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "roster.csv").write_text('name,final,grade\na,10,A\nb,20, A\nc,x,A\nd,7,"B"\n')
+    source, out, left_out = (str(tmp_path / n) for n in ("in", "out", "left_out"))
+    means = files.key_means_job(spark, source, out, left_out)
+    assert [tuple(r) for r in means.collect()] == [("A", 15.0), ("B", 7.0)]
+    assert [(r.line_no, r.line, r.reason) for r in spark.read.parquet(left_out).collect()] == [(3, "c,x,A", "bad_measure")]
+    with pytest.raises(AnalysisException):
+        files.key_means_job(spark, source, out)
+    raw = files.key_means_job(spark, source, out + "-raw", raw=True)
+    assert [tuple(r) for r in raw.collect()] == [(" A", 20.0), ('"B"', 7.0), ("A", 10.0)]
+
+
+def test_reverse_document_job_writes_one_record_per_file(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("one two\n\nthree\n")
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    assert [(r.file, r.text) for r in files.reverse_document_job(spark, source, out).collect()] == [("a.txt", "three\n\ntwo one")]
+    with pytest.raises(AnalysisException):
+        files.reverse_document_job(spark, source, out)
