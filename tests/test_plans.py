@@ -7,6 +7,8 @@ import os
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from linewise.plans import gazetteer, rosters, runs, texts
 
@@ -15,6 +17,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# A window without partition keys gets all its rows in one task. Running sums of
+# the totals per partition (``_part``) may do so: they are one row per partition.
+WHOLE_TABLE_WINDOW = re.compile(r"Window \[(?!sum\(_w#\d+L\) windowspecdefinition\(_part#).*\n.*Sort \[.*\n.*Exchange SinglePartition")
+
 # Every table job except the classifier (Spark ML) and the two top-k
 # reports, whose only global window ranks the k rows left after a per-task
 # top-k.
@@ -35,8 +41,14 @@ JOBS = [
 def test_no_python_and_no_global_window(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # A window with an empty partition spec runs in one task.
-    assert not re.search(r"Window \[[^\]]*\], \[\]", plan)
+    assert not WHOLE_TABLE_WINDOW.search(plan)
+
+
+def test_a_whole_table_window_is_recognised(spark):
+    rows = spark.range(10)
+    numbered = rows.select("id", F.row_number().over(Window.orderBy("id")))
+    by_key = rows.select("id", F.row_number().over(Window.partitionBy(F.col("id") % 3).orderBy("id")))
+    assert WHOLE_TABLE_WINDOW.search(_plan(numbered)) and not WHOLE_TABLE_WINDOW.search(_plan(by_key))
 
 
 def test_counts_shuffle_only_aggregates(spark, data_dir):
