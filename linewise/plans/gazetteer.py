@@ -160,14 +160,16 @@ def approx_top_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_cities(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct city names per state code, estimated with HyperLogLog++.
+def approx_distinct_cities(spark: SparkSession, folder: str, log_registers: int = 14) -> DataFrame:
+    """Distinct city names per state code, estimated with a HyperLogLog sketch.
 
     Every key of the line counts is listed; a key without cities gets 0.
     """
     keyed = keyed_data_lines(place_lines(spark, folder))
+    # A sketch ignores empty strings; the prefix makes an empty name count.
+    names = F.hll_sketch_agg(F.concat(F.lit("="), "city"), log_registers)
     cities = keyed.groupBy("key").agg(
-        F.approx_count_distinct("city", rsd).cast("double").alias("n_cities"),
+        F.hll_sketch_estimate(names).cast("double").alias("n_cities"),
         F.max("_ok").alias("_ok"),
     )
     return cities.where(F.col("_ok") == 1).select("key", "n_cities")
