@@ -23,7 +23,8 @@ from linewise.session import checkpointed
 # Benchmark text that one automaton holds; more text makes more passes.
 BLOCK_BYTES = 16 << 20
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# A word as it stands in a text, capitals included; numbered as split_words does.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 FOUND = T.StructType([
     T.StructField("n_words", T.LongType()),

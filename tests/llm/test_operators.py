@@ -77,6 +77,14 @@ def test_marked_words_match_brute_force(spark):
     assert 1 not in kept and kept[2] == "clean" and items[0][25:85] not in kept[0]
 
 
+def test_passages_are_cut_at_their_place_after_words_in_capitals(spark):
+    item = prose(12)
+    bench = spark.createDataFrame([("a", item)], "item_id string, text string")
+    before, after = "A B. I SAW é X: " + prose(20) + " ", " " + prose(20) + " I"
+    texts = [before + item + after, before + item.upper() + after]
+    assert [r.text for r in remove_items(documents(spark, texts), bench).collect()] == [before + after] * 2
+
+
 def test_packed_pieces_give_back_every_token(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [prose(700), "it's <|endoftext|> 12²", *ODD]
