@@ -31,7 +31,6 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 LONGEST = 4  # words of a span
 CONTEXT = 3  # words looked at on either side of a word with a digit or "@"
-LONGEST_PASSAGE = 200  # words; what follows starts a passage of its own
 MARK = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"\S+")
 EDGES = "\"'`.,;:!?()[]{}<>*$#%&|=/"
@@ -105,17 +104,17 @@ def span_features(span: str, before: str, after: str) -> tuple[str, ...]:
 
 
 class SpanModel:
-    """Semi-Markov conditional random field over the words of a short passage."""
+    """Semi-Markov conditional random field over the words of a passage."""
 
     def __init__(self):
         self.weights: defaultdict[tuple[str, str], float] = defaultdict(float)
 
-    def segments(self, words: list[str]) -> list[list[tuple[int, str | None, tuple[str, ...]]]]:
+    def segments(self, words: list[str]) -> Iterator[list[tuple[int, str | None, tuple[str, ...]]]]:
         """For each end place, the segments that may end there: start, kind, features.
 
-        A segment without a kind is one ordinary word and scores 0.
+        A segment without a kind is one ordinary word and scores 0. They come
+        one place at a time, as those of a long passage would fill the memory.
         """
-        out = []
         for end in range(1, len(words) + 1):
             own = [(end - 1, None, ())]
             for start in range(max(0, end - LONGEST), end):
@@ -127,8 +126,7 @@ class SpanModel:
                 after = words[end].strip(EDGES).lower() if end < len(words) else ""
                 found = span_features(" ".join(words[start:end]).strip(EDGES), before, after)
                 own += [(start, kind, found) for kind in KINDS]
-            out.append(own)
-        return out
+            yield own
 
     def score(self, kind: str | None, features: tuple[str, ...]) -> float:
         return sum(self.weights.get((kind, f), 0.0) for f in features)
@@ -148,7 +146,7 @@ class SpanModel:
 
     def learn(self, words: list[str], truth: set[tuple[int, int, str]], rate: float) -> None:
         """One step up the gradient of the log-likelihood: seen features less expected ones."""
-        segments = self.segments(words)
+        segments = list(self.segments(words))
         scores = [[self.score(k, f) for _, k, f in own] for own in segments]
         total = lambda logs: (top := max(logs)) + math.log(sum(math.exp(x - top) for x in logs))
         forward = [0.0]
@@ -225,17 +223,31 @@ def trained_model(n_examples: int = 1500, rounds: int = 3) -> SpanModel:
     return model
 
 
+def context_start(text: str, at: int) -> int:
+    """Where the :data:`CONTEXT` words before the word at ``at`` start."""
+    reach = 200
+    while True:
+        earliest = max(0, at - reach)
+        starts = [m.start() for m in TOKEN.finditer(text, earliest, at + 1)]
+        if not earliest or len(starts) > CONTEXT + 1:  # the first may be the rest of a word
+            return starts[-CONTEXT - 1 :][0]
+        reach *= 2
+
+
 def passages(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Word offsets of the passages around words with a digit or an ``@``."""
+    """Word offsets of the passages around words with a digit or an ``@``.
+
+    A passage ends where :data:`CONTEXT` words without either follow. The next
+    one may begin with these words again, but no word with a digit or an ``@``
+    is in two passages.
+    """
     end = 0
     while mark := MARK.search(text, end):
-        earliest = max(end, mark.start() - 200)
-        starts = [m.start() for m in TOKEN.finditer(text, earliest, mark.end())]
         near, plain = [], 0
-        for m in TOKEN.finditer(text, starts[-CONTEXT - 1 :][0]):
+        for m in TOKEN.finditer(text, context_start(text, mark.start())):
             near.append(m.span())
             plain = 0 if m.end() <= mark.start() or MARK.search(m[0]) else plain + 1
-            if plain == CONTEXT or len(near) == LONGEST_PASSAGE:
+            if plain == CONTEXT:
                 break
         yield near
         end = near[-1][1]
