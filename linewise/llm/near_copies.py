@@ -75,9 +75,14 @@ def shingle_at(point: Column) -> Column:
     return F.substring(F.col("sketch"), point * 4 + 1, F.lit(4))
 
 
-def least_agreement(similarity: float, points: np.ndarray | int) -> np.ndarray | float:
-    """The share of ``points`` where similar texts agree at least: three standard deviations below the mean."""
-    return similarity - 3 * np.sqrt(similarity * (1 - similarity) / points)
+def least_agreement(similarity: float, points: np.ndarray | int, deviations: float = 4.5) -> np.ndarray | float:
+    """The share of ``points`` where similar texts agree at least, so many standard deviations below the mean.
+
+    All runs use the same sketches, so a pair below this is lost for good. The
+    lower tail is longer than a normal distribution's: three deviations would
+    lose up to 4 in 1,000 pairs, 4.5 lose less than 1 in 10,000.
+    """
+    return similarity - deviations * np.sqrt(similarity * (1 - similarity) / points)
 
 
 def with_leaders(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -86,7 +91,8 @@ def with_leaders(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFr
     @F.pandas_udf("double")
     def like(own: pd.Series, leading: pd.Series) -> pd.Series:
         own, leading = (np.frombuffer(b"".join(c), "<u4").reshape(-1, POINTS) for c in (own, leading))
-        return pd.Series(((own == leading).mean(1) >= least_agreement(similarity, POINTS)).astype(float))
+        # This only chooses between linking and splitting a bucket, so a closer bound loses no pair.
+        return pd.Series(((own == leading).mean(1) >= least_agreement(similarity, POINTS, 3)).astype(float))
 
     signed = rows.join(texts.select("key", "sketch"), "key")
     leaders = signed.where("key = leader").select("path", F.col("sketch").alias("leading"))

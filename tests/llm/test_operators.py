@@ -19,7 +19,7 @@ from linewise.llm.notices import find_notices
 from linewise.llm.packing import pack
 from linewise.llm.quality import learn_rules, score_quality
 from linewise.llm.toxicity import learn_lexicon, score_toxicity
-from linewise.llm.words import split_words
+from linewise.llm.words import shingle_set, split_words
 
 RNG = random.Random(3)
 VOCABULARY = ["".join(RNG.choices("abcdefgh", k=4)) for _ in range(300)]
@@ -60,6 +60,18 @@ def test_similarity_classes_match_brute_force(spark, monkeypatch, bucket):
     assert similarity_classes(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_similar_texts_with_unlike_sketches_are_linked(spark):
+    rng, pairs = random.Random(5), []
+    while len(pairs) < 3:
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(37)]
+        texts = " ".join(words[:34]), " ".join(words[:31] + words[34:])  # share 27 of 33 shingles
+        signs = [np.frombuffer(near_copies.sketch(shingle_set(t)), "<u4") for t in texts]
+        if (signs[0] == signs[1]).mean() < 0.57:
+            pairs.append(texts)
+    rows = similarity_classes(documents(spark, [t for pair in pairs for t in pair])).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in rows) == [(i, i - i % 2, 1) for i in range(6)]
+
+
 def test_marked_words_match_brute_force(spark):
     items = [prose(25), prose(12), prose(3), VOCABULARY[0], None, ""]
     texts = [prose(30) + " " + items[0][20:90] + " " + prose(5), items[2], prose(40), *ODD]
