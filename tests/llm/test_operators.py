@@ -148,6 +148,22 @@ def test_neighbours_are_found(spark):
     assert found >= 0.9 * 300 and {r.query_id for r in got} == set(range(0, 600, 20))
 
 
+def test_neighbours_are_found_in_regions_of_any_density(spark):
+    rng = np.random.default_rng(2)
+    spread = np.repeat([0.001, 0.1, 1.0, 5.0], [400, 100, 100, 100])
+    vectors = rng.standard_normal((700, 16)) * spread[:, None] + np.repeat(rng.standard_normal((4, 16)) * 50, [400, 100, 100, 100], 0)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table.where("vec_id % 10 = 0"), table).collect()
+    found = dict.fromkeys(spread.tolist(), 0)
+    for query in range(0, 700, 10):
+        distances = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        distances[query] = np.inf
+        own = [r.vec_id for r in got if r.query_id == query]
+        assert len(own) == 10
+        found[float(spread[query])] += len(set(own) & set(np.argsort(distances)[:10].tolist()))
+    assert found[0.001] >= 0.9 * 400 and all(found[s] >= 0.9 * 100 for s in (0.1, 1.0, 5.0))
+
+
 def test_pair_probabilities_sum_to_one(spark):
     texts = ["a b a c", "a b b", "c a b", "d"]
     model = train(documents(spark, texts))
