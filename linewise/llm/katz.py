@@ -1,20 +1,20 @@
 """Katz backoff language model over white-space tokens.
 
-Token counts of the whole corpus are kept in a table. Pairs of tokens get
-counts of their own if they make up a given share of all tokens; the model
-backs off to single tokens for all others. Counts are discounted by the
-Good-Turing estimate, and each history's backoff weight is set so that its
-probabilities sum to one.
+The counts of all tokens and of all pairs of tokens are kept in tables. The
+model backs off to single tokens for pairs that never occurred. Counts are
+discounted by the Good-Turing estimate, and each history's backoff weight is
+set so that its probabilities sum to one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.words import TO_TOKENS, word_hashes
@@ -70,80 +70,87 @@ def pairs_in(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where((places >= 0) & (before >= 0), before * len(frequent) + places, -1)
 
 
-def counted(texts: DataFrame, numbers) -> DataFrame:
-    """How often each value of ``numbers(tokens)`` occurs: ``token`` and ``n``, added up in each task first."""
+def counted_pairs(texts: DataFrame) -> DataFrame:
+    """How often each token follows each other one: ``before``, ``token`` and ``n``, added up in each task first."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            values, n = np.unique(numbers(tokens_of(frame["text"])[0]), return_counts=True)
-            yield pd.DataFrame({"token": values, "n": n})
+            tokens = tokens_of(frame["text"])[0]
+            before = np.concatenate((END, tokens[:-1]))
+            yield pd.DataFrame({"before": before, "token": tokens}).value_counts(sort=False).reset_index(name="n")
 
-    return texts.select("text").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    pairs = texts.select("text").mapInPandas(count, "before long, token long, n long")
+    return pairs.groupBy("before", "token").agg(F.sum("n").alias("n"))
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    folder = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def factors_of(counts: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
+    """The discounts for a whole table of counts ``n``, and how many rows have each small count."""
+    few = {r["n"]: r["count"] for r in counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+    return discounts(few), few
+
+
+def discounted_column(factors: np.ndarray) -> Column:
+    factor = F.element_at(F.array(*map(F.lit, factors.tolist())), F.least("n", F.lit(DISCOUNTED)).cast("int") + 1)
+    return F.when(F.col("n") > DISCOUNTED, F.col("n")).otherwise(factor * F.col("n"))
 
 
 @dataclass
 class Model:
-    """Frequent tokens (sorted) and pairs with their log10 probabilities; ``counts`` has all tokens."""
+    """``tokens`` and ``pairs`` are tables of all log10 probabilities; the arrays repeat those of the frequent ones."""
 
-    counts: DataFrame
+    tokens: DataFrame
+    pairs: DataFrame
     total: int
     types: int
-    factors: np.ndarray
     unknown: float
-    frequent: np.ndarray
-    token_counts: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    pair_scores: np.ndarray
+    frequent: tuple[np.ndarray, ...]
 
     def arrays(self) -> tuple[np.ndarray, ...]:
-        """What scoring needs of the frequent tokens and pairs."""
-        single = np.log10(discounted(self.token_counts, self.factors) / max(self.total, 1))
-        return self.frequent, self.token_counts, single, self.backoff, self.pairs, self.pair_scores
+        """Frequent tokens (sorted), their counts, probabilities and backoff weights; frequent pairs and their probabilities."""
+        return self.frequent
 
 
 def train(texts: DataFrame, share: float = 1e-6) -> Model:
     """Learn from the column ``text``; null texts count as empty.
 
-    Pairs that are at least ``share`` of all tokens get probabilities of their
-    own. There are at most ``1 / share`` of them, and of tokens as frequent,
-    whatever the size of the corpus, so these fit into every task. Rarer tokens
-    stay in the table of counts.
+    Tokens and pairs that are at least ``share`` of all tokens are also kept in
+    arrays for every task. There are at most ``1 / share`` of each, whatever the
+    size of the corpus. ``share`` does not change any probability.
     """
-    spark = texts.sparkSession
-    folder = fresh_dir(spark, "token-counts")
-    counted(texts, lambda tokens: tokens).write.parquet(folder)
-    counts = spark.read.parquet(folder)
+    pairs = written(counted_pairs(texts), "pair-counts")
+    counts = written(pairs.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    few = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
-    factors = discounts({r["n"]: r["count"] for r in few})
-    lost = sum(r["count"] * (r["n"] - float(discounted(np.array(r["n"]), factors))) for r in few)
+    factors, few = factors_of(counts)
+    lost = sum(count * (n - float(discounted(np.array(n), factors))) for n, count in few.items())
     unknown = lost / total if lost else 1 / (total + 1)
 
-    common = counts.where(F.col("n") >= share * total).orderBy("token").toPandas()
-    frequent, token_counts = common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    pair_counts = counted(texts, lambda tokens: pairs_in(tokens, frequent)).where("token >= 0")
-    if share * total > 1:
-        pair_counts = pair_counts.where(F.col("n") >= share * total)
-    pairs = pair_counts.orderBy("token").toPandas()
-    numbers, n = pairs["token"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-    return Model(counts, total, types, factors, unknown, frequent, token_counts, *weighed(numbers, n, token_counts, factors, total))
-
-
-def weighed(
-    pairs: np.ndarray, n: np.ndarray, token_counts: np.ndarray, factors: np.ndarray, total: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Backoff weights of all frequent tokens, the pairs, and the pairs' probabilities, as log10."""
-    size = max(len(token_counts), 1)
-    history, token = np.divmod(pairs, size)
-    own = discounted(n, discounts(dict(zip(*map(np.ndarray.tolist, np.unique(n, return_counts=True))))))
-    seen = np.bincount(history, own, size)[: len(token_counts)]
+    single = counts.select("token", (discounted_column(factors) / max(total, 1)).alias("single"))
+    own = discounted_column(factors_of(pairs)[0])
+    sums = pairs.withColumn("own", own).join(single, "token").groupBy(F.col("before").alias("token"))
+    sums = sums.agg(F.sum("own").alias("seen"), F.sum("single").alias("covered"))
     # A history that is left no probability for other tokens gets half an event for them.
-    events = np.maximum(token_counts, seen + 0.5)
-    single = discounted(token_counts, factors) / max(total, 1)
-    covered = np.bincount(history, single[token], size)[: len(token_counts)]
-    backoff = (1 - seen / events) / (1 - covered)
-    return np.log10(backoff), pairs, np.log10(own / events[history])
+    events = F.greatest(F.col("n"), F.col("seen") + 0.5)
+    backoff = (1 - F.col("seen") / events) / F.greatest(1 - F.col("covered"), F.lit(unknown))
+    tokens = counts.join(single, "token").join(sums, "token").select(
+        "token", "n", F.log10("single").alias("single"), F.log10(events).alias("events"), F.log10(backoff).alias("backoff")
+    )
+    tokens = written(tokens, "token-scores")
+    histories = tokens.select(F.col("token").alias("before"), "events")
+    pairs = written(pairs.join(histories, "before").select("before", "token", "n", (F.log10(own) - F.col("events")).alias("score")), "pair-scores")
+
+    common = tokens.where(F.col("n") >= share * total).orderBy("token").toPandas()
+    frequent = common["token"].to_numpy(np.int64)
+    often = pairs.where(F.col("n") >= share * total).toPandas()
+    numbers = places_in(frequent, often["before"].to_numpy(np.int64)) * len(frequent) + places_in(frequent, often["token"].to_numpy(np.int64))
+    order = np.argsort(numbers)
+    arrays = frequent, *(common[c].to_numpy() for c in ("n", "single", "backoff")), numbers[order], often["score"].to_numpy()[order]
+    return Model(tokens, pairs, total, types, unknown, arrays)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -152,54 +159,58 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     ``score`` is the log10 probability of the text under the model, and
     ``base_score`` that of its tokens alone with half a count added to each.
     A token's probability is that of the pair with the token before it, or else
-    the backoff weight of the token before times its own. Frequent tokens are
-    scored where the text is; the others are looked up in the table of counts.
-    No token in that join has more than a small share of all rows.
+    the backoff weight of the token before times its own. Frequent tokens and
+    pairs are scored where the text is; the others are looked up in the tables.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model.arrays())
-    space = np.log10(model.total + 0.5 * (model.types + 1))
+    space = float(np.log10(model.total + 0.5 * (model.types + 1)))
+    fields = ["n_tokens", "base_score", "score", "rare", "before", "token"]
 
-    @F.pandas_udf("struct<n_tokens: long, base_score: double, score: double, rare: array<long>>")
+    @F.pandas_udf("struct<n_tokens: long, base_score: double, score: double, rare: array<long>, before: array<long>, token: array<long>>")
     def started(texts: pd.Series) -> pd.DataFrame:
-        frequent, counts, single, backoff, pairs, pair_scores = shared.value
+        frequent, counts, _, _, pairs, pair_scores = shared.value
         out = []
         for at in range(0, len(texts), TEXTS):
             tokens, starts = tokens_of(texts[at : at + TEXTS])
+            before = np.concatenate((END, tokens[:-1]))
             places = places_in(frequent, tokens)
-            before = np.concatenate((places_in(frequent, END), places[:-1]))
             pair = places_in(pairs, pairs_in(tokens, frequent))
             # One more element at the end of each array answers for place -1.
             base = np.append(np.log10(counts + 0.5) - space, 0.0)[places]
-            alone = np.append(single, 0.0)[places] + np.append(backoff, 0.0)[before]
-            score = np.where(pair >= 0, np.append(pair_scores, 0.0)[pair], alone)
+            score = np.append(pair_scores, 0.0)[pair]
             ends = np.append(starts[1:], len(tokens))
-            rare = [tokens[s:e][places[s:e] < 0] for s, e in zip(starts, ends)]
+            parts = [slice(s, e) for s, e in zip(starts, ends)]
+            picked = lambda values, missing: [values[p][missing[p] < 0] for p in parts]
             sums = np.add.reduceat(base, starts), np.add.reduceat(score, starts)
-            out.append(pd.DataFrame({"n_tokens": ends - starts, "base_score": sums[0], "score": sums[1], "rare": rare}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["n_tokens", "base_score", "score", "rare"])
+            lists = picked(tokens, places), picked(before, pair), picked(tokens, pair)
+            out.append(pd.DataFrame(dict(zip(fields, (ends - starts, *sums, *lists)))))
+        return pd.concat(out) if out else pd.DataFrame(columns=fields)
 
-    folder = fresh_dir(spark, "scores")
     kept = [c for c in docs.columns if c != "text"]
-    begun = docs.withColumn("s", started("text")).select(F.monotonically_increasing_id().alias("_row"), *kept, "s.*")
-    begun.write.parquet(folder)
-    begun = spark.read.parquet(folder)
-
-    n = F.coalesce("n", F.lit(0))
-    factor = F.element_at(F.array(*map(F.lit, model.factors.tolist())), F.least(n, F.lit(DISCOUNTED)).cast("int") + 1)
-    known = F.when(n > DISCOUNTED, n).otherwise(factor * n) / max(model.total, 1)
-    rare = begun.select("_row", F.explode("rare").alias("token")).join(model.counts, "token", "left")
-    rare = rare.groupBy("_row").agg(
-        F.count("n").alias("n_rare_known"),
-        F.count("*").alias("n_rare"),
-        F.sum(F.log10(n + 0.5) - float(space)).alias("rare_base"),
-        F.sum(F.log10(F.when(n > 0, known).otherwise(model.unknown))).alias("rare_score"),
+    own = F.struct(*kept).alias("own")
+    begun = written(docs.withColumn("s", started("text")).select(F.monotonically_increasing_id().alias("_row"), own, "s.*"), "scores")
+
+    asked = begun.select("_row", F.explode(F.arrays_zip("before", "token")).alias("p")).select("_row", "p.*")
+    found = asked.join(model.pairs.select("before", "token", F.col("score").alias("pair_score")), ["before", "token"], "left")
+    unseen = lambda c: F.collect_list(F.when(F.col("pair_score").isNull(), F.col(c))).alias(f"unseen_{c}")
+    found = written(found.groupBy("_row").agg(F.sum("pair_score").alias("pair_score"), unseen("before"), unseen("token")), "pairs-found")
+
+    uses = [(begun, "rare", "base"), (found, "unseen_token", "single"), (found, "unseen_before", "backoff")]
+    looked = reduce(DataFrame.unionByName, [t.select("_row", F.explode(c).alias("token"), F.lit(use).alias("use")) for t, c, use in uses])
+    looked = looked.join(model.tokens, "token", "left")
+    is_base = F.col("use") == "base"
+    value = F.when(F.col("use") == "single", F.coalesce("single", F.lit(float(np.log10(model.unknown))))).otherwise(F.coalesce("backoff", F.lit(0.0)))
+    looked = looked.groupBy("_row").agg(
+        F.count_if(is_base & F.col("n").isNull()).alias("n_unknown"),
+        F.sum(F.when(is_base, F.log10(F.coalesce("n", F.lit(0)) + 0.5) - space)).alias("rare_base"),
+        F.sum(F.when(~is_base, value)).alias("backed_off"),
     )
     zero = lambda name: F.coalesce(name, F.lit(0))
-    return begun.join(rare, "_row", "left").select(
-        *kept,
+    return begun.join(found.select("_row", "pair_score"), "_row", "left").join(looked, "_row", "left").select(
+        *[F.col("own")[c].alias(c) for c in kept],
         "n_tokens",
-        (F.col("n_tokens") - zero("n_rare") + zero("n_rare_known")).alias("n_known"),
+        (F.col("n_tokens") - zero("n_unknown")).alias("n_known"),
         (F.col("base_score") + zero("rare_base")).alias("base_score"),
-        (F.col("score") + zero("rare_score")).alias("score"),
+        (F.col("score") + zero("pair_score") + zero("backed_off")).alias("score"),
     )

@@ -180,6 +180,16 @@ def test_pair_probabilities_sum_to_one(spark):
         assert (10 ** scores[own]).sum() + rest == pytest.approx(1)
 
 
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    texts = ["a b a c", "a b b", "c a b", "d", "d a c c b"]
+    docs = documents(spark, [*texts, "d b unseen a", *ODD])
+    scores = []
+    for share in (1e-6, 0.2):  # with the second, most tokens and pairs are rare
+        rows = score_texts(docs, train(documents(spark, texts), share)).orderBy("doc_id").collect()
+        scores.append([x for r in rows for x in (r.n_known, r.base_score, r.score)])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_personal_data_in_known_and_other_notations(spark):
     text = "mail a.b@c.example.org or +1 (555) 123-4567, from 10.0.0.1 token = \"0f3a9c0f3a9c0f3a9c0f3a9c0f3a9c0f3a9c0f3a\" in 2024"
     found = pii.find_personal_data(documents(spark, [text, *ODD])).orderBy("doc_id").collect()
