@@ -20,6 +20,7 @@ from linewise.llm.notices import find_notices
 from linewise.llm.packing import pack
 from linewise.llm.pii import PATTERN_KINDS, find_personal_data
 from linewise.llm.quality import learn_rules, score_quality
+from linewise.llm.spelling import spelling_groups
 from linewise.llm.toxicity import learn_lexicon, score_toxicity
 from linewise.session import table
 
@@ -128,3 +129,24 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_texts(docs, model)
     train_tokens = F.lit(model.total).cast("long").alias("train_tokens")
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def spelling_variants(spark: SparkSession, folder: str, least: int = 5) -> DataFrame:
+    """Words of Latin letters that stand at least ``least`` times in the documents, with their usual spellings.
+
+    One in 199 words, chosen by a checksum of document and word, loses a letter
+    first, so that the texts hold misspellings of every frequent word.
+    """
+    docs = table(spark, folder, "documents")
+    upper = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    lowered = F.translate("text", upper, upper.lower())
+    runs = docs.select(
+        F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":")).alias("prefix"),
+        F.explode(F.regexp_extract_all(lowered, F.lit("[A-Za-z\u00C0-\u00FF]+"), F.lit(0))).alias("run"),
+    )
+    # One letter may go, so shorter words never count.
+    runs = runs.where(F.length("run") >= 6).withColumn("sum", F.crc32(F.concat("prefix", "run").cast("binary")))
+    at = (F.col("sum") % F.length("run")).cast("int")
+    less = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
+    words = runs.select(F.when(F.col("sum") % 199 == 0, less).otherwise(F.col("run")).alias("word"))
+    return spelling_groups(words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least))
