@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.llm.collocations import collocations
 from linewise.llm.decontaminate import find_items, n_marked
 from linewise.llm.katz import score_texts, train
 from linewise.llm.near_copies import similarity_classes
@@ -150,3 +151,8 @@ def spelling_variants(spark: SparkSession, folder: str, least: int = 5) -> DataF
     less = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
     words = runs.select(F.when(F.col("sum") % 199 == 0, less).otherwise(F.col("run")).alias("word"))
     return spelling_groups(words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, folder, "documents").select("text", "lang"))

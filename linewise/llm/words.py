@@ -32,23 +32,37 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
-def word_hashes(text: str | None, table: bytes = TO_WORDS) -> np.ndarray:
-    """One 64-bit hash for each word of ``text`` as ``table`` cuts it, in order.
+def hashed_runs(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and 64-bit hashes of all runs of bytes of ``data`` that are ``inside`` a word.
 
-    A word's hash is a polynomial in its bytes, so one pass over the text's
-    bytes gives all of them.
+    A run's hash is a polynomial in its bytes, so one pass over the bytes gives
+    all of them. Each byte counts one more than it is, so zeros count too.
     """
-    data = np.frombuffer((text or "").encode().translate(table), np.uint8)
-    inside = data != 32
     edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.empty(0, np.uint64)
-    letters = data[inside].astype(np.uint64)
+        return starts, ends, np.empty(0, np.uint64)
+    lengths = ends - starts
+    letters = data[inside].astype(np.uint64) + np.uint64(1)
     firsts = np.cumsum(lengths) - lengths
     powers = np.cumprod(np.full(int(lengths.max()), _FACTOR))
     place = np.arange(len(letters)) - np.repeat(firsts, lengths)
-    return mixed(np.add.reduceat(letters * powers[place], firsts))
+    return starts, ends, mixed(np.add.reduceat(letters * powers[place], firsts))
+
+
+def word_hashes(text: str | None, table: bytes = TO_WORDS) -> np.ndarray:
+    """One 64-bit hash for each word of ``text`` as ``table`` cuts it, in order."""
+    data = np.frombuffer((text or "").encode().translate(table), np.uint8)
+    return hashed_runs(data, data != 32)[2]
+
+
+def hashed_sequences(words: np.ndarray, width: int, seed: np.ndarray | int = 0) -> np.ndarray:
+    """One hash for every ``width`` consecutive hashes of ``words``, in order; ``seed`` may differ by place."""
+    n = max(len(words) - width + 1, 0)
+    total = np.zeros(n, np.uint64) + (seed[:n] if isinstance(seed, np.ndarray) else np.uint64(seed))
+    for k in range(width):
+        total = total * _FACTOR + words[k : n + k]
+    return mixed(total)
 
 
 def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
@@ -59,8 +73,4 @@ def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
     words = word_hashes(text)
     if not len(words):
         return words
-    width = min(width, len(words))
-    total = np.zeros(len(words) - width + 1, np.uint64)
-    for k in range(width):
-        total = total * _FACTOR + words[k : len(words) - width + 1 + k]
-    return np.unique(mixed(total))
+    return np.unique(hashed_sequences(words, min(width, len(words))))
