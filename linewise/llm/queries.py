@@ -21,6 +21,7 @@ from linewise.llm.notices import find_notices
 from linewise.llm.packing import pack
 from linewise.llm.pii import PATTERN_KINDS, find_personal_data
 from linewise.llm.quality import learn_rules, score_quality
+from linewise.llm.repeats import remove_repeats
 from linewise.llm.spelling import spelling_groups
 from linewise.llm.toxicity import learn_lexicon, score_toxicity
 from linewise.session import table
@@ -156,3 +157,9 @@ def spelling_variants(spark: SparkSession, folder: str, least: int = 5) -> DataF
 def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations(table(spark, folder, "documents").select("text", "lang"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in passages of 35 words and more, and a digest of the rest."""
+    cleaned = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

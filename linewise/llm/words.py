@@ -16,6 +16,8 @@ TO_WORDS = bytes(
 )
 # The same for tokens, which only white space separates.
 TO_TOKENS = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 32 or 9 <= b <= 13 else b for b in range(256))
+# And for words that keep their case.
+TO_SPACES = bytes(32 if b == 32 or 9 <= b <= 13 else b for b in range(256))
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
