@@ -90,3 +90,18 @@ def ordinal_by_file(
     return join_per_file(positioned, starts, "line_no").withColumn(
         "ordinal", (F.col("_start") + place).cast("bigint")
     ).drop("_lines", "_start")
+
+
+def competition_rank(df: DataFrame, group: str, score: str, rank: str = "rank", ranked: str = "ranked") -> DataFrame:
+    """Add 1 plus the number of rows of the group with a higher ``score``, and the group's rows with a score.
+
+    Equal scores share a rank; a row without a score has none. Rows are counted
+    per group and score first and the running sums go over these counts, so a
+    large group is never sorted as a whole.
+    """
+    counts = df.where(F.col(score).isNotNull()).groupBy(group, score).agg(F.count(F.lit(1)).alias("_n"))
+    scores = Window.partitionBy(group).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
+    above = counts.select(group, score, (F.coalesce(F.sum("_n").over(scores), F.lit(0)) + 1).alias(rank))
+    totals = counts.groupBy(group).agg(F.sum("_n").alias(ranked))
+    out = df.join(above, [group, score], "left").join(totals, group, "left")
+    return out.select(*df.columns, rank, F.coalesce(ranked, F.lit(0)).cast("bigint").alias(ranked))

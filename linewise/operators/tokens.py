@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linewise.functions import text as TX
 from linewise.functions.fields import base_name, strip_final_cr
 from linewise.operators.aggregate import global_top_k, ordered_join, top_k_per_group
-from linewise.operators.lines import with_line_positions
+from linewise.operators.lines import CHUNK_BITS, with_line_positions
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -93,6 +93,22 @@ def word_file_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def inverted_index(lines: DataFrame) -> DataFrame:
+    """``word, path, n, line_nos``: for every word and file, its occurrences
+    and the ascending numbers of the lines that hold it, each once.
+
+    Posting lists are built in pieces of 65,536 lines. Each piece is sorted by
+    itself and the sorted pieces are joined, so a word found in every line of a
+    huge file is never sorted as a whole.
+    """
+    words = with_line_positions(lines).select("path", "line_no", F.explode(TX.words("line")).alias("word"))
+    pieces = words.groupBy("word", "path", F.shiftright("line_no", CHUNK_BITS).alias("_piece")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_set("line_no")).alias("_nos")
+    )
+    joined = F.flatten(F.sort_array(F.collect_list(F.struct("_piece", "_nos")))["_nos"])
+    return pieces.groupBy("word", "path").agg(F.sum("_n").alias("n"), joined.alias("line_nos"))
+
+
 def top_words_per_file(lines: DataFrame, k: int = 10) -> DataFrame:
     """``path, rank, word, n``: each file's ``k`` most frequent words."""
     counts = (

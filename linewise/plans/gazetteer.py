@@ -14,6 +14,7 @@ from linewise.functions import fields as FX
 from linewise.plans import sql as SQL
 from linewise.operators import aggregate as AG
 from linewise.operators import delimited as DL
+from linewise.operators import places as PL
 from linewise.operators import typed as TY
 from linewise.operators.lines import drop_first_lines
 from linewise.session import fresh_dir, table
@@ -147,6 +148,22 @@ def quarantine_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     return TY.quarantined(parsed)
 
 
+def typed_places(lines: DataFrame) -> DataFrame:
+    """``path`` and place (see :mod:`~linewise.operators.places`) of every line that fits the gazetteer schema."""
+    parsed = TY.parse_gazetteer(drop_first_lines(lines))
+    return PL.located(parsed.where(F.col("reason").isNull()), "path")
+
+
+def place_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One register of the cities of all files, with the number of positions that files give a city."""
+    return PL.city_register(typed_places(place_lines(spark, folder)))
+
+
+def nearest_place(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest other place of every place in the gazetteer, and its distance."""
+    return PL.nearest_places(typed_places(place_lines(spark, folder)))
+
+
 def approx_top_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` state codes with the most data lines.
 
@@ -258,3 +275,20 @@ WHERE list_transform(string_split(regexp_replace(header, '\\r$', ''), ','), lamb
 KEY_COUNTS_BY_FOLDER_SQL = f"""WITH {SQL.keyed('place_lines')}
 SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, key, count(*)::BIGINT AS n
 FROM keyed WHERE key <> '' GROUP BY 1, 2"""
+
+_PLACES = f"""{SQL.typed('place_lines', 10)}, places AS (
+  SELECT path, upper(f[10]) AS state, f[9] AS city,
+    CASE f[4] WHEN 'S' THEN -1 ELSE 1 END * (f[1]::BIGINT * 3600 + f[2]::BIGINT * 60 + f[3]::BIGINT) AS lat_sec,
+    CASE f[8] WHEN 'W' THEN -1 ELSE 1 END * (f[5]::BIGINT * 3600 + f[6]::BIGINT * 60 + f[7]::BIGINT) AS lon_sec
+  FROM typed WHERE len(list_filter(f[1:3] || f[5:7], lambda x: NOT regexp_full_match(x, '[+-]?[0-9]+'))) = 0)"""
+
+CITY_REGISTER_SQL = f"""WITH {_PLACES}, counted AS (
+  SELECT state, city, lat_sec, lon_sec, count(*) AS n FROM places GROUP BY ALL)
+SELECT state, city, sum(n)::BIGINT AS n,
+  (SELECT count(DISTINCT path) FROM places p WHERE p.state = c.state AND p.city = c.city)::BIGINT AS files,
+  count(*)::BIGINT AS positions,
+  arg_min(lat_sec, (-n, lat_sec, lon_sec)) AS lat_sec, arg_min(lon_sec, (-n, lat_sec, lon_sec)) AS lon_sec
+FROM counted c GROUP BY state, city"""
+
+VALID_PLACES_SQL = f"""WITH {_PLACES}
+SELECT DISTINCT state, city, lat_sec, lon_sec FROM places WHERE abs(lat_sec) <= 324000 AND abs(lon_sec) <= 648000"""

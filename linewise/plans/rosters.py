@@ -12,6 +12,7 @@ from linewise.operators import classify as CL
 from linewise.operators import delimited as DL
 from linewise.operators import typed as TY
 from linewise.operators.lines import drop_first_lines
+from linewise.operators.ordering import competition_rank
 from linewise.plans.gazetteer import place_lines, read_key_value_output
 from linewise.session import fresh_dir, table
 from linewise.sources import sinks
@@ -135,6 +136,21 @@ def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return both.groupBy("path", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
 
 
+def students(lines: DataFrame) -> DataFrame:
+    """``path, ssn, final, grade`` of every student of a course, from the last row that names the student.
+
+    Each file is a course; rows without a number for the student are left out.
+    """
+    parsed = TY.parse_roster(drop_first_lines(lines)).where(F.col("reason").isNull() & (F.col("ssn") != ""))
+    last = parsed.groupBy("path", "ssn").agg(F.max(F.struct("seq", "final", "grade")).alias("_r"))
+    return last.select("path", "ssn", "_r.final", "_r.grade")
+
+
+def class_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """The rank of every student of each course by Final score, and how many have one."""
+    return competition_rank(students(roster_lines(spark, folder)), "path", "final")
+
+
 def test_means_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Per grade: typed rows and the mean of each test score and the Final."""
     rows = roster_rows(spark, folder)
@@ -198,3 +214,11 @@ UNUSABLE_ROSTER_LINES_SQL = f"""WITH {SQL.keyed('roster_lines')}
 SELECT path, seq, line,
        CASE WHEN key IS NULL OR key = '' THEN 'no_key' ELSE 'bad_measure' END AS reason
 FROM keyed WHERE key IS NULL OR key = '' OR measure IS NULL"""
+
+COURSE_RANKS_SQL = f"""WITH {SQL.typed('roster_lines', 9)}, last AS (
+  SELECT path, f[3] AS ssn, TRY_CAST(f[8] AS DOUBLE) AS final, f[9] AS grade FROM typed
+  WHERE f[3] <> '' AND len(list_filter(f[4:8], lambda x: x <> '' AND NOT regexp_full_match(x, {SQL.NUMBER}))) = 0
+  QUALIFY row_number() OVER (PARTITION BY path, f[3] ORDER BY seq DESC) = 1)
+SELECT path, ssn, final, grade,
+  CASE WHEN final IS NOT NULL THEN rank() OVER (PARTITION BY path ORDER BY final DESC NULLS LAST) END::BIGINT AS rank,
+  count(final) OVER (PARTITION BY path)::BIGINT AS ranked FROM last"""

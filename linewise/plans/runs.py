@@ -7,7 +7,7 @@ run and key; the newest non-null report of each (run, key) wins.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -36,6 +36,26 @@ def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     return merged_counts(table(spark, folder, "tally_runs"))
 
 
+def monthly_totals(tally: DataFrame) -> DataFrame:
+    """``key, month, n``: each key's merged total as it was known at the end of every month with a report for it.
+
+    A report counts as its change against the run's earlier report for the key.
+    The changes are summed by month and then added up from month to month, so a
+    correction counts from its own month on.
+    """
+    reports = tally.where(F.col("n").isNotNull()).groupBy("run_id", "key", "reported_at").agg(F.max("n").alias("n"))
+    earlier = F.lag("n", 1, 0).over(Window.partitionBy("run_id", "key").orderBy("reported_at"))
+    changes = reports.select("key", F.trunc("reported_at", "month").alias("month"), (F.col("n") - earlier).alias("change"))
+    months = changes.groupBy("key", "month").agg(F.sum("change").alias("change"))
+    total = F.sum("change").over(Window.partitionBy("key").orderBy("month"))
+    return months.select("key", "month", total.alias("n"))
+
+
+def tally_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How the merged total of every state code stood at the end of each month."""
+    return monthly_totals(table(spark, folder, "tally_runs"))
+
+
 def merge_means(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted mean Final score per grade merged from the runs' reports."""
     return merged_means(table(spark, folder, "score_runs"))
@@ -121,6 +141,14 @@ def score_upsert(spark: SparkSession, folder: str, target: str | None = None) ->
 MERGED_COUNTS_SQL = f"""WITH {SQL.latest('tally_runs', 'key', 'n')}
 SELECT key, sum(n)::BIGINT AS n FROM kept GROUP BY key"""
 
+MONTHLY_TOTALS_SQL = """WITH reports AS (SELECT DISTINCT run_id, key, n, reported_at FROM tally_runs WHERE n IS NOT NULL),
+months AS (SELECT DISTINCT key, date_trunc('month', reported_at)::DATE AS month FROM reports),
+known AS (
+  SELECT m.key, m.month, arg_max(r.n, (r.reported_at, r.n)) AS n
+  FROM months m JOIN reports r ON r.key = m.key AND r.reported_at < m.month + INTERVAL 1 MONTH
+  GROUP BY m.key, m.month, r.run_id)
+SELECT key, month, sum(n)::BIGINT AS n FROM known GROUP BY key, month"""
+
 MERGED_MEANS_SQL = f"""WITH {SQL.latest('score_runs', 'grade', 'mean')}
 SELECT grade, sum(mean * n) / sum(n) AS mean, sum(n)::BIGINT AS n
 FROM kept GROUP BY grade HAVING sum(n) > 0"""

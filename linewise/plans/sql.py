@@ -45,6 +45,19 @@ data AS (
 )"""
 
 
+def typed(table: str, width: int) -> str:
+    """CTE ``typed``: data lines with ``width`` CSV fields ``f``, quotes respected."""
+    field = r''',[\x00-\x20]*("[^"]*(?:""[^"]*)*"|[^,"]*[^,"\x00-\x20]|)[\x00-\x20]*'''
+    return f"""
+typed AS (
+  SELECT path, seq, list_transform(regexp_extract_all(',' || body, '{field}', 1),
+    lambda x: CASE WHEN regexp_full_match(x, '"(?s:.*)"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM (SELECT path, seq, regexp_replace(line, '[\\x00-\\x20,]+$', '') AS body FROM {table}
+        QUALIFY seq > min(seq) OVER (PARTITION BY path))
+  WHERE body <> '' AND len(f) = {width}
+)"""
+
+
 def positioned(table: str) -> str:
     """CTE ``pos``: every line with ``line_no`` and ``byte_offset`` in its file."""
     return f"""

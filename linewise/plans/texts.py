@@ -85,6 +85,11 @@ def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return TK.word_frequencies(text_lines(spark, folder))
 
 
+def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word, the files and line numbers where it stands."""
+    return TK.inverted_index(text_lines(spark, folder))
+
+
 def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words of each file."""
     return TK.top_words_per_file(text_lines(spark, folder), 10)
@@ -252,6 +257,10 @@ SELECT path, line_no, pos, token,
 WORD_COUNTS_SQL = f"""SELECT word, count(*)::BIGINT AS n
 FROM (SELECT unnest({SQL.WORDS}) AS word FROM text_lines) GROUP BY word"""
 
+WORD_LINES_SQL = f"""WITH {SQL.positioned('text_lines')}
+SELECT word, path, count(*)::BIGINT AS n, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT path, line_no, unnest({SQL.WORDS}) AS word FROM pos) GROUP BY word, path"""
+
 TOP_WORDS_PER_FILE_SQL = f"""WITH c AS (
   SELECT path, word, count(*)::BIGINT AS n
   FROM (SELECT path, unnest({SQL.WORDS}) AS word FROM text_lines) GROUP BY path, word)
