@@ -5,8 +5,10 @@ partial aggregate before the shuffle and a final one after it: the shuffle
 carries one row per group per task, never raw rows.
 
 Means are exact: measures are summed as decimals and divided once at the end,
-so the result does not depend on how rows are split into tasks. A double sum
-is kept alongside and used only if a decimal sum overflows.
+so the result does not depend on how rows are split into tasks. No decimal type
+holds all doubles, so very large and very small measures are summed apart, in
+bands of magnitude (:func:`measure_band`). A double sum is kept alongside and
+used only for infinite measures or if a decimal sum overflows.
 """
 
 from __future__ import annotations
@@ -43,20 +45,70 @@ def merge_counts(df: DataFrame, keys: str | Sequence[str], n: str = "n") -> Data
     return df.groupBy(*_cols(keys)).agg(F.sum(n).cast("bigint").alias(n))
 
 
-def exact_mean_parts(value: Column, exact: Column) -> list[Column]:
-    """Aggregate columns that together give an exact, mergeable mean."""
-    return [
-        F.count(value).alias("_m"),
-        F.try_sum(exact).alias("_sdec"),
-        F.count(exact).alias("_mdec"),
-        F.sum(value).alias("_sdbl"),
-    ]
+SUM_DECIMAL = "decimal(38,16)"
+BAND_DIGITS = 8
 
 
-def exact_mean(m: Column, sdec: Column, mdec: Column, sdbl: Column) -> Column:
-    """Mean from :func:`exact_mean_parts` columns; null when there is no measure."""
-    exact_ok = sdec.isNotNull() & (mdec == m)
-    return F.when(m > 0, F.when(exact_ok, sdec.cast("double") / m).otherwise(sdbl / m))
+def measure_band(value: Column, exact: Column) -> Column:
+    """The band that a measure is summed in: 0 if it fits the decimal type as ``exact``.
+
+    The others are numbered by magnitude, below 0: each band holds eight powers of ten.
+    """
+    power = F.floor(F.log10(F.abs(value)) / BAND_DIGITS).cast("int")
+    infinite = F.abs(value) == float("inf")
+    return F.when(value.isNull() | exact.isNotNull(), 0).otherwise(F.when(infinite, -1).otherwise(power - 1000))
+
+
+def measure_part(value: Column, exact: Column, band: Column) -> Column:
+    """A measure as a decimal, moved by its band's powers of ten; null if infinite."""
+    text = value.cast("string")
+    exponent = F.when(F.contains(text, F.lit("E")), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
+    moved = F.concat(F.substring_index(text, "E", 1), F.lit("E"), exponent - (band + 1000) * BAND_DIGITS)
+    return F.when(band == 0, exact).when(band < -1, moved.try_cast(FX.EXACT_DECIMAL))
+
+
+def band_total(band: Column, exact_sum: Column, rough_sum: Column) -> Column:
+    """The sum of a band's measures as a double."""
+    power = F.when(band < -1, (band + 1000) * BAND_DIGITS).otherwise(0)
+    exact = F.when(band != -1, F.concat(exact_sum.cast("string"), F.lit("E"), power).cast("double"))
+    return F.coalesce(exact, rough_sum)
+
+
+def measure_sums(df: DataFrame, keys: Sequence[str], value: str, exact: Column, weight: Column | None = None) -> DataFrame:
+    """Mergeable sums per key and band: ``keys, _band, _m, _sum, _rough``.
+
+    ``_m`` counts measures, ``_sum`` adds them up exactly and ``_rough`` as doubles.
+    With ``weight`` every measure counts that many times. Rows without a measure are left out.
+    """
+    times = F.lit(1) if weight is None else weight
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"), exact.alias("_e"), times.alias("_w"))
+    rows = rows.withColumn("_band", measure_band(F.col("_v"), F.col("_e")))
+    rows = rows.withColumn("_part", measure_part(F.col("_v"), F.col("_e"), F.col("_band")))
+    part = F.col("_part") if weight is None else F.col("_part") * F.col("_w").cast("decimal(11,0)")
+    return merged_sums(rows.select(*keys, "_band", F.col("_w").alias("_m"), part.cast(SUM_DECIMAL).alias("_sum"), (F.col("_v") * F.col("_w")).alias("_rough")), keys)
+
+
+def merged_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up rows of :func:`measure_sums`. A sum with a part missing is null."""
+    whole = F.count("_sum") == F.count(F.lit(1))
+    return sums.groupBy(*keys, "_band").agg(
+        F.sum("_m").cast("bigint").alias("_m"),
+        F.when(whole, F.try_sum("_sum")).cast(SUM_DECIMAL).alias("_sum"),
+        F.sum("_rough").alias("_rough"),
+    )
+
+
+def means_of(sums: DataFrame, keys: Sequence[str], mean: str = "mean", n: str = "n") -> DataFrame:
+    """``keys, mean, n`` from :func:`measure_sums`; keys without a measure give no row.
+
+    A key has few bands; they are added in their order, so the result is always the same.
+    """
+    total = band_total(F.col("_band"), F.col("_sum"), F.col("_rough"))
+    bands = F.sort_array(F.collect_list(F.struct("_band", total.alias("_total"))))
+    per_key = sums.where(F.col("_m") != 0).groupBy(*keys).agg(F.sum("_m").alias("_n"), bands.alias("_bands"))
+    # One band needs no addition, which would turn -0.0 into 0.0.
+    summed = F.aggregate(F.slice("_bands", 2, 1000), F.col("_bands")[0]["_total"], lambda acc, x: acc + x["_total"])
+    return per_key.where(F.col("_n") > 0).select(*keys, (summed / F.col("_n")).alias(mean), F.col("_n").cast("bigint").alias(n))
 
 
 def mean_by(
@@ -67,12 +119,7 @@ def mean_by(
     The result (``mean``, ``n``) can be merged later with :func:`merge_means`.
     """
     exact_col = exact if exact is not None else FX.exact_decimal(F.col(value))
-    g = df.groupBy(*_cols(keys)).agg(*exact_mean_parts(F.col(value), exact_col))
-    return g.where(F.col("_m") > 0).select(
-        *_cols(keys),
-        exact_mean(F.col("_m"), F.col("_sdec"), F.col("_mdec"), F.col("_sdbl")).alias("mean"),
-        F.col("_m").cast("bigint").alias("n"),
-    )
+    return means_of(measure_sums(df, _cols(keys), value, exact_col), _cols(keys))
 
 
 def merge_means(
@@ -81,16 +128,16 @@ def merge_means(
     """Weighted mean of partial means: sum(mean * n) / sum(n), per key.
 
     Every partial mean is weighted by its count, so (10, 3) and (20, 1) give
-    (12.5, 4). Groups whose counts do not total more than 0 give no row.
+    (12.5, 4). The sums are exact, so row order does not matter. Partial means
+    that are null are ignored, and groups whose counts do not total more than 0
+    give no row.
     """
-    g = df.groupBy(*_cols(keys)).agg(
-        F.sum(n).alias("_n"), F.sum(F.col(mean) * F.col(n)).alias("_s")
-    )
-    return g.where(F.col("_n") > 0).select(
-        *_cols(keys),
-        (F.col("_s") / F.col("_n")).alias(mean),
-        F.col("_n").cast("bigint").alias(n),
-    )
+    return means_of(weighted_sums(df, keys, mean, n), _cols(keys), mean, n)
+
+
+def weighted_sums(df: DataFrame, keys: str | Sequence[str], mean: str, n: str) -> DataFrame:
+    """:func:`measure_sums` of partial means, each counted ``n`` times."""
+    return measure_sums(df, _cols(keys), mean, FX.exact_decimal(F.col(mean)), F.col(n))
 
 
 def first_per_key(

@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import fields as FX
-from linewise.operators.aggregate import exact_mean
+from linewise.operators import aggregate as AG
 
 
 def keyed_lines(lines: DataFrame, measure: bool = False, raw: bool = False) -> DataFrame:
     """Add ``key`` (last field, trimmed, unquoted; null when the line has no field)
-    and, with ``measure``, the field before it as ``value`` (double) and
-    ``exact`` (decimal), both null unless it is a decimal number.
+    and, with ``measure``, the field before it as ``value`` (double), null unless
+    it is a decimal number, and its ``band`` and ``part`` for exact sums (see
+    :func:`~linewise.operators.aggregate.measure_band`).
 
     With ``raw`` the key keeps its bytes (no trimming or unquoting), as a plain
     JVM split-and-group job would see it: differently padded keys stay apart.
@@ -36,14 +37,14 @@ def keyed_lines(lines: DataFrame, measure: bool = False, raw: bool = False) -> D
     out = lines.where(F.col("path").isNotNull()).withColumn("key", key)
     if measure:
         second = FX.second_last_field("line")
-        out = out.withColumn("value", FX.parse_measure(second)).withColumn(
-            "exact", FX.parse_exact_measure(second)
-        )
+        out = out.withColumn("value", FX.parse_measure(second)).withColumn("_exact", FX.parse_exact_measure(second))
+        out = out.withColumn("band", AG.measure_band(F.col("value"), F.col("_exact")))
+        out = out.withColumn("part", AG.measure_part(F.col("value"), F.col("_exact"), F.col("band"))).drop("_exact")
     return out
 
 
 def _key_groups(
-    keyed: DataFrame, measure: bool, raw: bool = False, per_file: bool = False
+    keyed: DataFrame, measure: bool, raw: bool = False, per_file: bool = False, no_field: str = "raise"
 ) -> DataFrame:
     """Per ``key`` (or per ``path`` and ``key``): data-line count and measure sums.
 
@@ -55,11 +56,14 @@ def _key_groups(
     shuffles carry one row per key and task plus one row per file.
 
     With ``raw``, empty keys are kept and a data line without any field (only
-    commas) fails the job, as splitting it and taking its last field would.
+    commas) fails the job, as splitting it and taking its last field would, or
+    is left out with ``no_field="skip"``.
     """
+    if no_field not in ("skip", "raise"):
+        raise ValueError("no_field must be 'skip' or 'raise'")
     present = F.col("key").isNotNull()
     usable = (present if raw else F.coalesce(F.length("key") > 0, F.lit(False))).cast("int")
-    head_fields = ["seq", "key"] + (["value", "exact"] if measure else [])
+    head_fields = ["seq", "key"] + (["band", "value", "part"] if measure else [])
     aggs: list[Column] = [
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("_n"),
@@ -69,48 +73,48 @@ def _key_groups(
     if measure:
         aggs += [
             F.count("value").alias("_m"),
-            F.try_sum("exact").alias("_sdec"),
-            F.count("exact").alias("_mdec"),
-            F.sum("value").alias("_sdbl"),
+            F.when(F.count("part") == F.count("value"), F.coalesce(F.try_sum("part"), F.lit(0))).alias("_sum"),
+            F.sum("value").alias("_rough"),
             F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("_bad"),
         ]
+    # A key's measures are summed by band, so a first line never cancels measures of another magnitude.
+    key = ["key", "band"] if measure else ["key"]
     if per_file:
-        # grouping_id 0: grouped by (path, key); 1: by path alone.
-        both = keyed.groupingSets([["path", "key"], ["path"]], "path", "key").agg(*aggs)
+        # grouping_id 0: grouped by all; above: by path alone.
+        both = keyed.groupingSets([["path", *key], ["path"]], "path", *key).agg(*aggs)
         by_key = F.col("_gid") == 0
-        group = ["path", "key"]
+        group = ["path", *key]
     else:
-        # grouping_id 1: grouped by key (path aggregated); 2: by path alone.
-        both = keyed.groupingSets([["key"], ["path"]], "key", "path").agg(*aggs)
+        # grouping_id 1: only path aggregated; above: by path alone.
+        both = keyed.groupingSets([key, ["path"]], *key, "path").agg(*aggs)
         by_key = F.col("_gid") == 1
-        group = ["key"]
+        group = key
     h = F.col("_h")
     signed = [
         *([F.col("path")] if per_file else []),
-        F.when(by_key, F.col("key")).otherwise(h["key"]).alias("key"),
+        *[F.when(by_key, F.col(c)).otherwise(h[c]).alias(c) for c in key],
         F.when(by_key, F.col("_n")).otherwise(F.lit(-1)).alias("_n"),
         F.when(by_key, F.col("_ok")).otherwise(F.lit(0)).alias("_ok"),
     ]
     if measure:
-        value, exact = h["value"], h["exact"]
+        value, part = h["value"], h["part"]
+        nothing = F.when(value.isNull(), F.lit(0))
         signed += [
             F.when(by_key, F.col("_m")).otherwise(-value.isNotNull().cast("long")).alias("_m"),
-            F.when(by_key, F.col("_sdec")).otherwise(-exact).alias("_sdec"),
-            F.when(by_key, F.col("_mdec")).otherwise(-exact.isNotNull().cast("long")).alias("_mdec"),
-            F.when(by_key, F.col("_sdbl")).otherwise(-value).alias("_sdbl"),
+            F.when(by_key, F.col("_sum")).otherwise(F.coalesce(nothing, -part)).cast(AG.SUM_DECIMAL).alias("_sum"),
+            F.when(by_key, F.col("_rough")).otherwise(-value).alias("_rough"),
             F.when(by_key, F.col("_bad")).otherwise(-value.isNull().cast("long")).alias("_bad"),
         ]
     totals = [F.sum("_n").alias("n"), F.max("_ok").alias("_ok")]
     if measure:
         totals += [
             F.sum("_m").alias("_m"),
-            F.try_sum("_sdec").alias("_sdec"),
-            F.sum("_mdec").alias("_mdec"),
-            F.sum("_sdbl").alias("_sdbl"),
+            F.when(F.count("_sum") == F.count(F.lit(1)), F.try_sum("_sum")).cast(AG.SUM_DECIMAL).alias("_sum"),
+            F.sum("_rough").alias("_rough"),
             F.sum("_bad").alias("_bad"),
         ]
     out = both.select(*signed).groupBy(*group).agg(*totals)
-    if raw:
+    if raw and no_field == "raise":
         failing = F.col("key").isNull() & (F.col("n") > 0)
         out = out.withColumn(
             "_ok",
@@ -121,27 +125,26 @@ def _key_groups(
     return out.where(F.col("_ok") == 1).drop("_ok")
 
 
-def key_counts(lines: DataFrame, per_file: bool = False, raw: bool = False) -> DataFrame:
+def key_counts(lines: DataFrame, per_file: bool = False, raw: bool = False, no_field: str = "raise") -> DataFrame:
     """Data lines per key (``key, n``), or per file and key (``path, key, n``).
 
     Lines with an empty key are skipped; keys compare as exact bytes. With
     ``raw``, keys are not trimmed or unquoted (see :func:`keyed_lines`), an
     empty line counts under the empty key, and a data line of only commas
-    fails the job.
+    fails the job (with ``no_field="skip"`` it is left out).
     """
     keyed = keyed_lines(lines, raw=raw)
-    g = _key_groups(keyed, measure=False, raw=raw, per_file=per_file).where(F.col("n") > 0)
+    g = _key_groups(keyed, measure=False, raw=raw, per_file=per_file, no_field=no_field).where(F.col("n") > 0)
     group = ["path", "key"] if per_file else ["key"]
     return g.select(*group, F.col("n").cast("bigint").alias("n"))
 
 
 def key_measure_sums(
-    lines: DataFrame, per_file: bool = False, on_error: str = "skip", raw: bool = False
+    lines: DataFrame, per_file: bool = False, on_error: str = "skip", raw: bool = False, no_field: str = "raise"
 ) -> DataFrame:
-    """Mergeable measure sums per key: ``[path,] key, _m, _sdec, _mdec, _sdbl``.
+    """Mergeable exact sums per key and band: ``[path,] key, _band, _m, _sum, _rough``.
 
-    ``_m`` counts measures, ``_sdec`` sums them exactly (over ``_mdec`` of
-    them), ``_sdbl`` sums them as doubles; see :func:`exact_mean`. Data lines
+    See :func:`~linewise.operators.aggregate.measure_sums`. Data lines
     whose measure is missing or not a number are skipped, or with
     ``on_error="raise"`` fail the job. With ``raw``, keys are treated as in
     :func:`key_counts`.
@@ -149,7 +152,7 @@ def key_measure_sums(
     if on_error not in ("skip", "raise"):
         raise ValueError("on_error must be 'skip' or 'raise'")
     keyed = keyed_lines(lines, measure=True, raw=raw)
-    g = _key_groups(keyed, measure=True, raw=raw, per_file=per_file)
+    g = _key_groups(keyed, measure=True, raw=raw, per_file=per_file, no_field=no_field)
     if on_error == "raise":
         # Folded into the measure count, which every result uses, so the
         # check cannot be pruned away.
@@ -160,17 +163,11 @@ def key_measure_sums(
                 F.col("_m")
             ),
         )
-    return g.drop("_bad", "n")
-
-
-def measure_total() -> Column:
-    """The exact sum of the measures as a double, over :func:`key_measure_sums` columns."""
-    exact_ok = F.col("_sdec").isNotNull() & (F.col("_mdec") == F.col("_m"))
-    return F.when(exact_ok, F.col("_sdec").cast("double")).otherwise(F.col("_sdbl"))
+    return g.drop("_bad", "n").withColumnRenamed("band", "_band")
 
 
 def key_mean_stats(
-    lines: DataFrame, per_file: bool = False, on_error: str = "skip", raw: bool = False
+    lines: DataFrame, per_file: bool = False, on_error: str = "skip", raw: bool = False, no_field: str = "raise"
 ) -> DataFrame:
     """Mean and count of the measure (the field before the key) per key.
 
@@ -179,13 +176,8 @@ def key_mean_stats(
     With ``raw``, keys keep their padding and quotes, as in :func:`key_counts`.
     Columns ``[path,] key, mean, n``.
     """
-    g = key_measure_sums(lines, per_file, on_error, raw)
-    group = ["path", "key"] if per_file else ["key"]
-    return g.where(F.col("_m") > 0).select(
-        *group,
-        exact_mean(F.col("_m"), F.col("_sdec"), F.col("_mdec"), F.col("_sdbl")).alias("mean"),
-        F.col("_m").cast("bigint").alias("n"),
-    )
+    sums = key_measure_sums(lines, per_file, on_error, raw, no_field)
+    return AG.means_of(sums, ["path", "key"] if per_file else ["key"])
 
 
 def distinct_keys_per_file(lines: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Colu
     """Distance on the earth between two positions in arc seconds (haversine formula)."""
     lat, lon, other_lat, other_lon = (F.radians(c / 3600) for c in (lat, lon, other_lat, other_lon))
     half = F.pow(F.sin((other_lat - lat) / 2), 2) + F.cos(lat) * F.cos(other_lat) * F.pow(F.sin((other_lon - lon) / 2), 2)
-    return 2 * EARTH_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.when(half > 1, F.lit(1.0)).otherwise(half)))
 
 
 def cell(width: float, *steps: Column) -> Column:

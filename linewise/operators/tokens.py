@@ -191,14 +191,17 @@ def reverse_lines(lines: DataFrame, pivot: str = "M", buckets: int = 2) -> DataF
 
 
 def raw_reverse_lines(lines: DataFrame) -> DataFrame:
+    """:func:`raw_reversed` for a lines frame, whose positions are computed first."""
+    return raw_reversed(with_line_positions(lines))
+
+
+def raw_reversed(positioned: DataFrame) -> DataFrame:
     """Per-line reversal exactly as a JVM ``split("\\\\s+")`` job prints it.
 
     ``path, locator, value``: the locator is ``file/byte_offset``; the value
     keeps a leading empty word for indented lines and ends with an LF.
     """
-    positioned = with_line_positions(lines)
-    body = strip_final_cr("line")
-    value = F.concat(F.array_join(F.reverse(TX.raw_words(body)), " "), F.lit("\n"))
+    value = F.concat(F.array_join(F.reverse(TX.raw_words(strip_final_cr("line"))), " "), F.lit("\n"))
     return positioned.select(
         "path",
         TX.locator(base_name("path"), "byte_offset").alias("locator"),

@@ -105,17 +105,9 @@ def score_totals(spark: SparkSession, folder: str) -> DataFrame:
     """
     scores = table(spark, folder, "score_runs")
     latest = AG.latest_reports(scores, ["run_id", "grade"], "reported_at", "mean")
-    runs = latest.select("grade", (F.col("mean") * F.col("n")).alias("_s"), F.col("n").alias("_n"))
-    sums = DL.key_measure_sums(roster_lines(spark, folder))
-    batch = sums.select(
-        F.col("key").alias("grade"), DL.measure_total().alias("_s"), F.col("_m").alias("_n")
-    )
-    g = runs.unionByName(batch).groupBy("grade").agg(
-        F.sum("_s").alias("_s"), F.sum("_n").alias("_n")
-    )
-    return g.where(F.col("_n") > 0).select(
-        "grade", (F.col("_s") / F.col("_n")).alias("mean"), F.col("_n").cast("bigint").alias("n")
-    )
+    runs = AG.weighted_sums(latest, "grade", "mean", "n")
+    batch = DL.key_measure_sums(roster_lines(spark, folder)).withColumnRenamed("key", "grade")
+    return AG.means_of(AG.merged_sums(runs.unionByName(batch), ["grade"]), ["grade"])
 
 
 def tally_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -23,6 +23,10 @@ CASES = {
     "concat_reversed": (gazetteer.concat_reversed, gazetteer.KEYS_LAST_LINE_FIRST_SQL),
     "drop_header": (gazetteer.drop_header, gazetteer.DATA_LINES_SQL),
     "header_check": (gazetteer.header_check, gazetteer.HEADER_MISMATCHES_SQL),
+    "city_register": (gazetteer.place_register, gazetteer.CITY_REGISTER_SQL),
+    "course_ranks": (rosters.class_rank, rosters.COURSE_RANKS_SQL),
+    "monthly_totals": (runs.tally_history, runs.MONTHLY_TOTALS_SQL),
+    "word_lines": (texts.inverted_index, texts.WORD_LINES_SQL),
     "key_means": (rosters.key_means, rosters.GRADE_MEAN_ONLY_SQL),
     "mean_by": (rosters.mean_by, rosters.GRADE_MEANS_SQL),
     "key_means_by_file": (rosters.key_means_by_file, rosters.GRADE_MEANS_BY_FILE_SQL),
