@@ -130,19 +130,23 @@ def read(formatted: str) -> Iterator[Turn]:
 def format_conversations(records: DataFrame, record: str = "record", mappings: list[Mapping] = MAPPINGS) -> DataFrame:
     """Add ``formatted`` and ``learned`` (array of ``start``, ``end`` in it) for JSON records of any known layout.
 
-    Fields without a value don't count for the layout. A record of an unknown
+    Fields without a value don't count for the layout, nor do those that no
+    mapping reads, such as an id. A record of an unknown
     layout, or none, gets nulls, so it can be counted and mapped later. An
     empty conversation becomes an empty string.
     """
     known = by_fingerprint(mappings)
+    used = {path for mapping in mappings for path in mapping.paths()}
+    lists = {mapping.turns for mapping in mappings if mapping.turns}
 
     @F.pandas_udf("struct<formatted: string, learned: array<struct<start: long, end: long>>>")
     def formatted(values: pd.Series) -> pd.DataFrame:
         rows = []
         for value in values:
             fields = json.loads(value) if value else None
-            mapping = known.get(fingerprint(field_paths(fields)))
-            empty = isinstance(fields, dict) and list(fields.values()) == [[]]
+            fields = {k: v for k, v in fields.items() if v is not None} if isinstance(fields, dict) else {}
+            mapping = known.get(fingerprint(field_paths(fields) & used))
+            empty = [v for k, v in fields.items() if k in lists] == [[]]
             rows.append(written(mapping.read(fields)) if mapping else ("", []) if empty else (None, None))
         return pd.DataFrame(rows, columns=["formatted", "learned"])
 

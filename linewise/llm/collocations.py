@@ -29,7 +29,7 @@ from linewise.session import fresh_dir
 SHARDS = 4
 BITS = 27  # a bitmap has 2 ** BITS bits, 16 MB
 SHIFT = 2654435761  # moves the bits of each shard
-CHUNK = 4_000_000  # characters of text handled at once, or one text
+CHUNK = 2_000_000  # characters of text handled at once, or one text
 LONGEST = 5  # words of a phrase
 
 # A space for what separates words, a line feed for what separates pieces, lower case for A-Z.
@@ -132,6 +132,12 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
+def counted_rows(langs: list[str], phrases: list[str | None], n: np.ndarray) -> pd.DataFrame:
+    """Rows with plain Python strings; pandas' own string type may come in several Arrow chunks, which Spark refuses."""
+    text = lambda values: pd.Series(values, dtype=object)
+    return pd.DataFrame({"lang": text(langs), "phrase": text(phrases), "n": n})
+
+
 def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
     """``lang``, ``phrase`` and its exact count ``n``, for all words and phrases that stand ``support`` times.
 
@@ -146,15 +152,15 @@ def phrase_counts(docs: DataFrame, support: int) -> DataFrame:
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks(frames):
-            totals = pd.Series(np.bincount(chunk.texts, minlength=len(chunk.langs)), dtype="int64").groupby(chunk.langs).sum()
-            yield pd.DataFrame({"lang": totals.index, "phrase": None, "n": totals.to_numpy()})
+            n_words = np.bincount(chunk.texts, minlength=len(chunk.langs))
+            yield counted_rows(chunk.langs, [None] * len(n_words), n_words)
             for width in range(1, LONGEST + 1):
                 codes = chunk.codes(width)
                 places = np.flatnonzero(chunk.whole(width) & held(shared.value, codes))
                 _, first, n = np.unique(codes[places], return_index=True, return_counts=True)
                 first = places[first]
                 langs = [chunk.langs[k] for k in chunk.texts[first]]
-                yield pd.DataFrame({"lang": langs, "phrase": [chunk.phrase(p, width) for p in first], "n": n})
+                yield counted_rows(langs, [chunk.phrase(p, width) for p in first], n)
 
     counts = docs.mapInPandas(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return written(counts, "phrase-counts")

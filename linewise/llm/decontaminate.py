@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from linewise.llm.words import split_words
 from linewise.session import checkpointed
 
-# Benchmark text that one automaton holds; more text makes more passes.
-BLOCK_BYTES = 16 << 20
+# Benchmark text that one automaton holds, in about 250 times the memory; more text makes more passes.
+BLOCK_BYTES = 512 << 10
 
 # A word as it stands in a text, capitals included; numbered as split_words does.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -120,8 +120,8 @@ class ItemAutomaton:
         return spans, found
 
 
-def find_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
-    """Add ``found``: a document's word count, marked word spans and item ids.
+def find_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text", out: str = "found") -> DataFrame:
+    """Add ``found`` (or ``out``): a document's word count, marked word spans and item ids.
 
     ``items`` has ``item_id`` and ``text``. Null texts have no words. An item
     without an id marks words but names nothing. Items beyond
@@ -132,7 +132,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str =
     items = items.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
-    docs = docs.withColumn("found", F.lit(None).cast(FOUND))
+    docs = docs.withColumn(out, F.lit(None).cast(FOUND))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         shared = spark.sparkContext.broadcast(
@@ -151,15 +151,15 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, text: str =
                 rows.append((len(words), new, sorted(found - {None})))
             return pd.DataFrame(rows, columns=FOUND.names)
 
-        docs = docs.withColumn("found", scanned(F.col(text), F.col("found")))
+        docs = docs.withColumn(out, scanned(F.col(text), F.col(out)))
         if block < blocks - 1:
             docs = checkpointed(docs)
     return docs
 
 
-def n_marked() -> Column:
+def n_marked(found: str = "found") -> Column:
     """The number of marked words that ``found`` holds."""
-    return F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
+    return F.aggregate(f"{found}.spans", F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
 
 
 def merged(spans: list[list[int]]) -> list[list[int]]:
@@ -197,10 +197,10 @@ def remove_items(
         rows = [None if s is None else without_spans(t, s) for t, s in zip(texts, spans)]
         return pd.Series(rows, dtype=object)
 
-    found = find_items(docs, items, window).withColumn("hit", n_marked())
-    found = found.where(F.col("hit") <= max_coverage * F.col("found.n_words"))
-    marked = F.col("hit") > 0
-    mended = F.coalesce(cut(F.when(marked, F.col("text")), F.when(marked, F.col("found.spans"))), "text")
+    found = find_items(docs, items, window, out="_found").withColumn("_hit", n_marked("_found"))
+    found = found.where(F.col("_hit") <= max_coverage * F.col("_found.n_words"))
+    marked = F.col("_hit") > 0
+    mended = F.coalesce(cut(F.when(marked, F.col("text")), F.when(marked, F.col("_found.spans"))), "text")
     found = found.withColumn("text", mended)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

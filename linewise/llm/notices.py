@@ -35,6 +35,9 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
     "licensed under the gnu general public license": "gnu-gpl",
+    "licensed under the gnu affero general public license": "gnu-agpl",
+    "licensed under the eclipse public license": "epl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "under the terms of the gnu lesser general public license": "gnu-lgpl",
     "licensed under a creative commons attribution": "creative-commons",
     "licensed under cc by nc 4 0": "cc-by-nc",
@@ -44,6 +47,11 @@ NOTICES = {
 }
 LETTERS_PER_EDIT = 12
 
+# Words that tell a notice from similar ones. They must stand in it unchanged.
+DISTINCT = {
+    "apache-2.0": "version 2 0", "cc-by-nc": "by nc", "cc-by-sa": "by sa", "gnu-agpl": "affero", "epl": "eclipse",
+}
+
 FOUND = (
     "struct<n_words: long, places: array<long>, phrases: array<string>, "
     "notices: array<struct<label: string, first_word: long, last_word: long, edits: int>>, score: double>"
@@ -82,7 +90,8 @@ class NoticeFinder:
                 edits, pattern = self.patterns[notice]
                 from_char = max(0, start - offset - edits)
                 match = pattern.search(reduced, from_char, start - offset + len(notice) + edits)
-                if match:
+                distinct = DISTINCT.get(label)
+                if match and (not distinct or f" {distinct} " in f" {match[0].strip()} "):
                     wrong = sum(match.fuzzy_counts)
                     key = label, match.start()
                     new = wrong, match.end(), len(notice)

@@ -140,6 +140,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 # Means of random vectors lie close to 0; this spreads them over the grid.
                 grid = ((np.tanh(4 * np.array(means)) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "curve": hilbert_keys(grid)})
+        # Python workers outlive their tasks, and idle ones would keep this memory from other stages.
+        encoder(tokenizer, end_id).clear()
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary, curve long")
 

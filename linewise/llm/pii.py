@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -85,8 +86,12 @@ def shape(span: str) -> str:
     return re.sub(r"(.)\1+", r"\1", re.sub(r"[a-z]", "a", re.sub(r"[A-Z]", "A", re.sub(r"[0-9]", "9", span))))[:24]
 
 
-@lru_cache(maxsize=50_000)
 def span_features(span: str, before: str, after: str) -> tuple[str, ...]:
+    """:func:`features`, kept for the next time unless the words are long."""
+    return (features if len(span) + len(before) + len(after) > 100 else kept_features)(span, before, after)
+
+
+def features(span: str, before: str, after: str) -> tuple[str, ...]:
     """What the model knows about a span and its neighbours."""
     digits = digits_of(span)
     letters = sum(c.isalpha() for c in span)
@@ -103,6 +108,9 @@ def span_features(span: str, before: str, after: str) -> tuple[str, ...]:
     )
 
 
+kept_features = lru_cache(maxsize=20_000)(features)
+
+
 class SpanModel:
     """Semi-Markov conditional random field over the words of a passage."""
 
@@ -255,7 +263,13 @@ def passages(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def model_spans(text: str, model: SpanModel, taken: list[Span]) -> list[Span]:
     """Spans that the model finds beside those ``taken``."""
-    spans = []
+    spans, borders = [], []
+    for start, end, _ in sorted(taken):
+        # Borders of the taken spans, overlapping ones joined.
+        if borders and start <= borders[-1]:
+            borders[-1] = max(borders[-1], end)
+        else:
+            borders += [start, end]
     for near in passages(text):
         words = [text[s:e] for s, e in near]
         for first, last, kind in model.best(words):
@@ -264,7 +278,8 @@ def model_spans(text: str, model: SpanModel, taken: list[Span]) -> list[Span]:
                 start += 1
             while start < end and text[end - 1] in EDGES:
                 end -= 1
-            if start < end and all(end <= s or e <= start for s, e, _ in taken):
+            place = bisect_right(borders, start)
+            if start < end and place % 2 == 0 and (place == len(borders) or end <= borders[place]):
                 spans.append((start, end, kind))
     return spans
 
@@ -275,6 +290,11 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     ``checked`` holds the pattern matches, ``spans`` those and the model's
     spans, by start. A null text has none.
     """
+    return with_findings(docs, text).select("*", "_found.*").drop("_found")
+
+
+def with_findings(docs: DataFrame, text: str) -> DataFrame:
+    """Add the struct ``_found`` of what :func:`find_personal_data` adds."""
     shared = docs.sparkSession.sparkContext.broadcast(dict(trained_model().weights))
     spans = "array<struct<kind: string, start: long, end: long>>"
 
@@ -288,7 +308,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
             rows.append((listed(checked), listed([*checked, *model_spans(value or "", model, checked)])))
         return pd.DataFrame(rows, columns=["checked", "spans"])
 
-    return docs.withColumn("_found", found(text)).select("*", "_found.*").drop("_found")
+    return docs.withColumn("_found", found(text))
 
 
 def masked(text: str, spans: list[Span]) -> str:
@@ -309,8 +329,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         read = lambda s: [(x["start"], x["end"], x["kind"]) for x in s]
         return pd.Series([t if t is None or not len(s) else masked(t, read(s)) for t, s in zip(texts, spans)], dtype=object)
 
-    found = find_personal_data(docs).withColumn("text", replaced("text", "spans"))
+    found = with_findings(docs, "text").withColumn("text", replaced("text", "_found.spans"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        found = found.withColumn("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("n_chars")))
+        found = found.withColumn("n_chars", F.when(F.size("_found.spans") > 0, length).otherwise(F.col("n_chars")))
     return found.select(docs.columns)

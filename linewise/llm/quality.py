@@ -105,11 +105,11 @@ def learn_rules(labelled: DataFrame, max_rows: int = 8000, trees: int = 12, pena
     return RuleEnsemble(tuple(weighted), float(fitted.intercept))
 
 
-def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability from 0 to 1 that a text is good."""
+def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text: str = "text", out: str = "score") -> DataFrame:
+    """Add ``score`` (or ``out``), the probability from 0 to 1 that a text is good."""
     # Columns of their own, so each statistic is computed once for all rules.
     values = {f"_{name}": value for name, value in statistics(F.col(text)).items()}
     score = ensemble.score({name[1:]: F.col(name) for name in values})
     # Exploded, so a filter on the score is not pushed below it; there, Spark
     # would compute the statistics again for every rule.
-    return docs.withColumns(values).withColumn("score", F.explode(F.array(score))).drop(*values)
+    return docs.withColumns(values).withColumn(out, F.explode(F.array(score))).drop(*values)

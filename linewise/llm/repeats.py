@@ -182,7 +182,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         places = held.open_windows(np.unpackbits(np.frombuffer(note, np.uint8), count=len(held.names)).astype(bool))
         names, which, copies = held.windows(places)
         repeated = places[(read_answer(names, buckets, answers) | (copies > 1))[which]]
-        rows = pd.DataFrame(held.kept(repeated, len(own)), columns=["n_words", "n_removed", "kept"])
+        rows = pd.DataFrame(held.kept(repeated, len(own)), columns=["n_words", "n_removed", "kept"], dtype=object)
+        rows = rows.astype({"n_words": "int64", "n_removed": "int64"})
         rows.insert(0, "doc_id", own["doc_id"].to_numpy())
         return rows
 

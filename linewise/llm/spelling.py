@@ -103,11 +103,13 @@ def hashed(words: DataFrame) -> DataFrame:
                 codes = shortened(word).view(np.int64)
                 yield pd.DataFrame({"word": word, "at": [*range(len(word)), -1], "code": codes})
 
-    written_keys = written(words.mapInPandas(keys, "word string, at long, code long"), "shortened-words")
-    other = written_keys.select(F.col("word").alias("other"), F.col("at").alias("other_at"), "code")
+    hashes = written(words.mapInPandas(keys, "word string, at long, code long"), "shortened-words")
+    less = hashes.where("at >= 0")
     # Without one letter a word is another one, or what another one is without its letter at the same place.
-    met = written_keys.where("at >= 0").join(other, "code").where("other_at IN (-1, at) AND word != other")
-    return met.where(F.levenshtein("word", "other") == 1).select("word", "other")
+    shorter = less.select("word", "code").distinct().join(hashes.where("at < 0").select(F.col("word").alias("other"), "code"), "code")
+    replaced = less.join(less.withColumnRenamed("word", "other"), ["at", "code"]).where("word != other")
+    met = shorter.select("word", "other").unionByName(replaced.select("word", "other")).distinct()
+    return met.where(F.levenshtein("word", "other", 1) == 1)
 
 
 def near_words(words: DataFrame, shortest: int) -> DataFrame:
