@@ -24,8 +24,8 @@ from linewise.session import fresh_dir, table
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules, learned from the labels, do not reject."""
     labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    ensemble = learn_rules(docs.join(labels, "doc_id").select("text", "quality"))
-    return score_quality(docs, ensemble).where(F.col("score") >= GOOD_FROM).select(docs.columns)
+    ensemble = learn_rules(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "quality"))
+    return score_quality(docs, ensemble, out="_score").where(F.col("_score") >= GOOD_FROM).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
