@@ -5,9 +5,10 @@ reduced to a sketch: the first shingle hash at or after each of 64 points on a
 ring. Two texts agree at a point with a probability equal to the Jaccard
 similarity of their sets.
 
-Every run splits the texts by their shingle at one point. Buckets that are
-still large are split again by shingles at further points that the bucket's
-path chooses, so texts that only share a common passage part. A large bucket
+Every run splits the texts by their shingles at two points, so few texts meet
+that only share a common line. Buckets that are still large are split again by
+shingles at further points that the bucket's path chooses, so texts that only
+share a common passage part. A large bucket
 of near copies is not split but linked to one of them. Small buckets are
 compared by brute force. Runs are repeated until the chance to miss a pair
 is below ``1 - recall``. The texts linked so far are then compared exactly, on
@@ -34,6 +35,7 @@ RING = (np.arange(POINTS, dtype=np.uint64) << np.uint64(58)) + np.uint64(1 << 57
 
 BUCKET = 1024  # sketches that are compared by brute force at once
 TILE = 512  # the same for whole shingle sets
+TILE_BYTES = 1 << 25  # and their size on average
 SPLITS = 3  # times that a large bucket is split before its texts are dealt into pairs of tiles
 BRANCHES = 2  # points chosen at each split
 ALIKE = 0.75  # share of a large bucket's texts that must be like its leader to take it for one group
@@ -54,11 +56,15 @@ def sketch(shingles: np.ndarray) -> bytes:
 
 
 def n_runs(similarity: float, recall: float) -> int:
-    """Runs until a pair of just this similarity meets with probability ``recall``."""
-    met = similarity
+    """Runs until a pair of just this similarity meets with probability ``recall``.
+
+    All runs use the same sketches, and those of short texts may agree at a
+    tenth fewer of the points than their sets do.
+    """
+    agreement, met = similarity - 0.1, 1.0
     for _ in range(SPLITS):
-        met = 1 - (1 - similarity * met) ** BRANCHES
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity * met))
+        met = 1 - (1 - agreement * met) ** BRANCHES
+    return math.ceil(math.log(1 - recall) / math.log(1 - agreement**2 * met))
 
 
 def grouped(similar: np.ndarray) -> np.ndarray:
@@ -110,7 +116,9 @@ def buckets(texts: DataFrame, runs: int, similarity: float) -> tuple[DataFrame,
     """
     step = lambda path, k: F.pmod(F.xxhash64(path, F.lit(k)), F.lit(POINTS)).cast("int")
     down = lambda path, k: F.xxhash64(path, F.lit(k), shingle_at(step(path, k)))
-    rows = texts.select("key", F.explode(F.array(*[down(F.lit(-1 - r), r) for r in range(runs)])).alias("path"))
+    points = [np.random.default_rng(r).choice(POINTS, 2, replace=False).tolist() for r in range(runs)]
+    starts = [F.xxhash64(F.lit(r), *[shingle_at(F.lit(p)) for p in pair]) for r, pair in enumerate(points)]
+    rows = texts.select("key", F.explode(F.array(*starts)).alias("path"))
     compared, edges = [], []
     for level in range(SPLITS + 1):
         # The smallest key after mixing with the path, so every bucket of a group gets another leader.
@@ -129,18 +137,18 @@ def buckets(texts: DataFrame, runs: int, similarity: float) -> tuple[DataFrame,
             paths = F.explode(F.array(*[down(F.col("path"), k) for k in range(BRANCHES)]))
             rows = rows.select("key", paths.alias("path")).distinct()
         else:
-            compared.append(tiled(rows, "path", BUCKET).select("path", "key"))
+            compared.append(tiled(rows, "path", F.col("n") / BUCKET).select("path", "key"))
     none = texts.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
     return reduce(DataFrame.unionByName, compared), reduce(DataFrame.unionByName, edges, none)
 
 
-def tiled(rows: DataFrame, group: str, size: int) -> DataFrame:
-    """Deal groups of ``n`` rows into tiles of about ``size``, and repeat each row for every tile that its own meets.
+def tiled(rows: DataFrame, group: str, tiles: Column) -> DataFrame:
+    """Deal each group into so many ``tiles``, and repeat each row for every tile that its own meets.
 
     ``group`` then tells pairs of tiles apart, ``tile`` is the row's own and
     ``across`` whether two different tiles meet.
     """
-    tiles = F.ceil(F.col("n") / size).cast("int")
+    tiles = F.ceil(tiles).cast("int")
     own = rows.withColumn("tile", F.pmod(F.xxhash64("key"), tiles).cast("int"))
     met = own.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     pair = F.xxhash64(group, F.least("tile", "other"), F.greatest("tile", "other"))
@@ -157,7 +165,8 @@ def candidate_links(texts: DataFrame, similarity: float, recall: float) -> DataF
             signs = np.frombuffer(b"".join(own), "<u4").reshape(-1, POINTS)
             agree = np.array([(signs == row).mean(1) for row in signs])
             # A small set has few independent points.
-            similar = agree >= least_agreement(similarity, np.minimum(np.minimum(size[:, None], size), POINTS))
+            smaller, larger = np.minimum(size[:, None], size), np.maximum(size[:, None], size)
+            similar = (agree >= least_agreement(similarity, np.minimum(smaller, POINTS))) & (smaller >= similarity * larger - 1e-6)
             first = key[grouped(similar)]
             out.append([(a, b) for a, b in zip(key.tolist(), first.tolist()) if a != b])
         return pd.Series(out)
@@ -200,9 +209,10 @@ def exact_links(sets: DataFrame, similarity: float) -> DataFrame:
     def compared(keys: pd.Series, tiles: pd.Series, across: pd.Series, shingles: pd.Series) -> pd.Series:
         return pd.Series([list(compare(k, t, a, s)) for k, t, a, s in zip(keys, tiles, across, shingles)])
 
-    sizes = sets.groupBy("component").agg(F.count("*").alias("n"))
+    tiles = F.greatest(F.count("*") / TILE, F.sum(F.length("shingles")) / TILE_BYTES)
+    sizes = sets.groupBy("component").agg(tiles.alias("tiles"))
     lists = [F.collect_list(c).alias(c) for c in ("key", "tile", "shingles")]
-    groups = tiled(sets.join(sizes, "component"), "component", TILE).groupBy("component", "across").agg(*lists)
+    groups = tiled(sets.join(sizes, "component"), "component", F.col("tiles")).groupBy("component", "across").agg(*lists)
     return groups.select(F.explode(compared("key", "tile", "across", "shingles")).alias("l")).select("l.*")
 
 
@@ -226,10 +236,10 @@ def similarity_classes(docs: DataFrame, similarity: float = 0.8, recall: float =
             rows.append((text_key(text), len(shingles), sketch(shingles) if len(shingles) else b""))
         return pd.DataFrame(rows, columns=["key", "size", "sketch"])
 
-    @F.pandas_udf("struct<key: long, shingles: binary>")
-    def shingled(texts: pd.Series) -> pd.DataFrame:
-        rows = [(text_key(text), shingle_set(text).astype("<u8").tobytes()) for text in texts]
-        return pd.DataFrame(rows, columns=["key", "shingles"])
+    @F.pandas_udf("binary")
+    def shingled(texts: pd.Series, keys: pd.Series) -> pd.Series:
+        """The sets of the texts that ``keys`` belong to. Other texts may stand under the same ``doc_id``."""
+        return pd.Series([shingle_set(t).astype("<u8").tobytes() if text_key(t) == k else None for t, k in zip(texts, keys)], dtype=object)
 
     folder = fresh_dir(spark, "sketches")
     docs.select("doc_id", signed("text").alias("s")).select("doc_id", "s.*").write.parquet(folder)
@@ -241,8 +251,8 @@ def similarity_classes(docs: DataFrame, similarity: float = 0.8, recall: float =
 
     candidates = components(candidate_links(texts.where("size > 0").select("key", "size", "sketch"), similarity, recall))
     candidates = candidates.withColumnRenamed("node", "key").join(texts.select("key", F.col("first_id").alias("doc_id")), "key")
-    sets = docs.select("doc_id", "text").join(candidates, "doc_id").withColumn("s", shingled("text"))
-    sets = sets.where("key = s.key").select("key", "component", "s.shingles").dropDuplicates(["key"])
+    sets = docs.select("doc_id", "text").join(candidates, "doc_id").select("key", "component", shingled("text", "key").alias("shingles"))
+    sets = checkpointed(sets.where("shingles IS NOT NULL").dropDuplicates(["key"]))
     links = checkpointed(exact_links(sets, similarity))
 
     classes = components(links.select(F.col("key").alias("a"), F.col("first").alias("b")))
