@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from linewise.session import checkpointed
 
+EDGES = 200_000  # read by one task
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes of edges ``a``, ``b`` (numbers).
@@ -25,7 +27,8 @@ def components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        both = edges.coalesce(state[0] // EDGES + 1).select(F.inline(F.array(F.struct("a", "b"), turned)))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))

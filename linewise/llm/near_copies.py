@@ -34,6 +34,7 @@ POINTS = 64
 RING = (np.arange(POINTS, dtype=np.uint64) << np.uint64(58)) + np.uint64(1 << 57)
 
 BUCKET = 1024  # sketches that are compared by brute force at once
+WHOLE = 8  # times as large, a bucket is still compared by pairs of its parts and not split
 TILE = 512  # the same for whole shingle sets
 TILE_BYTES = 1 << 25  # and their size on average
 SPLITS = 3  # times that a large bucket is split before its texts are dealt into pairs of tiles
@@ -107,7 +108,7 @@ def with_leaders(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFr
 
 
 def buckets(texts: DataFrame, runs: int, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """``path`` and ``key``: which texts to compare, in buckets not much larger than :data:`BUCKET`; and edges ``a``, ``b``.
+    """``path`` and ``key``: which texts to compare, in groups of up to about two :data:`BUCKET`; and edges ``a``, ``b``.
 
     Splitting cannot part a large group of near copies. So where most texts of
     a large bucket are like one of them, edges hang the whole bucket on that
@@ -126,8 +127,8 @@ def buckets(texts: DataFrame, runs: int, similarity: float) -> tuple[DataFrame,
         sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min(F.col("key").bitwiseXOR(mix)).alias("least"))
         sizes = sizes.where("n > 1").select("path", "n", F.col("least").bitwiseXOR(mix).alias("leader"))
         rows = checkpointed(rows.join(sizes, "path"))
-        compared.append(rows.where(F.col("n") <= BUCKET).select("path", "key"))
-        rows = rows.where(F.col("n") > BUCKET)
+        compared.append(tiled(rows.where(F.col("n") <= WHOLE * BUCKET), "path", F.col("n") / BUCKET).select("path", "key"))
+        rows = rows.where(F.col("n") > WHOLE * BUCKET)
         if rows.isEmpty():
             break
         rows = checkpointed(with_leaders(rows, texts, similarity))

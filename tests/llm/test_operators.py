@@ -37,9 +37,11 @@ def documents(spark, texts):
 ODD = [None, "", " \n", "!!!", "é", "one", "a " * 50_000]
 
 
-@pytest.mark.parametrize("bucket", [near_copies.BUCKET, 6])
-def test_similarity_classes_match_brute_force(spark, monkeypatch, bucket):
+@pytest.mark.parametrize("bucket, whole", [(near_copies.BUCKET, near_copies.WHOLE), (6, 1), (6, 8)])
+def test_similarity_classes_match_brute_force(spark, monkeypatch, bucket, whole):
     monkeypatch.setattr(near_copies, "BUCKET", bucket)  # six: the groups below are large buckets
+    monkeypatch.setattr(near_copies, "WHOLE", whole)
+    monkeypatch.setattr(near_copies, "TILE", bucket)
     texts = [prose(80) for _ in range(30)]
     group = prose(150).split()
     texts += [" ".join([*group[:-1], word]) for word in VOCABULARY[:20]]
@@ -47,6 +49,8 @@ def test_similarity_classes_match_brute_force(spark, monkeypatch, bucket):
         words = text.split()
         for changed in (1, 2, 5):
             texts.append(" ".join([*words[:-changed], *VOCABULARY[:changed]]))
+    line = prose(8)
+    texts += [f"{line} {prose(7)}" for _ in range(40)]  # short texts that share a line
     texts += texts[:5] + ODD
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := split_words(t)) else set() for t in texts]
     got = {r.doc_id: r for r in similarity_classes(documents(spark, texts)).collect()}
