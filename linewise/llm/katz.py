@@ -128,9 +128,11 @@ def train(texts: DataFrame, share: float = 1e-6) -> Model:
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     factors, few = factors_of(counts)
     lost = sum(count * (n - float(discounted(np.array(n), factors))) for n, count in few.items())
-    unknown = lost / total if lost else 1 / (total + 1)
+    # Where nothing is discounted, unseen tokens get one event more.
+    whole = total if lost else total + 1
+    unknown = (lost or 1) / whole
 
-    single = counts.select("token", (discounted_column(factors) / max(total, 1)).alias("single"))
+    single = counts.select("token", (discounted_column(factors) / whole).alias("single"))
     own = discounted_column(factors_of(pairs)[0])
     sums = pairs.withColumn("own", own).join(single, "token").groupBy(F.col("before").alias("token"))
     sums = sums.agg(F.sum("own").alias("seen"), F.sum("single").alias("covered"))

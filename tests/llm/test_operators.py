@@ -184,6 +184,14 @@ def test_pair_probabilities_sum_to_one(spark):
         assert (10 ** scores[own]).sum() + rest == pytest.approx(1)
 
 
+@pytest.mark.parametrize("texts", [["a b a"] * 7, ["a b a c"] * 3, []])
+def test_token_probabilities_sum_to_one(spark, texts):
+    """Also where every token is too frequent to be discounted."""
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = train(docs)
+    assert sum(10**r.single for r in model.tokens.collect()) + model.unknown == pytest.approx(1)
+
+
 def test_rare_pairs_count_in_a_large_corpus(spark):
     texts = ["a b a c", "a b b", "c a b", "d", "d a c c b"]
     docs = documents(spark, [*texts, "d b unseen a", *ODD])
