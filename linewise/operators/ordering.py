@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,3 +107,37 @@ def competition_rank(df: DataFrame, group: str, score: str, rank: str = "rank",
     totals = counts.groupBy(group).agg(F.sum("_n").alias(ranked))
     out = df.join(above, [group, score], "left").join(totals, group, "left")
     return out.select(*df.columns, rank, F.coalesce(ranked, F.lit(0)).cast("bigint").alias(ranked))
+
+
+def with_earlier(df: DataFrame, group: str, order: str, sums: Sequence[str] = (), lasts: Sequence[str] = ()) -> DataFrame:
+    """Add what the earlier rows of a row's group hold, as ``earlier_<column>``.
+
+    That is the total of each column of ``sums`` (0 for the first row) and the
+    latest value that is not null of each column of ``lasts``. Rows
+    need a ``group``.
+
+    The rows are range-sorted by group and order, so a large group spreads over
+    many tasks. At most one group runs on from one task's rows into the next, so
+    what earlier tasks hold of it is a table of one row per task at most, which
+    is broadcast.
+    """
+    numbered = checkpointed(df.orderBy(group, order).withColumn("_id", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("_part", F.shiftright(F.col("_id"), _ROW_BITS))
+    columns = [*sums, *lasts]
+
+    def so_far(partition: list[str], by: str) -> list[Column]:
+        rows = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.sum(c).over(rows) for c in sums] + [F.last(c, ignorenulls=True).over(rows) for c in lasts]
+
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_id"))).alias(c) for c in lasts]
+    parts = numbered.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in sums], *latest)
+    place = F.row_number().over(Window.partitionBy(group).orderBy("_part"))
+    starts = parts.select(group, "_part", place.alias("_place"), *[v.alias(f"_start_{c}") for c, v in zip(columns, so_far([group], "_part"))])
+    starts = starts.where("_place > 1").drop("_place")
+
+    inside = numbered.select("*", *[v.alias(f"_in_{c}") for c, v in zip(columns, so_far([group, "_part"], "_id"))])
+    joined = inside.join(F.broadcast(starts), [group, "_part"], "left")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+    totals = [(zero(f"_start_{c}") + zero(f"_in_{c}")).alias(f"earlier_{c}") for c in sums]
+    values = [F.coalesce(f"_in_{c}", f"_start_{c}").alias(f"earlier_{c}") for c in lasts]
+    return joined.select(*df.columns, *totals, *values)

@@ -44,6 +44,11 @@ def located(rows: DataFrame, *others: str) -> DataFrame:
     )
 
 
+def on_earth(located_rows: DataFrame) -> DataFrame:
+    """The rows whose latitude and longitude are valid."""
+    return located_rows.where((F.abs("lat_sec") <= 90 * 3600) & (F.abs("lon_sec") <= 180 * 3600))
+
+
 def city_register(located_rows: DataFrame) -> DataFrame:
     """One row per state and city: rows ``n``, distinct ``files`` and ``positions``, and the usual position.
 

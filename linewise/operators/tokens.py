@@ -15,6 +15,8 @@ from linewise.functions import text as TX
 from linewise.functions.fields import base_name, strip_final_cr
 from linewise.operators.aggregate import global_top_k, ordered_join, top_k_per_group
 from linewise.operators.lines import CHUNK_BITS, with_line_positions
+from linewise.operators.ordering import with_earlier
+from linewise.session import checkpointed
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -109,6 +111,36 @@ def inverted_index(lines: DataFrame) -> DataFrame:
     return pieces.groupBy("word", "path").agg(F.sum("_n").alias("n"), joined.alias("line_nos"))
 
 
+def word_pairs(lines: DataFrame) -> DataFrame:
+    """``first, second, n`` of all words that follow each other in a file, over line ends and empty lines too.
+
+    Pairs inside a line are counted where the line is read. For those over line
+    ends only each line's first and last word are sorted.
+    """
+    split = lines.select("path", "seq", TX.words("line").alias("w"))
+    size = F.size("w")
+    inside = split.where(size > 1).select(
+        F.explode(F.arrays_zip(F.slice("w", 1, size - 1).alias("first"), F.slice("w", F.lit(2), size - 1).alias("second"))).alias("p")
+    )
+    ends = split.where(size > 0).select("path", "seq", F.col("w")[0].alias("second"), F.element_at("w", -1).alias("first"))
+    across = with_earlier(ends, "path", "seq", lasts=["first"]).select(F.col("earlier_first").alias("first"), "second")
+    return inside.select("p.*").unionByName(across.where("first IS NOT NULL")).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+
+
+def collocations(lines: DataFrame) -> DataFrame:
+    """:func:`word_pairs` with ``ratio``: how many times as often as by chance the two words meet.
+
+    That is ``n * N / (a * b)`` for ``N`` pairs in all, ``a`` of them with this first
+    and ``b`` with this second word.
+    """
+    pairs = checkpointed(word_pairs(lines))
+    total = F.lit(float(pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]))
+    firsts = pairs.groupBy("first").agg(F.sum("n").alias("a"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").alias("b"))
+    ratio = F.col("n") * total / (F.col("a").cast("double") * F.col("b"))
+    return pairs.join(firsts, "first").join(seconds, "second").select("first", "second", "n", ratio.alias("ratio"))
+
+
 def top_words_per_file(lines: DataFrame, k: int = 10) -> DataFrame:
     """``path, rank, word, n``: each file's ``k`` most frequent words."""
     counts = (

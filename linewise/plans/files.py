@@ -16,10 +16,11 @@ from linewise.plans import sql as SQL
 from linewise.operators import delimited as DL
 from linewise.operators import tokens as TK
 from linewise.operators import typed as TY
+from linewise.operators.copies import copied_files_by_source
 from linewise.operators.lines import with_line_positions
 from linewise.operators.ordering import ordinal_by_file
 from linewise.plans.gazetteer import THRESHOLD, frequent_keys_of, place_lines, read_key_value_output
-from linewise.plans.rosters import measure_quarantine, write_means
+from linewise.plans.rosters import measure_quarantine, roster_lines, write_means
 from linewise.plans.texts import locator_text, text_lines, write_reversed_lines
 from linewise.session import checkpointed, fresh_dir
 from linewise.sources import sinks
@@ -200,6 +201,12 @@ def parse_locator(spark: SparkSession, folder: str) -> DataFrame:
     return parse_reversed_output(spark, out)
 
 
+def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of each line table that were delivered more than once under different paths."""
+    tables = {"place_lines": place_lines, "roster_lines": roster_lines, "text_lines": text_lines}
+    return copied_files_by_source({name: lines(spark, folder) for name, lines in tables.items()})
+
+
 # DuckDB reference SQL over the tables as views, used by the tests.
 
 WRITTEN_KEY_VALUE_LINES_SQL = f"""WITH {SQL.keyed('place_lines')}, c AS (
@@ -217,3 +224,13 @@ SELECT bucket,
 PARSED_LOCATORS_SQL = f"""WITH {SQL.positioned('text_lines')}
 SELECT {SQL.base('path')} AS file, byte_offset,
   coalesce(array_to_string(list_reverse({SQL.WORDS}), ' '), '') AS reversed FROM pos"""
+
+COPIED_FILES_SQL = """WITH files AS (
+  SELECT source, path, count(*)::BIGINT AS lines, md5(string_agg(line, chr(10) ORDER BY seq)) AS content
+  FROM (SELECT 'place_lines' AS source, path, seq, line FROM place_lines
+        UNION ALL SELECT 'roster_lines', path, seq, line FROM roster_lines
+        UNION ALL SELECT 'text_lines', path, seq, line FROM text_lines)
+  GROUP BY source, path)
+SELECT source, path, min(path) OVER (PARTITION BY source, content) AS original,
+  count(*) OVER (PARTITION BY source, content) AS copies, lines
+FROM files QUALIFY copies > 1"""

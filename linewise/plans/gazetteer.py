@@ -17,6 +17,8 @@ from linewise.operators import delimited as DL
 from linewise.operators import places as PL
 from linewise.operators import typed as TY
 from linewise.operators.lines import drop_first_lines
+from linewise.operators.names import likely_misspelt
+from linewise.operators.outlines import outlines
 from linewise.session import fresh_dir, table
 from linewise.sources import sinks
 
@@ -164,6 +166,17 @@ def nearest_place(spark: SparkSession, folder: str) -> DataFrame:
     return PL.nearest_places(typed_places(place_lines(spark, folder)))
 
 
+def misspelt_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """City names that a more frequent name of the same state differs from by one character."""
+    places = typed_places(place_lines(spark, folder))
+    return likely_misspelt(AG.count_by(places, ["state", "city"]), "state", "city")
+
+
+def state_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """The corners of the smallest convex polygon around the places of each state, for drawing maps."""
+    return outlines(PL.on_earth(typed_places(place_lines(spark, folder))), "state")
+
+
 def approx_top_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` state codes with the most data lines.
 
@@ -292,3 +305,15 @@ FROM counted c GROUP BY state, city"""
 
 VALID_PLACES_SQL = f"""WITH {_PLACES}
 SELECT DISTINCT state, city, lat_sec, lon_sec FROM places WHERE abs(lat_sec) <= 324000 AND abs(lon_sec) <= 648000"""
+
+MISSPELT_CITIES_SQL = f"""WITH {_PLACES}, names AS (
+  SELECT state, city, count(*)::BIGINT AS n FROM places WHERE city <> '' GROUP BY ALL
+), cut AS (
+  SELECT state, city, n, i, left(city, i - 1) || substr(city, i + 1) AS rest
+  FROM (SELECT *, unnest(range(1, length(city)::BIGINT + 1))::INT AS i FROM names)
+), near AS (
+  SELECT a.state, a.city, a.n, b.city AS other, b.n AS other_n FROM cut a JOIN cut b USING (state, i, rest)
+  UNION ALL SELECT a.state, a.city, a.n, b.city, b.n FROM cut a JOIN names b ON a.state = b.state AND a.rest = b.city
+  UNION ALL SELECT b.state, b.city, b.n, a.city, a.n FROM cut a JOIN names b ON a.state = b.state AND a.rest = b.city)
+SELECT state, city, n, arg_min(other, (-other_n, other)) AS suggestion, max(other_n) AS suggestion_n
+FROM near WHERE other_n > n GROUP BY state, city, n"""

@@ -12,6 +12,7 @@ from linewise.operators import classify as CL
 from linewise.operators import delimited as DL
 from linewise.operators import typed as TY
 from linewise.operators.lines import drop_first_lines
+from linewise.operators.grading import GRADES, grade_inversions as inversions_of
 from linewise.operators.ordering import competition_rank
 from linewise.plans.gazetteer import place_lines, read_key_value_output
 from linewise.session import fresh_dir, table
@@ -151,6 +152,11 @@ def class_rank(spark: SparkSession, folder: str) -> DataFrame:
     return competition_rank(students(roster_lines(spark, folder)), "path", "final")
 
 
+def grade_inversions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every student, the classmates whose grade and Final score are in the opposite order."""
+    return inversions_of(students(roster_lines(spark, folder)))
+
+
 def test_means_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Per grade: typed rows and the mean of each test score and the Final."""
     rows = roster_rows(spark, folder)
@@ -222,3 +228,14 @@ COURSE_RANKS_SQL = f"""WITH {SQL.typed('roster_lines', 9)}, last AS (
 SELECT path, ssn, final, grade,
   CASE WHEN final IS NOT NULL THEN rank() OVER (PARTITION BY path ORDER BY final DESC NULLS LAST) END::BIGINT AS rank,
   count(final) OVER (PARTITION BY path)::BIGINT AS ranked FROM last"""
+
+GRADE_INVERSIONS_SQL = f"""WITH {SQL.typed('roster_lines', 9)}, last AS (
+  SELECT path, f[3] AS ssn, TRY_CAST(f[8] AS DOUBLE) AS final, f[9] AS grade,
+    list_position({GRADES!r}, upper(f[9])) AS g FROM typed
+  WHERE f[3] <> '' AND len(list_filter(f[4:8], lambda x: x <> '' AND NOT regexp_full_match(x, {SQL.NUMBER}))) = 0
+  QUALIFY row_number() OVER (PARTITION BY path, f[3] ORDER BY seq DESC) = 1
+), taking AS (SELECT * FROM last WHERE final IS NOT NULL AND g > 0)
+SELECT a.path, a.ssn, a.final, a.grade,
+  count(*) FILTER (WHERE b.final < a.final AND b.g < a.g)::BIGINT AS passed_by,
+  count(*) FILTER (WHERE b.final > a.final AND b.g > a.g)::BIGINT AS passed
+FROM taking a JOIN taking b USING (path) GROUP BY a.path, a.ssn, a.final, a.grade"""

@@ -90,6 +90,11 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     return TK.inverted_index(text_lines(spark, folder))
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that stand side by side, and how much more often than their own frequencies suggest."""
+    return TK.collocations(text_lines(spark, folder))
+
+
 def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words of each file."""
     return TK.top_words_per_file(text_lines(spark, folder), 10)
@@ -261,6 +266,15 @@ WORD_LINES_SQL = f"""WITH {SQL.positioned('text_lines')}
 SELECT word, path, count(*)::BIGINT AS n, list_sort(list(DISTINCT line_no)) AS line_nos
 FROM (SELECT path, line_no, unnest({SQL.WORDS}) AS word FROM pos) GROUP BY word, path"""
 
+WORD_PAIRS_SQL = f"""WITH w AS (
+  SELECT path, seq, unnest({SQL.WORDS}) AS word, generate_subscripts({SQL.WORDS}, 1) AS i FROM text_lines
+), p AS (
+  SELECT word AS a, lead(word) OVER (PARTITION BY path ORDER BY seq, i) AS b FROM w
+), c AS (SELECT a, b, count(*)::BIGINT AS n FROM p WHERE b IS NOT NULL GROUP BY a, b)
+SELECT a AS "first", b AS "second", n,
+  n * (sum(n) OVER ())::DOUBLE / ((sum(n) OVER (PARTITION BY a))::DOUBLE * (sum(n) OVER (PARTITION BY b))::DOUBLE) AS ratio
+FROM c"""
+
 TOP_WORDS_PER_FILE_SQL = f"""WITH c AS (
   SELECT path, word, count(*)::BIGINT AS n
   FROM (SELECT path, unnest({SQL.WORDS}) AS word FROM text_lines) GROUP BY path, word)

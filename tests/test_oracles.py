@@ -25,6 +25,10 @@ CASES = {
     "header_check": (gazetteer.header_check, gazetteer.HEADER_MISMATCHES_SQL),
     "city_register": (gazetteer.place_register, gazetteer.CITY_REGISTER_SQL),
     "course_ranks": (rosters.class_rank, rosters.COURSE_RANKS_SQL),
+    "grade_inversions": (rosters.grade_inversions, rosters.GRADE_INVERSIONS_SQL),
+    "misspelt_cities": (gazetteer.misspelt_cities, gazetteer.MISSPELT_CITIES_SQL),
+    "word_pairs": (texts.collocations, texts.WORD_PAIRS_SQL),
+    "copied_files": (files.duplicate_files, files.COPIED_FILES_SQL),
     "monthly_totals": (runs.tally_history, runs.MONTHLY_TOTALS_SQL),
     "word_lines": (texts.inverted_index, texts.WORD_LINES_SQL),
     "key_means": (rosters.key_means, rosters.GRADE_MEAN_ONLY_SQL),
