@@ -103,6 +103,17 @@ def test_repeats_match_brute_force(spark, monkeypatch, slot):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_passage_opening_one_text_and_inside_another(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SLOT", 10)
+    rows, want = [], {}
+    for i in range(5):
+        passage = f"a{i} a{i} a{i} " + " ".join(f"w{i}-{k}" for k in range(32))
+        rows += [(i, passage), (i + 10, f"x a{i} {passage} y")]
+        want |= {i: (35, 35, ""), i + 10: (38, 35, f"x a{i} y")}
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == want
+
+
 def test_similar_notices_get_their_own_label(spark):
     notices = {
         "Licensed under CC BY-SA 4.0": {"cc-by-sa"},
