@@ -11,14 +11,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.session import checkpointed
+from linewise.session import stored
 
 EARTH_KM = 6371.0
 PLACE = ["state", "city", "lat_sec", "lon_sec"]
 
-# Widths of grid cells on the unit sphere, from under one arc second to the whole sphere.
-WIDTHS = [3.8e-6 * 3**k for k in range(13)]
-CROWD = 32  # positions that a cell of the first grid may hold
+# Widths of grid cells on the unit sphere, from under one arc second to several times the whole sphere.
+WIDTHS = [3.8e-6 * 3**k for k in range(15)]
+CROWD = 256  # positions that a cell of the first grid may hold
+SMALL = 50_000  # points that are sent to all tasks
 
 
 def arc_seconds(degrees: str, minutes: str, seconds: str, side: str, negative: str) -> Column:
@@ -80,17 +81,26 @@ def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Colu
     return 2 * EARTH_KM * F.asin(F.sqrt(F.when(half > 1, F.lit(1.0)).otherwise(half)))
 
 
-def cell(width: float, *steps: Column) -> Column:
-    """A number for the cell that holds a point, or for one some ``steps`` beside it."""
-    at = [F.floor(F.col(axis) / width) for axis in "xyz"]
-    return F.xxhash64(*[a + s for a, s in zip(at, steps)] if steps else at)
+def cell(width: float) -> Column:
+    """A number for the grid cell that holds a point."""
+    return F.xxhash64(*[F.floor(F.col(axis) / width) for axis in "xyz"])
+
+
+def in_reach(points: DataFrame, width: float, reach: float) -> DataFrame:
+    """``points`` once for each ``cell`` that has a place within ``reach`` of them on every axis."""
+    for axis in "xyz":
+        low, high = (F.floor((F.col(axis) + r) / width) for r in (-reach, reach))
+        points = points.withColumn(f"_{axis}", F.explode(F.sequence(low, high)))
+    return points.withColumn("cell", F.xxhash64("_x", "_y", "_z")).drop("_x", "_y", "_z")
 
 
 def first_width(points: DataFrame) -> int:
     """The widest grid whose cells all hold few positions, as a place in :data:`WIDTHS`."""
-    cells = F.posexplode(F.array(*[cell(w) for w in WIDTHS])).alias("k", "cell")
-    fullest = points.select(cells).groupBy("k", "cell").count().groupBy("k").agg(F.max("count").alias("most"))
-    return max([r["k"] for r in fullest.collect() if r["most"] <= CROWD], default=0)
+    for k in range(len(WIDTHS) - 1, 0, -1):
+        fullest = points.groupBy(cell(WIDTHS[k])).count().agg(F.max("count")).first()[0]
+        if (fullest or 0) <= CROWD:
+            return k
+    return 0
 
 
 def nearest_points(points: DataFrame) -> DataFrame:
@@ -98,24 +108,28 @@ def nearest_points(points: DataFrame) -> DataFrame:
 
     ``points`` has a distinct ``id`` and ``x``, ``y``, ``z`` on the unit sphere.
 
-    Every point looks into its own cell of a grid and the 26 around it. No
-    point outside them is nearer than the cells are wide. If the nearest one
-    found isn't either, the point looks again in a grid of three times the
-    width. Such points lie apart from all others, so few of them share a
-    cell, and each round compares a bounded number of them with any point.
+    Every point looks into its own cell of a grid. The cell also knows the points
+    around it up to a quarter of its width, so most points are sent once or twice.
+    If the nearest one found is not within that reach, the point looks again in a
+    grid of three times the width. Such points lie apart from all others, so few
+    of them share a cell.
     """
-    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    open_points, found = points, []
+    open_points, n_open, found = points, None, []
     for width in WIDTHS[first_width(points) :]:
-        asked = open_points.withColumn("i", F.explode(steps)).withColumn("j", F.explode(steps)).withColumn("k", F.explode(steps))
-        asked = asked.select("id", "x", "y", "z", cell(width, F.col("i"), F.col("j"), F.col("k")).alias("cell"))
-        others = points.select(F.col("id").alias("near"), *[F.col(a).alias(f"near_{a}") for a in "xyz"], cell(width).alias("cell"))
-        apart = reduce(Column.__add__, [F.pow(F.col(a) - F.col(f"near_{a}"), 2) for a in "xyz"])
-        met = asked.join(others, "cell").where("id != near").select("id", F.struct(F.sqrt(apart).alias("apart"), "near").alias("best"))
-        nearest = checkpointed(met.groupBy("id").agg(F.min("best").alias("best")).where(F.col("best.apart") <= width * (1 - 1e-9)))
-        found.append(nearest.select("id", "best.near"))
-        open_points = checkpointed(open_points.join(nearest, "id", "left_anti"))
-        if open_points.isEmpty():
+        reach = width / 4
+        asked = open_points.withColumn("cell", cell(width))
+        if n_open is not None and n_open <= SMALL:
+            asked = F.broadcast(asked)
+        others = in_reach(points, width, reach).select("cell", F.col("id").alias("near"), *[F.col(a).alias(f"near_{a}") for a in "xyz"])
+        apart = F.sqrt(reduce(Column.__add__, [F.pow(F.col(a) - F.col(f"near_{a}"), 2) for a in "xyz"]))
+        # A point meets itself too, so none is lost here.
+        best = F.min(F.when(F.col("id") != F.col("near"), F.struct(apart.alias("apart"), "near")))
+        met = stored(others.join(asked, "cell").groupBy("id", "x", "y", "z").agg(best.alias("best")), "near-points")
+        settled = F.coalesce(F.col("best.apart") <= reach * (1 - 1e-9), F.lit(False))
+        found.append(met.where(settled).select("id", "best.near"))
+        open_points = met.where(~settled).select("id", "x", "y", "z")
+        n_open = open_points.count()
+        if not n_open:
             break
     return reduce(DataFrame.unionByName, found)
 
@@ -129,13 +143,15 @@ def nearest_places(located_rows: DataFrame) -> DataFrame:
     valid = (F.abs("lat_sec") <= 90 * 3600) & (F.abs("lon_sec") <= 180 * 3600)
     # A pole has one longitude, and the 180th meridian one sign.
     lon = F.when(F.abs("lat_sec") == 90 * 3600, 0).when(F.col("lon_sec") == -180 * 3600, 180 * 3600).otherwise(F.col("lon_sec"))
-    places = checkpointed(located_rows.select(*PLACE).where(valid).distinct().withColumn("id", F.struct("lat_sec", lon.alias("lon_sec"))))
+    places = located_rows.select(*PLACE).where(valid).distinct().withColumn("id", F.struct("lat_sec", lon.alias("lon_sec")))
+    places = stored(places, "places")
     place = F.struct(*PLACE)
-    spots = checkpointed(places.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), F.max(place).alias("last")))
+    spots = places.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), F.max(place).alias("last"))
+    spots = stored(spots, "positions")
 
     lat, lon = F.radians(F.col("id.lat_sec") / 3600), F.radians(F.col("id.lon_sec") / 3600)
-    points = spots.select("id", "n", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
-    near = nearest_points(checkpointed(points.drop("n")))
+    points = spots.select("id", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
+    near = nearest_points(points)
     near = near.join(spots.select(F.col("id").alias("near"), F.col("first").alias("neighbour")), "near").select("id", "neighbour")
     here = F.when(place == F.col("first"), F.col("last")).otherwise(F.col("first"))
     known = places.join(spots, "id").join(near, "id", "left").withColumn("other", F.when(F.col("n") > 1, here).otherwise(F.col("neighbour")))

@@ -43,6 +43,12 @@ def test_places_of_uneven_density(spark):
     compare_with_all_pairs(spark, town + world + town[:5])
 
 
+def test_each_position_is_sent_to_few_cells(spark):
+    points = spark.range(5000).selectExpr("id", "cos(id) AS x", "sin(id) * cos(id * id) AS y", "sin(id) * sin(id * id) AS z")
+    width = PL.WIDTHS[PL.first_width(points)]
+    assert PL.in_reach(points, width, width / 4).count() < 5 * 5000
+
+
 def test_places_at_the_180th_meridian_and_the_poles(spark):
     rows = [
         ("A", "east", 0, 647_990), ("B", "west", 0, -647_990), ("C", "inland", 0, 640_000),
