@@ -7,9 +7,11 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linewise.operators import tokens as TK
 from linewise.plans import texts
+from linewise.sources import sinks
 
 SEPARATORS = re.compile(r"[ \t\n\x0b\x0c\r]+")
 
@@ -58,6 +60,21 @@ def test_rows_and_written_file(spark, data_dir, scale, scratch):
     assert written == "".join(f"{loc}\t{v}\n" for _, _, _, loc, v in ordered)
 
 
+def test_many_tasks_sort_what_one_file_holds(spark, scratch):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(0, 5000, 1, 4).selectExpr("(id * 7919) % 5000 AS n")
+        out = os.path.join(scratch, "sorted")
+        ordered = sinks.write_single_sorted(rows, out, [F.col("n").desc()], F.col("n").cast("string"))
+    finally:
+        spark.conf.set(setting, before)
+    assert max(r["count"] for r in ordered.groupBy(F.spark_partition_id()).count().collect()) < 5000
+    (part,) = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert [int(n) for n in open(os.path.join(out, part))] == list(range(4999, -1, -1))
+
+
 def test_document_raw_layout(spark):
     from tests.conftest import lines_frame
 
