@@ -103,6 +103,16 @@ def first_width(points: DataFrame) -> int:
     return 0
 
 
+def close_pairs(asked: DataFrame, others: DataFrame, reach: float) -> DataFrame:
+    """``asked`` points with those of ``others`` in their ``cell`` that are within ``reach``, and how far ``apart`` they are.
+
+    A point also meets itself, so it is never lost.
+    """
+    apart = F.sqrt(reduce(Column.__add__, [F.pow(F.col(a) - F.col(f"near_{a}"), 2) for a in "xyz"]))
+    met = others.join(asked, "cell").where((F.col("id") == F.col("near")) | (apart <= reach))
+    return met.select("id", "x", "y", "z", "near", apart.alias("apart"))
+
+
 def nearest_points(points: DataFrame) -> DataFrame:
     """The nearest other point of every point: ``id`` and ``near``; no row for a single point.
 
@@ -121,11 +131,11 @@ def nearest_points(points: DataFrame) -> DataFrame:
         if n_open is not None and n_open <= SMALL:
             asked = F.broadcast(asked)
         others = in_reach(points, width, reach).select("cell", F.col("id").alias("near"), *[F.col(a).alias(f"near_{a}") for a in "xyz"])
-        apart = F.sqrt(reduce(Column.__add__, [F.pow(F.col(a) - F.col(f"near_{a}"), 2) for a in "xyz"]))
-        # A point meets itself too, so none is lost here.
-        best = F.min(F.when(F.col("id") != F.col("near"), F.struct(apart.alias("apart"), "near")))
-        met = stored(others.join(asked, "cell").groupBy("id", "x", "y", "z").agg(best.alias("best")), "near-points")
-        settled = F.coalesce(F.col("best.apart") <= reach * (1 - 1e-9), F.lit(False))
+        # A point beyond the reach settles nothing: a nearer one may be in another cell. So such pairs are not sorted.
+        pairs = close_pairs(asked, others, reach * (1 - 1e-9))
+        best = F.min(F.when(F.col("id") != F.col("near"), F.struct("apart", "near")))
+        met = stored(pairs.groupBy("id", "x", "y", "z").agg(best.alias("best")), "near-points")
+        settled = F.col("best").isNotNull()
         found.append(met.where(settled).select("id", "best.near"))
         open_points = met.where(~settled).select("id", "x", "y", "z")
         n_open = open_points.count()

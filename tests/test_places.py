@@ -49,6 +49,21 @@ def test_each_position_is_sent_to_few_cells(spark):
     assert PL.in_reach(points, width, width / 4).count() < 5 * 5000
 
 
+def test_only_points_within_reach_are_compared_further(spark):
+    asked = spark.createDataFrame([(k, 0.1 * k, 0.0, 0.0, 1) for k in range(10)], "id long, x double, y double, z double, cell long")
+    others = asked.toDF("near", "near_x", "near_y", "near_z", "cell")
+    pairs = PL.close_pairs(asked, others, 0.15)
+    assert {(r.id, r.near) for r in pairs.collect()} == {(a, b) for a in range(10) for b in range(10) if abs(a - b) <= 1}
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "SQRT" in plan[plan.index("Join Inner") :].splitlines()[0]  # no pair leaves the join for a later filter
+
+
+def test_points_at_one_spot_and_a_lone_point(spark):
+    points = spark.createDataFrame([(1, 1.0, 0.0, 0.0), (2, 1.0, 0.0, 0.0), (3, 0.0, 1.0, 0.0)], "id long, x double, y double, z double")
+    near = dict(PL.nearest_points(points).select("id", "near").collect())
+    assert near == {1: 2, 2: 1, 3: 1}
+
+
 def test_places_at_the_180th_meridian_and_the_poles(spark):
     rows = [
         ("A", "east", 0, 647_990), ("B", "west", 0, -647_990), ("C", "inland", 0, 640_000),
