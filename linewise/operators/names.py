misspelt_cities: shorter rows and only matches are shuffled

Symptom: comparing city names wrote 872 MB of shuffle for a 0.04 GB table.
Evidence: each name is listed once for each of its characters, and each of these rows carried a digest of 32 characters, which does not compress and is longer than most names (688 MB). All rows were then shuffled again by name, though few had found a more frequent name (156 MB).
Fix: names without a character stay as text where that is shorter than a digest, and rows without a more frequent name are left out before the second shuffle. No table is broadcast for this. The suggestions are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1327 -> 1045 s, shuffle 7.11 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 44 -> 41 s, peak JVM execution memory of a task 621 -> 470 MB; at 6 GB of input CPU 6268 -> 4228 s, shuffle 35.05 -> 20.80 GB, spill 3.06 -> 2.43 GB, read 2.85 -> 2.85 GB, longest task 99 -> 79 s, peak JVM execution memory of a task 1426 -> 1007 MB; with hot keys, at 1 GB of input CPU 1811 -> 995 s, shuffle 7.11 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 54 -> 40 s, peak JVM execution memory of a task 621 -> 470 MB.

@@ -19,15 +19,15 @@ def likely_misspelt(names: DataFrame, group: str, name: str) -> DataFrame:
     best name of each such set is all that its members need, so no pairs are
     formed, and a set holds few names: those that one character can tell apart.
     """
-    places = F.sequence(F.lit(1), F.length(name))
-    # Digests keep the rows short where names are long.
-    without = lambda i: F.md5(F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))).cast("binary"))
-    forms = F.concat(
-        F.array(F.struct(F.lit(0).alias("at"), F.md5(F.col(name).cast("binary")).alias("form"))),
-        F.transform(places, lambda i: F.struct(i.alias("at"), without(i).alias("form"))),
-    )
     own = F.struct((-F.col("n")).alias("minus"), F.col(name).alias("name"))
-    listed = names.where(F.length(name) > 0).select(group, own.alias("own"), F.explode(forms).alias("f")).select(group, "own", "f.*")
+    # Place 0 is before the first character, so the name stays whole.
+    places = F.explode(F.sequence(F.lit(0), F.length(name)))
+    listed = names.where(F.length(name) > 0).select(group, own.alias("own"), places.alias("at"))
+    text, at = F.col("own.name"), F.col("at")
+    form = F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text)))
+    # Digests keep the rows short where names are long. They have 32 characters, so no shorter form equals one.
+    form = F.when(F.octet_length(form) < 32, form).otherwise(F.md5(form.cast("binary")))
+    listed = listed.select(group, "own", "at", form.alias("form"))
 
     whole = F.col("at") == 0
     same_form = Window.partitionBy(group, "form")
@@ -35,7 +35,8 @@ def likely_misspelt(names: DataFrame, group: str, name: str) -> DataFrame:
     longer = F.min(F.when(~whole, F.col("own"))).over(same_form)
     shorter = F.min(F.when(whole, F.col("own"))).over(same_form)
     near = listed.withColumn("near", F.when(whole, longer).otherwise(F.least(shorter, F.min("own").over(same_place))))
-    best = near.groupBy(group, "own").agg(F.min("near").alias("near")).where("near.minus < own.minus")
+    # Few names have a more frequent one near, so only those are brought together again.
+    best = near.where("near.minus < own.minus").groupBy(group, "own").agg(F.min("near").alias("near"))
     return best.select(
         group, F.col("own.name").alias(name), (-F.col("own.minus")).alias("n"),
         F.col("near.name").alias("suggestion"), (-F.col("near.minus")).alias("suggestion_n"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -54,6 +55,22 @@ def test_suggestions_equal_those_of_all_pairs(spark):
     assert ("X", "long" * 99 + "lon", 1, "long" * 100, 9) in expected
 
 
+def test_long_names_null_states_and_repeated_rows(spark):
+    long = "x" * 33
+    rows = [(None, "Bonn", 5), (None, "Bon", 2), ("X", "Bon", 1), ("X", None, 9), ("X", "", 9), ("Y", "Rom", 3), ("Y", "Rom", 3), ("Y", "Ron", 1), ("Y", "Ron", 1)]
+    rows += [("Z", long[:n], n) for n in (30, 31, 32, 33)]
+    rows += [("D", "y" * 40, 1), ("D", hashlib.md5(b"y" * 40).hexdigest(), 2), ("D", hashlib.md5(b"y" * 39).hexdigest(), 3)]
+    found = sorted(likely_misspelt(spark.createDataFrame(rows, "state string, city string, n long"), "state", "city").collect(), key=str)
+    expected = [(None, "Bon", 2, "Bonn", 5), ("Y", "Ron", 1, "Rom", 3)] + [("Z", long[:n], n, long[: n + 1], n + 1) for n in (30, 31, 32)]
+    assert {tuple(r) for r in found} == set(expected) and len(found) == len(expected)
+
+
+def test_only_names_with_a_suggestion_are_grouped_again(spark):
+    names = spark.createDataFrame([("X", "ab", 2), ("X", "ac", 1)], "state string, city string, n long")
+    plan = likely_misspelt(names, "state", "city")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter") < plan.index("Window")
+
+
 def corners_by_edges(points: set) -> set:
     """The ends of all lines through two points that have every other point on one side or between them."""
     if len(points) == 1:
