@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +46,15 @@ def run_exercises(spark: SparkSession, places: str, rosters: str, texts: str, ou
     sinks.write_key_value(frequent.withColumn("number", F.col("number").cast("long")), outputs[1], "key", "number")
     means = DL.key_mean_stats(TXT.read_ordered_lines(spark, rosters), raw=True, no_field="skip")
     sinks.write_key_value(means, outputs[2], "key", "mean")
-    reversed_lines = raw_reversed(TXT.read_positioned_lines(spark, texts))
+    # The writer reads its rows twice: to choose each task's range, then to deal them out.
+    reversed_lines = raw_reversed(TXT.read_positioned_lines(spark, texts)).persist(StorageLevel.DISK_ONLY)
     order = [F.concat("_file", F.lit("/")).asc(), F.col("byte_offset").desc(), F.col("path").asc()]
     # The value's own line feed would leave an empty line after each.
     line = F.concat_ws("\t", "locator", F.regexp_replace("value", r"\n\z", ""))
-    sinks.write_sorted(reversed_lines, outputs[3], order, line)
+    try:
+        sinks.write_sorted(reversed_lines, outputs[3], order, line)
+    finally:
+        reversed_lines.unpersist()
 
     numbers = [number_lines(spark, path).withColumn("exercise", F.lit(k)) for k, path in enumerate(outputs[:3], 1)]
     numbers = numbers[0].unionByName(numbers[1]).unionByName(numbers[2]).withColumn("text", F.lit(None).cast("string"))

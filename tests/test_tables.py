@@ -8,6 +8,7 @@ import pytest
 
 from linewise.plans.deliveries import apply_delivery
 from linewise.plans.exercises import run_exercises
+from linewise.sources import sinks
 from tests.conftest import lines_frame
 
 
@@ -55,6 +56,21 @@ def test_four_jobs_keep_raw_keys_and_refuse_existing_outputs(spark, scratch):
     assert not any(map(os.path.exists, fresh))
 
 
+def test_reversed_lines_are_computed_once_and_then_dropped(spark, scratch, monkeypatch):
+    inputs = [folder(scratch, name, {"f": b"h\n1,X\n"}) for name in ("places", "grades", "texts")]
+    write, given = sinks.write_sorted, []
+
+    def noted(df, *rest):
+        given.append((df, df.storageLevel))
+        write(df, *rest)
+
+    monkeypatch.setattr(sinks, "write_sorted", noted)
+    run_exercises(spark, *inputs, [os.path.join(scratch, f"out{k}") for k in range(4)])
+    [(lines, level)] = given
+    assert level.useDisk and not level.useMemory
+    assert not lines.storageLevel.useDisk
+
+
 def test_byte_order_marks_count_in_offsets(spark, scratch):
     from linewise.sources.text import read_positioned_lines
 
